@@ -253,17 +253,10 @@ def slot_incomplete_transactions(spark: SparkSession, tables_dir: str) -> DataFr
     return S.incomplete_transactions(read_landed(spark, tables_dir, "slot_changes"))
 
 
-def log_changes_typed(decoded: DataFrame, spec: TableSpec) -> DataFrame:
-    """Log-derived change rows of one table, typed as the replica (bad text is NULL)."""
-    rows = S.spec_changes_from_log(decoded, spec)
-    if spec.table == TRANSACTIONS.table:
-        rows = rows.where(F.col(spec.key).isNotNull())
-    return C.typed_changes(rows, spec, markers=())
-
-
 def _from_log(spark: SparkSession, tables_dir: str, spec: TableSpec, purpose: str) -> DataFrame:
     store = _increment(spark, tables_dir, spec, purpose)
-    changes = log_changes_typed(decode_slot_changes(spark, tables_dir), spec)
+    changes = S.typed_log_changes(decode_slot_changes(spark, tables_dir), spec,
+                                  require_key=spec.table == TRANSACTIONS.table)
     return C.merge_changes(store.read(), changes, spec, position="lsn_value")
 
 
@@ -275,3 +268,92 @@ def customer_replica_from_log(spark: SparkSession, tables_dir: str) -> DataFrame
 def transaction_replica_from_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transactions replica made fully current: dump, landed change files, then the slot log."""
     return _from_log(spark, tables_dir, TRANSACTIONS, "transaction-from-log")
+
+
+# ---------------------------------------------------------------- streams and landing over the slot log
+
+
+SLOT_TABLE = "slot_changes"
+CHANGE_COLUMNS = ["cliente_id", "nome", "cidade", "id", "data_movimento", "valor", "modificado_em"]
+
+
+def stream_slot_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decode the slot log as a stream into an append-only sink, each line once; returns the sink."""
+    from riverbank.streaming.slot_stream import read_slot_stream
+    from riverbank.streaming.slot_stream import stream_slot_decode as decode_stream
+
+    lakehouse = work_lakehouse(spark, "slot-decode")
+    stream = read_slot_stream(spark, tables_dir, glob=f"{SLOT_TABLE}.parquet")
+    return decode_stream(stream, lakehouse.raw("postgres", "slot_decoded"), lakehouse.checkpoint("slot_decoded"))
+
+
+def stream_replica_from_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both replicas kept current from the slot log as a stream; returns the customer replica."""
+    from riverbank.streaming.slot_stream import read_slot_stream, stream_log_into_replicas
+
+    lakehouse = work_lakehouse(spark, "replicas-from-log")
+    stores = []
+    for spec in (CUSTOMERS, TRANSACTIONS):
+        store = bootstrap_replica(spark, tables_dir, spec, lakehouse)
+        increment_replica(spark, tables_dir, store, lakehouse)
+        stores.append((store, spec.table == TRANSACTIONS.table))
+    stream = read_slot_stream(spark, tables_dir, glob=f"{SLOT_TABLE}.parquet")
+    stream_log_into_replicas(stream, stores, lakehouse.checkpoint("slot_replicas"))
+    return stores[0][0].read()
+
+
+def land_slot_drain(drain: DataFrame, lakehouse: Lakehouse, drain_id: str | None = None) -> DataFrame:
+    """Land one drain of the slot: persist the drained lines, decode, append each table's rows to raw cdc/<table>/.
+
+    The drained lines are written first, so the caller can acknowledge the
+    drain (advance the slot) only after this returns. Each table gets one
+    all-text file set per drain under ``drain_id=<id>``; a table without changes
+    gets nothing. Returns the landed rows read back, in the common change columns.
+    """
+    from riverbank.sinks.raw import new_load_id, sink_raw_landing, sink_text_table
+
+    spark = drain.sparkSession
+    drain_id = drain_id or new_load_id()
+    persisted_path = sink_raw_landing(drain, lakehouse.raw("postgres", "slot"), drain_id, load_column="drain_id")
+    persisted = spark.read.parquet(persisted_path).where(F.col("drain_id") == drain_id).select("lsn", "xid", "data")
+    decoded = S.decode_slot_changes(S.slot_row_changes(persisted)).persist()
+    try:
+        # Tables and their columns are bounded by the source schema: collect them.
+        layout = (
+            decoded.select("table_name", F.explode_outer(F.map_keys("fields")).alias("column"))
+            .groupBy("table_name").agg(F.array_sort(F.collect_set("column")).alias("columns")).collect()
+        )
+        landed = []
+        for row in layout:
+            table, cols = row["table_name"], row["columns"]
+            rows = decoded.where(F.col("table_name") == table).select(
+                *[F.try_element_at("fields", F.lit(c)).alias(c) for c in cols],
+                F.col(OPERATION_COLUMN), F.col("lsn_value").cast("string").alias("lsn_value"),
+                F.lit(drain_id).alias("drain_id"))
+            path = sink_text_table(rows.drop("drain_id"), f"{lakehouse.raw('postgres', 'cdc', table)}/drain_id={drain_id}")
+            back = spark.read.parquet(path)
+            landed.append(back.select(
+                F.lit(table).alias("table_name"), F.col(OPERATION_COLUMN),
+                F.col("lsn_value").cast("bigint").alias("lsn_value"),
+                *[(F.col(c) if c in back.columns else F.lit(None).cast("string")).alias(c) for c in CHANGE_COLUMNS]))
+    finally:
+        decoded.unpersist()
+    if not landed:
+        return spark.createDataFrame([], "table_name string, operacao string, lsn_value bigint, "
+                                         + ", ".join(f"{c} string" for c in CHANGE_COLUMNS))
+    out = landed[0]
+    for more in landed[1:]:
+        out = out.unionByName(more)
+    return out
+
+
+def cdc_poll_land(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the drained slot log as per-table raw change files and read back what landed."""
+    out = land_slot_drain(read_landed(spark, tables_dir, SLOT_TABLE), work_lakehouse(spark, "cdc-poll-land"))
+    keep = {CUSTOMERS.table: ["cliente_id", "nome", "cidade", "modificado_em"],
+            TRANSACTIONS.table: ["id", "data_movimento", "valor", "cliente_id", "modificado_em"]}
+    cols = []
+    for c in CHANGE_COLUMNS:
+        tables = [t for t, names in keep.items() if c in names]
+        cols.append(F.when(F.col("table_name").isin(*tables), F.col(c)).alias(c))
+    return out.select("table_name", OPERATION_COLUMN, "lsn_value", *cols)

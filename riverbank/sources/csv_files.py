@@ -32,7 +32,8 @@ def ddl_schema(schema: str | T.StructType) -> T.StructType:
     return T.StructType.fromDDL(schema)
 
 
-def _typed(fields: dict[str, Column], schema: T.StructType) -> list[Column]:
+def type_text_fields(fields: dict[str, Column], schema: T.StructType) -> list[Column]:
+    """Typed columns of the declared schema from text fields; empty text is NULL."""
     out = []
     for f in schema.fields:
         text = F.nullif(fields[f.name], F.lit(""))
@@ -59,7 +60,7 @@ def parse_csv_lines(
     parsed = F.from_csv(F.col(line_col), F.lit(text_ddl), CSV_OPTIONS)
     body = lines.where(F.col(line_no_col) != 1).withColumn("_fields", parsed)
     fields = {f.name: F.col("_fields")[f.name] for f in schema.fields}
-    cols = _typed(fields, schema) + [base_name(F.col(file_col)).alias(SOURCE_FILE_COLUMN)]
+    cols = type_text_fields(fields, schema) + [base_name(F.col(file_col)).alias(SOURCE_FILE_COLUMN)]
     if keep_text:
         cols += [F.col(file_col), F.col(line_no_col), F.col(line_col)]
         cols += [F.nullif(fields[f.name], F.lit("")).alias(f"{f.name}__text") for f in schema.fields]
@@ -92,5 +93,5 @@ def scan_raw_files(
     source = decoded_file_name(F.col("_metadata.file_name")).alias(SOURCE_FILE_COLUMN)
     if file_format == "csv":
         fields = {f.name: F.col(f.name) for f in schema.fields}
-        return df.select(*_typed(fields, schema), source)
+        return df.select(*type_text_fields(fields, schema), source)
     return df.select(*[F.col(f.name) for f in schema.fields], source)

@@ -11,14 +11,11 @@ of fetch partitions and an optional pause between requests in each task.
 
 from __future__ import annotations
 
-import json
-import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -82,37 +79,48 @@ def http_fetch(url: str, offset: int, limit: int, timeout: float = 30.0) -> tupl
         return "failed", None
 
 
-def reported_total(payload: str | None) -> int | None:
-    """MRData.total of a page as a whole number, or None."""
-    if payload is None:
-        return None
-    try:
-        total = json.loads(payload)["MRData"]["total"]
-    except (ValueError, KeyError, TypeError):
-        return None
-    if isinstance(total, bool):
+def page_fetcher(fetch: Fetch, page_size: int = PAGE_SIZE, pause: float = 0.0):
+    """Build ``pages(url) -> [(offset, status, payload), ...]`` for one request.
+
+    Pages are fetched in order from offset 0 while the last page's total
+    exceeds ``offset + page_size``; a failed fetch ends the request. Everything
+    it needs is defined inside, so executors run it without importing this package.
+    """
+
+    def reported_total(payload):
+        import json
+
+        if payload is None:
+            return None
+        try:
+            total = json.loads(payload)["MRData"]["total"]
+        except (ValueError, KeyError, TypeError):
+            return None
+        if isinstance(total, bool):
+            return None
+        if isinstance(total, str):
+            return int(total) if total.isdigit() else None
+        if isinstance(total, (int, float)) and float(total).is_integer():
+            return int(total)
         return None
-    if isinstance(total, str):
-        return int(total) if total.isdigit() else None
-    if isinstance(total, (int, float)) and float(total).is_integer():
-        return int(total)
-    return None
-
-
-def fetch_request_pages(fetch: Fetch, url: str, page_size: int = PAGE_SIZE, pause: float = 0.0):
-    """Pages of one request in order: (offset, status, payload); a failed fetch ends the request."""
-    offset = 0
-    while True:
-        status, payload = fetch(url, offset, page_size)
-        yield offset, status, payload if status == "ok" else None
-        if status != "ok":
-            return
-        total = reported_total(payload)
-        if total is None or total <= offset + page_size:
-            return
-        offset += page_size
-        if pause:
-            time.sleep(pause)
+
+    def pages(url):
+        import time
+
+        offset = 0
+        while True:
+            status, payload = fetch(url, offset, page_size)
+            yield offset, status, payload if status == "ok" else None
+            if status != "ok":
+                return
+            total = reported_total(payload)
+            if total is None or total <= offset + page_size:
+                return
+            offset += page_size
+            if pause:
+                time.sleep(pause)
+
+    return pages
 
 
 def fetch_paged_api(plan: DataFrame, fetch: Fetch, page_size: int = PAGE_SIZE, max_concurrency: int = 8,
@@ -122,13 +130,18 @@ def fetch_paged_api(plan: DataFrame, fetch: Fetch, page_size: int = PAGE_SIZE, m
     At most ``max_concurrency`` tasks fetch at once, each request by request.
     """
 
-    def fetch_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    pages = page_fetcher(fetch, page_size, pause)
+    columns = [f.name for f in FETCH_SCHEMA.fields]
+
+    def fetch_partition(batches):
+        import pandas as pd
+
         for batch in batches:
             rows = []
             for r in batch.itertuples(index=False):
-                for offset, status, payload in fetch_request_pages(fetch, r.url, page_size, pause):
+                for offset, status, payload in pages(r.url):
                     rows.append((r.endpoint, r.year, r.round, r.url, offset, status, payload))
-            yield pd.DataFrame(rows, columns=[f.name for f in FETCH_SCHEMA.fields]).astype(
+            yield pd.DataFrame(rows, columns=columns).astype(
                 {"year": "Int32", "round": "Int32", "offset": "int64"})
 
     spread = plan.repartition(max_concurrency, "url")
