@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbank.catalog import Lakehouse, ensure_layer, point_table_at, read_fresh
+from riverbank.catalog import Lakehouse, ensure_layer, point_table_at, read_fresh, table_location
 from riverbank.functions.text import decoded_file_name
 from riverbank.operators.schema import schema_as_strings
 from riverbank.sources.csv_files import (
@@ -26,6 +26,10 @@ from riverbank.sources.csv_files import (
 )
 
 
+def _qualified_path(path: str) -> str:
+    return path.rstrip("/") if "://" in path or path.startswith("file:") else "file:" + path.rstrip("/")
+
+
 def stream_csv_into_bronze(spark: SparkSession, lakehouse: Lakehouse, project: str, table: str, schema: str,
                            max_files_per_trigger: int | None = None) -> str:
     """Append every new CSV file of ``raw/<project>/<table>`` to ``bronze.<project>_<table>``, exactly once."""
@@ -52,7 +56,8 @@ def stream_csv_into_bronze(spark: SparkSession, lakehouse: Lakehouse, project: s
     query.awaitTermination()
     ensure_layer(spark, lakehouse.bronze)
     qualified = f"{lakehouse.bronze}.{name}"
-    if not spark.catalog.tableExists(qualified):
+    current = table_location(spark, qualified)
+    if current is None or current.rstrip("/") != _qualified_path(path):
         point_table_at(spark, qualified, path)
     spark.catalog.refreshTable(qualified)
     return qualified
