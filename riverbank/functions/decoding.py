@@ -36,13 +36,13 @@ def is_row_change(data: Column | str) -> Column:
 
 
 def change_table(data: Column | str) -> Column:
-    """Source table named in a row-change line, e.g. financeiro.clientes."""
-    return F.when(_col(data).rlike(CHANGE_HEADER), F.regexp_extract(_col(data), CHANGE_HEADER, 1))
+    """Source table named in a row-change line, e.g. financeiro.clientes; NULL for other lines."""
+    return F.nullif(F.regexp_extract(_col(data), CHANGE_HEADER, 1), F.lit(""))
 
 
 def change_operation(data: Column | str) -> Column:
-    """Operation of a row-change line as written: INSERT, UPDATE, DELETE or TRUNCATE."""
-    return F.when(_col(data).rlike(CHANGE_HEADER), F.regexp_extract(_col(data), CHANGE_HEADER, 2))
+    """Operation of a row-change line as written: INSERT, UPDATE, DELETE or TRUNCATE; NULL for other lines."""
+    return F.nullif(F.regexp_extract(_col(data), CHANGE_HEADER, 2), F.lit(""))
 
 
 def _unquote_name(n: Column) -> Column:
@@ -60,18 +60,23 @@ def _unquote_value(v: Column) -> Column:
 
 
 def change_fields(data: Column | str) -> Column:
-    """Column values of a row-change line as map<string,string>; a name listed twice keeps its last value."""
+    """Column values of a row-change line as map<string,string>; a name listed twice keeps its last value.
+
+    Entries are folded into the map in line order, each one replacing an
+    earlier entry of the same name, so no duplicate key ever reaches the map.
+    """
     data = _col(data)
-    rest = F.coalesce(F.regexp_extract(data, CHANGE_HEADER, 3), F.lit(""))
+    rest = F.regexp_extract(data, CHANGE_HEADER, 3)
     names = F.regexp_extract_all(rest, F.lit(CHANGE_ENTRY), 1)
     values = F.regexp_extract_all(rest, F.lit(CHANGE_ENTRY), 3)
     entries = F.arrays_zip(names.alias("n"), values.alias("v"))
-    # Keep an entry only when no later entry carries the same name.
-    last_wins = F.filter(
+    empty = F.create_map().cast("map<string,string>")
+    fields = F.aggregate(
         entries,
-        lambda e, i: ~F.exists(F.slice(entries, i + 2, F.size(entries)), lambda later: later["n"] == e["n"]),
-    )
-    pairs = F.transform(
-        last_wins, lambda e: F.struct(_unquote_name(e["n"]).alias("key"), _unquote_value(e["v"]).alias("value"))
+        empty,
+        lambda acc, e: F.map_concat(
+            F.map_filter(acc, lambda k, _v: k != _unquote_name(e["n"])),
+            F.create_map(_unquote_name(e["n"]), _unquote_value(e["v"])),
+        ),
     )
-    return F.when(data.rlike(CHANGE_HEADER), F.map_from_entries(pairs))
+    return F.when(F.regexp_extract(data, CHANGE_HEADER, 2) != "", fields)

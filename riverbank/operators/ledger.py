@@ -44,19 +44,20 @@ def normalise_statement(bronze: DataFrame) -> DataFrame:
 
     The file name plays no part, so lines repeated by overlapping exports collapse.
     """
-    data = parse_day_first_date("Data")
     return (
         bronze.select(
             F.col("Identificador"),
-            data.alias("Data"),
-            data.alias("Data_Pgto"),
+            parse_day_first_date("Data").alias("Data"),
             F.col("Descricao"),
             F.lit(SOURCE_ACCOUNT).alias("DebitoCredito"),
             classify_direction("Valor").alias("Tipo"),
             F.col("Valor"),
         )
         .distinct()
-        .withColumn("Entidade", extract_counterparty("Descricao"))
+        .select(
+            "Identificador", "Data", F.col("Data").alias("Data_Pgto"), "Descricao", "DebitoCredito", "Tipo",
+            "Valor", extract_counterparty("Descricao").alias("Entidade"),
+        )
     )
 
 
@@ -117,15 +118,16 @@ def kept_statement_rows(statement: DataFrame, card: DataFrame, null_aware: bool
     and if a cancelled payment has a NULL id no statement row stays at all.
     With ``null_aware=False`` a row goes only when its id is a cancelled payment's id.
     """
-    excluded = cancelled_bill_payments(statement, card).select("Identificador")
-    kept = statement.join(
-        excluded.where(F.col("Identificador").isNotNull()).distinct(), "Identificador", "left_anti"
-    )
+    excluded = cancelled_bill_payments(statement, card).select("Identificador").distinct()
+    kept = statement.join(excluded.where(F.col("Identificador").isNotNull()), "Identificador", "left_anti")
     if not null_aware:
         return kept
-    excluded_count = excluded.select(F.count(F.lit(1))).scalar()
-    excluded_null = excluded.select(F.max(F.col("Identificador").isNull().cast("int"))).scalar()
-    keep = (excluded_count == 0) | (F.coalesce(excluded_null, F.lit(0)) == 0) & F.col("Identificador").isNotNull()
+    # One scalar subquery over the same distinct ids: is the set empty, does it hold a NULL.
+    flags = excluded.select(F.struct(
+        F.count(F.lit(1)).alias("ids"),
+        F.coalesce(F.max(F.col("Identificador").isNull().cast("int")), F.lit(0)).alias("has_null"),
+    )).scalar()
+    keep = (flags["ids"] == 0) | (flags["has_null"] == 0) & F.col("Identificador").isNotNull()
     return kept.where(keep)
 
 

@@ -58,7 +58,10 @@ def parse_csv_lines(
     schema = ddl_schema(schema)
     text_ddl = ", ".join(f"`{f.name}` STRING" for f in schema.fields)
     parsed = F.from_csv(F.col(line_col), F.lit(text_ddl), CSV_OPTIONS)
-    body = lines.where(F.col(line_no_col) != 1).withColumn("_fields", parsed)
+    # A one-row generator keeps the parse a single step: filters on parsed fields
+    # stay above it instead of being pushed down with the parse inlined into them.
+    body = lines.where(F.col(line_no_col) != 1).select(
+        "*", F.inline(F.array(F.struct(parsed.alias("_fields")))))
     fields = {f.name: F.col("_fields")[f.name] for f in schema.fields}
     cols = type_text_fields(fields, schema) + [base_name(F.col(file_col)).alias(SOURCE_FILE_COLUMN)]
     if keep_text:
