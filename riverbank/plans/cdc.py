@@ -357,3 +357,171 @@ def cdc_poll_land(spark: SparkSession, tables_dir: str) -> DataFrame:
         tables = [t for t, names in keep.items() if c in names]
         cols.append(F.when(F.col("table_name").isin(*tables), F.col(c)).alias(c))
     return out.select("table_name", OPERATION_COLUMN, "lsn_value", *cols)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each statement restates one query over the landed tables, written
+# independently of the Spark code, for comparing results in tests.
+
+_MARKER = "{v} IN ('None', 'nan', 'NaT')"
+_LONG = (r"CASE WHEN {v} IS NULL OR {v} IN ('None', 'nan', 'NaT') OR NOT regexp_full_match({v}, '[+-]?[0-9]+(\.0+)?') "
+         r"THEN NULL ELSE TRY_CAST(regexp_extract({v}, '^[+-]?[0-9]+') AS BIGINT) END")
+_TS = (r"CASE WHEN regexp_full_match({v}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\.[0-9]{{1,6}})?') "
+       r"THEN TRY_CAST({v} AS TIMESTAMP) END")
+_TEXT = "CASE WHEN {v} IN ('None', 'nan', 'NaT') THEN NULL ELSE {v} END"
+
+
+def _typed_customers(source: str) -> str:
+    return (f"SELECT {_LONG.format(v='cliente_id')} AS cliente_id, {_TEXT.format(v='nome')} AS nome, "
+            f"{_TEXT.format(v='cidade')} AS cidade, {_TS.format(v='modificado_em')} AS modificado_em"
+            f"{', operacao, file_name' if 'changes' in source else ''} FROM {source}")
+
+
+def _typed_transactions(source: str) -> str:
+    return (f"SELECT {_TEXT.format(v='id')} AS id, {_TEXT.format(v='data_movimento')} AS data_movimento, "
+            f"{_TEXT.format(v='valor')} AS valor, {_LONG.format(v='cliente_id')} AS cliente_id, "
+            f"{_TS.format(v='modificado_em')} AS modificado_em"
+            f"{', operacao, file_name' if 'changes' in source else ''} FROM {source}")
+
+
+_OP_RANK = "CASE operacao WHEN 'DELETE' THEN 3 WHEN 'UPDATE' THEN 2 WHEN 'INSERT' THEN 1 ELSE 0 END"
+_CUSTOMER_ORDER = f"modificado_em DESC NULLS LAST, {_OP_RANK} DESC, nome DESC NULLS LAST, cidade DESC NULLS LAST, operacao DESC NULLS LAST"
+_TRANSACTION_ORDER = (f"modificado_em DESC NULLS LAST, {_OP_RANK} DESC, data_movimento DESC NULLS LAST, "
+                      "valor DESC NULLS LAST, cliente_id DESC NULLS LAST, operacao DESC NULLS LAST")
+
+_CUSTOMER_CTES = f"""
+WITH dump AS (
+  SELECT * FROM customer_dumps WHERE file_name = (SELECT max(file_name) FROM customer_dumps)
+), base AS ({_typed_customers('dump')}
+), changes AS ({_typed_customers('customer_changes')}
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY cliente_id ORDER BY {_CUSTOMER_ORDER}) AS rn FROM changes
+), winners AS (SELECT cliente_id, nome, cidade, modificado_em, operacao FROM ranked WHERE rn = 1)"""
+
+_TRANSACTION_CTES = f"""
+WITH dump AS (
+  SELECT * FROM transaction_dumps WHERE file_name = (SELECT max(file_name) FROM transaction_dumps)
+), base AS ({_typed_transactions('dump')}
+), changes AS ({_typed_transactions('transaction_changes')}
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY {_TRANSACTION_ORDER}) AS rn FROM changes
+), winners AS (SELECT id, data_movimento, valor, cliente_id, modificado_em, operacao FROM ranked WHERE rn = 1)"""
+
+
+def _merge(key: str, cols: str, replaces: str) -> str:
+    """Replica rows after merging one winner per key into ``base`` (single batch)."""
+    w_cols = ", ".join(f"w.{c.strip()}" for c in cols.split(","))
+    t_cols = ", ".join(f"t.{c.strip()}" for c in cols.split(","))
+    return f"""
+SELECT {t_cols} FROM base t LEFT JOIN winners w ON t.{key} = w.{key}
+WHERE w.{key} IS NULL OR w.operacao NOT IN ('DELETE', {replaces})
+UNION ALL
+SELECT {w_cols} FROM base t JOIN winners w ON t.{key} = w.{key} WHERE w.operacao IN ({replaces})
+UNION ALL
+SELECT {w_cols} FROM winners w WHERE w.operacao IN ('INSERT', 'UPDATE')
+  AND (w.{key} IS NULL OR w.{key} NOT IN (SELECT {key} FROM base WHERE {key} IS NOT NULL))"""
+
+
+CUSTOMER_COLUMNS_SQL = "cliente_id, nome, cidade, modificado_em"
+TRANSACTION_COLUMNS_SQL = "id, data_movimento, valor, cliente_id, modificado_em"
+
+CUSTOMER_REPLICA_BOOTSTRAP_SQL = _CUSTOMER_CTES + f"\nSELECT {CUSTOMER_COLUMNS_SQL} FROM base"
+TRANSACTION_REPLICA_BOOTSTRAP_SQL = _TRANSACTION_CTES + f"\nSELECT {TRANSACTION_COLUMNS_SQL} FROM base"
+CUSTOMER_LATEST_CHANGES_SQL = _CUSTOMER_CTES + "\nSELECT * FROM winners"
+TRANSACTION_LATEST_CHANGES_SQL = _TRANSACTION_CTES + "\nSELECT * FROM winners"
+CUSTOMER_REPLICA_INCREMENT_SQL = _CUSTOMER_CTES + _merge("cliente_id", CUSTOMER_COLUMNS_SQL, "'UPDATE'")
+TRANSACTION_REPLICA_INCREMENT_SQL = _TRANSACTION_CTES + _merge("id", TRANSACTION_COLUMNS_SQL, "'UPDATE'")
+CUSTOMER_REPLICA_INSERT_UPDATES_SQL = _CUSTOMER_CTES + _merge("cliente_id", CUSTOMER_COLUMNS_SQL, "'UPDATE', 'INSERT'")
+CUSTOMER_REPLICA_AS_OF_SQL = _CUSTOMER_CTES.replace(
+    f"changes AS ({_typed_customers('customer_changes')}",
+    f"changes AS ({_typed_customers('customer_changes')} WHERE left(file_name, 24) <= '24-04-01-00-00-00-000000'",
+) + _merge("cliente_id", CUSTOMER_COLUMNS_SQL, "'UPDATE'")
+
+CUSTOMER_DELETES_OVERRIDDEN_SQL = _CUSTOMER_CTES + """
+, per_key AS (
+  SELECT cliente_id, count(*) FILTER (WHERE operacao = 'DELETE') AS deletes,
+         max(file_name) FILTER (WHERE operacao = 'DELETE') AS del_file,
+         max(file_name) FILTER (WHERE operacao <> 'DELETE') AS other_file
+  FROM changes WHERE cliente_id IS NOT NULL GROUP BY cliente_id
+)
+SELECT p.cliente_id, w.operacao AS winner_operacao, w.modificado_em AS winner_modificado_em, p.deletes,
+       coalesce(p.del_file > p.other_file, false) AS delete_in_later_poll
+FROM per_key p JOIN winners w ON p.cliente_id = w.cliente_id
+WHERE p.deletes > 0 AND w.operacao <> 'DELETE'"""
+
+TRANSACTION_DELETES_OVERRIDDEN_SQL = _TRANSACTION_CTES + """
+, per_key AS (
+  SELECT id, count(*) FILTER (WHERE operacao = 'DELETE') AS deletes FROM changes WHERE id IS NOT NULL GROUP BY id
+)
+SELECT p.id, w.operacao AS winner_operacao, w.modificado_em AS winner_modificado_em, p.deletes
+FROM per_key p JOIN winners w ON p.id = w.id WHERE p.deletes > 0 AND w.operacao <> 'DELETE'"""
+
+CHANGE_TIMESTAMP_TIES_SQL = f"""
+WITH c AS ({_typed_customers('customer_changes')}),
+t AS ({_typed_transactions('transaction_changes')}),
+c_rows AS (SELECT DISTINCT cliente_id, nome, cidade, modificado_em, operacao FROM c
+           WHERE cliente_id IS NOT NULL AND modificado_em IS NOT NULL),
+t_rows AS (SELECT DISTINCT id, data_movimento, valor, cliente_id, modificado_em, operacao FROM t
+           WHERE id IS NOT NULL AND modificado_em IS NOT NULL),
+c_top AS (SELECT * FROM c_rows WHERE (cliente_id, modificado_em) IN
+          (SELECT (cliente_id, max(modificado_em)) FROM c_rows GROUP BY cliente_id)),
+t_top AS (SELECT * FROM t_rows WHERE (id, modificado_em) IN
+          (SELECT (id, max(modificado_em)) FROM t_rows GROUP BY id))
+SELECT 'clientes' AS source, CAST(cliente_id AS VARCHAR) AS key_value, modificado_em, count(*) AS tied,
+       list_sort(list(DISTINCT operacao)) AS operations
+FROM c_top GROUP BY cliente_id, modificado_em HAVING count(*) >= 2
+UNION ALL
+SELECT 'movimentos_financeiros', id, modificado_em, count(*), list_sort(list(DISTINCT operacao))
+FROM t_top GROUP BY id, modificado_em HAVING count(*) >= 2"""
+
+CHANGE_POLL_COUNTS_SQL = """
+SELECT 'clientes' AS source, file_name, operacao, count(*) AS changes, count(*) FILTER (WHERE cliente_id IS NULL) AS null_keys
+FROM customer_changes GROUP BY file_name, operacao
+UNION ALL
+SELECT 'movimentos_financeiros', file_name, operacao, count(*), count(*) FILTER (WHERE id IS NULL)
+FROM transaction_changes GROUP BY file_name, operacao"""
+
+
+def _drift(table: str, typed, key: str, compared: list[str], reported: list[str]) -> str:
+    cols = sorted(set(compared) | set(reported))
+    agg = ", ".join(f"max({c}) AS {c}" for c in cols)
+    differs = " OR ".join(f"o.{c} IS DISTINCT FROM n.{c}" for c in compared)
+    out = ", ".join(f"o.{c} AS old_{c}, n.{c} AS new_{c}" for c in reported)
+    return f"""
+WITH newest AS (SELECT max(file_name) AS f FROM {table}),
+older AS (SELECT max(file_name) AS f FROM {table} WHERE file_name < (SELECT f FROM newest)),
+o_rows AS ({typed(f'(SELECT * FROM {table} WHERE file_name = (SELECT f FROM older))')}),
+n_rows AS ({typed(f'(SELECT * FROM {table} WHERE file_name = (SELECT f FROM newest))')}),
+o AS (SELECT {key}, {agg} FROM o_rows GROUP BY {key}),
+n AS (SELECT {key}, {agg} FROM n_rows GROUP BY {key})
+SELECT * FROM (
+  SELECT coalesce(o.{key}, n.{key}) AS {key},
+         CASE WHEN o.{key} IS NULL AND NOT EXISTS (SELECT 1 FROM o o2 WHERE o2.{key} IS NOT DISTINCT FROM n.{key}) THEN 'added'
+              WHEN n.{key} IS NULL AND NOT EXISTS (SELECT 1 FROM n n2 WHERE n2.{key} IS NOT DISTINCT FROM o.{key}) THEN 'removed'
+              WHEN {differs} THEN 'changed' END AS change, {out}
+  FROM o FULL OUTER JOIN n ON o.{key} IS NOT DISTINCT FROM n.{key}
+) WHERE change IS NOT NULL"""
+
+
+CUSTOMER_DUMP_DRIFT_SQL = _drift("customer_dumps", _typed_customers, "cliente_id", ["nome", "cidade"],
+                                 ["nome", "cidade"])
+TRANSACTION_DUMP_DRIFT_SQL = _drift("transaction_dumps", _typed_transactions, "id",
+                                    ["data_movimento", "valor", "cliente_id"], ["valor"])
+
+SLOT_ROW_CHANGES_SQL = """
+SELECT lsn, CAST(('0x' || split_part(lsn, '/', 1)) AS BIGINT) * 4294967296
+            + CAST(('0x' || split_part(lsn, '/', 2)) AS BIGINT) AS lsn_value, xid, data
+FROM slot_changes WHERE starts_with(data, 'table ')"""
+
+SLOT_DUPLICATE_LINES_SQL = """
+SELECT lsn, count(*) AS copies, count(DISTINCT (xid, data)) = 1 AS identical, min(xid) AS xid
+FROM slot_changes GROUP BY lsn HAVING count(*) >= 2"""
+
+SLOT_INCOMPLETE_TRANSACTIONS_SQL = """
+WITH d AS (SELECT DISTINCT lsn, xid, data FROM slot_changes)
+SELECT xid, count(*) FILTER (WHERE regexp_full_match(data, 'BEGIN [0-9]+')) AS begins,
+       count(*) FILTER (WHERE regexp_full_match(data, 'COMMIT [0-9]+')) AS commits,
+       count(*) FILTER (WHERE starts_with(data, 'table ')) AS changes
+FROM d GROUP BY xid
+HAVING count(*) FILTER (WHERE regexp_full_match(data, 'BEGIN [0-9]+')) <> 1
+    OR count(*) FILTER (WHERE regexp_full_match(data, 'COMMIT [0-9]+')) <> 1"""

@@ -178,3 +178,124 @@ def ledger_parse_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     bad_card = L.parse_rejects(card, "card", {"date": F.col("date"), "amount": F.col("amount")})
     return bad_statement.unionByName(bad_card)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each statement below restates one query over the landed line tables, written
+# independently of the Spark code, for comparing results in tests.
+
+_CSV_FIELDS = r"""list_transform(regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+      lambda f: CASE WHEN f LIKE '"%"' AND length(f) >= 2 THEN replace(f[2:length(f)-1], '""', '"') ELSE f END)"""
+_PLAIN_DOUBLE = r"CASE WHEN regexp_full_match({v}, '[+-]?[0-9]+(\.[0-9]+)?') THEN CAST({v} AS DOUBLE) END"
+_ISO_DATE = r"CASE WHEN regexp_full_match({v}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({v} AS DATE) END"
+_DAY_FIRST = r"CASE WHEN regexp_full_match({v}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') THEN CAST(try_strptime({v}, '%d/%m/%Y') AS DATE) END"
+
+_LAYERS_SQL = f"""
+WITH s_split AS (
+  SELECT file_name, line_no, line, {_CSV_FIELDS} AS f FROM statement_files WHERE line_no <> 1
+), s_bronze AS (
+  SELECT nullif(f[1], '') AS Data, nullif(f[2], '') AS Valor_text, nullif(f[3], '') AS Identificador,
+         nullif(f[4], '') AS Descricao, regexp_extract(file_name, '[^/]*$') AS arquivo_origem, file_name, line_no, line
+  FROM s_split
+), s_typed AS (
+  SELECT *, {_PLAIN_DOUBLE.format(v="Valor_text")} AS Valor FROM s_bronze
+), c_split AS (
+  SELECT file_name, line_no, line, {_CSV_FIELDS} AS f FROM card_files WHERE line_no <> 1
+), c_bronze AS (
+  SELECT nullif(f[1], '') AS date_text, nullif(f[2], '') AS title, nullif(f[3], '') AS amount_text,
+         regexp_extract(file_name, '[^/]*$') AS arquivo_origem, file_name, line_no, line
+  FROM c_split
+), c_typed AS (
+  SELECT *, {_ISO_DATE.format(v="date_text")} AS date, {_PLAIN_DOUBLE.format(v="amount_text")} AS amount FROM c_bronze
+), s_silver AS (
+  SELECT DISTINCT Identificador, {_DAY_FIRST.format(v="Data")} AS Data, {_DAY_FIRST.format(v="Data")} AS Data_Pgto,
+         Descricao, 'Debito' AS DebitoCredito, CASE WHEN Valor < 0 THEN 'PAGO' ELSE 'RECEBIDO' END AS Tipo, Valor,
+         regexp_extract(Descricao, ' - ([^-0-9]+)', 1) AS Entidade
+  FROM s_typed
+), c_silver AS (
+  SELECT DISTINCT date AS Data, {_ISO_DATE.format(v="substring(arquivo_origem, 8, 10)")} AS Data_Pgto,
+         title AS Descricao, 'Credito' AS DebitoCredito, 'PAGO' AS Tipo, -amount AS Valor,
+         split_part(title, ' - ', 1) AS Entidade
+  FROM c_typed
+), bill_months AS (
+  SELECT DISTINCT strftime(Data_Pgto, '%Y-%m') AS m FROM c_silver
+  WHERE Descricao <> 'Pagamento recebido' AND Data_Pgto IS NOT NULL
+), cancelled AS (
+  SELECT Identificador, Data, Valor, strftime(Data, '%Y-%m') AS bill_month FROM s_silver
+  WHERE Descricao = 'Pagamento de fatura' AND Data IS NOT NULL AND strftime(Data, '%Y-%m') IN (SELECT m FROM bill_months)
+), card_kept AS (
+  SELECT Data, Data_Pgto, DebitoCredito, Entidade, Tipo, Valor FROM c_silver WHERE Descricao <> 'Pagamento recebido'
+), gold AS (
+  SELECT Data, Data_Pgto, DebitoCredito, Entidade, Tipo, Valor FROM s_silver
+  WHERE Identificador NOT IN (SELECT Identificador FROM cancelled)
+  UNION ALL SELECT * FROM card_kept
+)"""
+
+SILVER_STATEMENT_SQL = _LAYERS_SQL + """
+SELECT Identificador, Data, Data_Pgto, Descricao, DebitoCredito, Tipo, Valor, Entidade FROM s_silver"""
+
+SILVER_CARD_SQL = _LAYERS_SQL + """
+SELECT Data, Data_Pgto, Descricao, DebitoCredito, Tipo, Valor, Entidade FROM c_silver"""
+
+BRONZE_STATEMENT_SQL = _LAYERS_SQL + """
+SELECT Data, Valor, Identificador, Descricao, arquivo_origem FROM s_typed"""
+
+BRONZE_CARD_SQL = _LAYERS_SQL + """
+SELECT date, title, amount, arquivo_origem FROM c_typed"""
+
+GOLD_LEDGER_SQL = _LAYERS_SQL + """
+SELECT * FROM gold"""
+
+GOLD_LEDGER_TWO_VALUED_SQL = _LAYERS_SQL + """
+SELECT Data, Data_Pgto, DebitoCredito, Entidade, Tipo, Valor FROM s_silver
+WHERE Identificador IS NULL
+   OR Identificador NOT IN (SELECT Identificador FROM cancelled WHERE Identificador IS NOT NULL)
+UNION ALL SELECT * FROM card_kept"""
+
+CANCELLED_BILL_PAYMENTS_SQL = _LAYERS_SQL + """
+SELECT Identificador, Data, Valor, bill_month FROM cancelled"""
+
+BILL_AMOUNT_CHECK_SQL = _LAYERS_SQL + """
+, card_side AS (
+  SELECT strftime(Data_Pgto, '%Y-%m') AS month, count(DISTINCT Data_Pgto) AS bills, sum(Valor) AS card_total
+  FROM c_silver WHERE Descricao <> 'Pagamento recebido' AND Data_Pgto IS NOT NULL GROUP BY 1
+), bank_side AS (
+  SELECT strftime(Data, '%Y-%m') AS month, count(*) AS payments, sum(Valor) AS paid_total
+  FROM s_silver WHERE Descricao = 'Pagamento de fatura' AND Data IS NOT NULL GROUP BY 1
+)
+SELECT coalesce(c.month, b.month) AS month, coalesce(c.bills, 0) AS bills, c.card_total,
+       coalesce(b.payments, 0) AS payments, b.paid_total, c.card_total - b.paid_total AS gap
+FROM card_side c FULL OUTER JOIN bank_side b ON c.month = b.month"""
+
+LEDGER_MONTHLY_SUMMARY_SQL = _LAYERS_SQL + """
+SELECT strftime(Data, '%Y-%m') AS month, DebitoCredito, Tipo, count(*) AS movements, sum(Valor) AS total_valor,
+       count(*) FILTER (WHERE Valor IS NULL) AS null_valor
+FROM gold GROUP BY ALL"""
+
+LEDGER_COUNTERPARTY_TOTALS_SQL = _LAYERS_SQL + """
+SELECT Entidade, count(*) AS movements, sum(Valor) AS spent FROM gold WHERE Tipo = 'PAGO' GROUP BY Entidade"""
+
+STATEMENT_OVERLAP_REPORT_SQL = _LAYERS_SQL + """
+SELECT Data, Valor, Identificador, Descricao, count(*) AS copies, count(DISTINCT arquivo_origem) AS files,
+       list_sort(list(DISTINCT arquivo_origem)) AS file_list
+FROM s_typed GROUP BY Data, Valor, Identificador, Descricao HAVING count(*) > 1"""
+
+BRONZE_FILE_COUNTS_SQL = _LAYERS_SQL + f"""
+SELECT 'extrato' AS source, arquivo_origem, count(*) AS rows,
+       count(*) FILTER (WHERE ({_DAY_FIRST.format(v="Data")}) IS NULL) AS null_dates,
+       count(*) FILTER (WHERE Valor IS NULL) AS null_amounts
+FROM s_typed GROUP BY arquivo_origem
+UNION ALL
+SELECT 'fatura', arquivo_origem, count(*), count(*) FILTER (WHERE date IS NULL),
+       count(*) FILTER (WHERE amount IS NULL)
+FROM c_typed GROUP BY arquivo_origem"""
+
+LEDGER_PARSE_REJECTS_SQL = _LAYERS_SQL + f"""
+SELECT 'statement' AS source, file_name, line_no, line, 'Data' AS field, Data AS raw_value FROM s_typed
+WHERE Data IS NOT NULL AND ({_DAY_FIRST.format(v="Data")}) IS NULL
+UNION ALL
+SELECT 'statement', file_name, line_no, line, 'Valor', Valor_text FROM s_typed WHERE Valor_text IS NOT NULL AND Valor IS NULL
+UNION ALL
+SELECT 'card', file_name, line_no, line, 'date', date_text FROM c_typed WHERE date_text IS NOT NULL AND date IS NULL
+UNION ALL
+SELECT 'card', file_name, line_no, line, 'amount', amount_text FROM c_typed WHERE amount_text IS NOT NULL AND amount IS NULL"""
