@@ -1,15 +1,21 @@
 """Keyed replica tables kept current by checkpointed change streams.
 
-Storage: a replica is an external Parquet table. Each bootstrap or applied
-batch writes a complete new version folder ``<table path>/v=<seq>-<tag>``
-(committed when Spark writes ``_SUCCESS``) and then points the catalog table
-at it. Readers never see a half-written version, and a failed job leaves the
-previous version in place. Where the table format supports ``MERGE INTO``
-this is the place to use it instead.
+Storage: a replica is an external Parquet table whose catalog entry points at
+its newest complete version folder ``<table path>/v=<seq>-upto<n>-<tag>``
+(committed once Spark writes ``_SUCCESS``). Readers never see a half-written
+version, and a failed job leaves the previous version in place. Where the
+table format supports ``MERGE INTO`` this is the place to use it instead.
+
+Merge on read: a micro-batch does not rewrite the replica. It ranks its
+changes, keeps one winner per key, and appends those winners to the change log
+``<table path>/pending/seq=<n>-<tag>`` (work proportional to the batch). A
+compaction at the end of a run folds every pending batch into the last
+version in batch order, in one pass, and switches the table to the result.
+``read_current`` gives the same fold without compacting.
 
 Exactly-once: ``foreachBatch`` may replay a batch after a failure. A batch's
-version tag names the stream's checkpoint and the batch id, so a replayed
-batch finds its version already committed and only re-points the table.
+tag names the stream's checkpoint and the batch id, so a replayed batch finds
+its change-log entry committed and is skipped.
 
 Restarts: the session catalog may forget the table (an in-memory catalog does).
 ``ReplicaStore.exists`` looks at storage too and re-registers the newest
@@ -26,12 +32,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbank.catalog import Lakehouse, layer_table_name, point_table_at, table_location
-from riverbank.operators.changes import merge_changes, typed_changes
-from riverbank.operators.schema import TableSpec
+from riverbank.operators.changes import latest_per_key, merge_changes, typed_changes
+from riverbank.operators.schema import OPERATION_COLUMN, TableSpec
 
 log = logging.getLogger(__name__)
 
-VERSION_DIR = re.compile(r"^v=(\d{6})-(.+)$")
+VERSION_DIR = re.compile(r"^v=(\d{6})-upto(\d{9})-(.+)$")
+PENDING_DIR = re.compile(r"^seq=(\d{9})-(.+)$")
+ORDER = "_batch_order"
 POLL_COLUMN = "_poll"
 
 
@@ -44,78 +52,125 @@ class _Storage:
         self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._jvm = jvm
 
-    def committed_versions(self) -> list[tuple[int, str, str]]:
-        if not self._fs.exists(self._path):
+    def committed(self, sub: str, pattern: re.Pattern) -> list[tuple[tuple, str]]:
+        """Committed folders under ``<path>/<sub>`` whose names match, as (groups, full path), sorted."""
+        folder = self._jvm.org.apache.hadoop.fs.Path(self._path, sub) if sub else self._path
+        if not self._fs.exists(folder):
             return []
         out = []
-        for status in self._fs.listStatus(self._path):
+        for status in self._fs.listStatus(folder):
             if not status.isDirectory():
                 continue
-            name = status.getPath().getName()
-            m = VERSION_DIR.match(name)
+            m = pattern.match(status.getPath().getName())
             success = self._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
             if m and self._fs.exists(success):
-                out.append((int(m.group(1)), m.group(2), status.getPath().toString()))
+                out.append((m.groups(), status.getPath().toString()))
         return sorted(out)
 
 
 class ReplicaStore:
-    """One replica table: bootstrap, batch application, restart recovery and reads."""
+    """One replica table: bootstrap, staged batches, compaction, restart recovery and reads."""
 
-    def __init__(self, spark: SparkSession, lakehouse: Lakehouse, spec: TableSpec):
+    def __init__(self, spark: SparkSession, lakehouse: Lakehouse, spec: TableSpec, insert_updates: bool = False):
         self.spark = spark
         self.spec = spec
+        self.insert_updates = insert_updates
         self.name = layer_table_name(lakehouse.bronze, spec.database, spec.table)
         self.path = lakehouse.table_path(lakehouse.bronze, spec.formatted)
 
     # ------------------------------------------------------------ state
 
-    def _versions(self, spark: SparkSession | None = None) -> list[tuple[int, str, str]]:
-        return _Storage(spark or self.spark, self.path).committed_versions()
+    def _storage(self, spark: SparkSession | None = None) -> _Storage:
+        return _Storage(spark or self.spark, self.path)
+
+    def _versions(self, spark: SparkSession | None = None) -> list[tuple[int, int, str, str]]:
+        """Committed versions as (seq, last batch folded in, tag, path), oldest first."""
+        found = self._storage(spark).committed("", VERSION_DIR)
+        return [(int(g[0]), int(g[1]), g[2], p) for g, p in found]
+
+    def _pending(self, spark: SparkSession | None = None) -> list[tuple[int, str, str]]:
+        """Committed change-log batches as (seq, tag, path), oldest first."""
+        found = self._storage(spark).committed("pending", PENDING_DIR)
+        return [(int(g[0]), g[1], p) for g, p in found]
 
     def exists(self) -> bool:
         """True when a committed version exists; re-registers the newest one in the catalog if needed."""
         versions = self._versions()
         if not versions:
             return False
-        newest = versions[-1][2]
+        newest = versions[-1][3]
         current = table_location(self.spark, self.name)
         if current is None or current.rstrip("/") != newest.rstrip("/"):
             point_table_at(self.spark, self.name, newest)
         return True
 
     def read(self, spark: SparkSession | None = None) -> DataFrame:
-        """The replica as of its newest committed version."""
+        """The replica as of its newest committed version (call ``compact`` first to include staged batches)."""
         spark = spark or self.spark
         spark.catalog.refreshTable(self.name)
         return spark.table(self.name)
 
+    def read_current(self, spark: SparkSession | None = None) -> DataFrame:
+        """The replica with every staged batch folded in, without writing anything."""
+        spark = spark or self.spark
+        base = self.read(spark)
+        folded = self._versions(spark)[-1][1]
+        paths = [p for seq, _, p in self._pending(spark) if seq > folded]
+        if not paths:
+            return base
+        pending = spark.read.parquet(*paths)
+        return merge_changes(base, pending, self.spec, poll=ORDER, insert_updates=self.insert_updates)
+
     # ------------------------------------------------------------ writes
 
-    def _commit(self, df: DataFrame, tag: str, spark: SparkSession) -> str:
+    def _commit(self, df: DataFrame, folded: int, tag: str, spark: SparkSession) -> str:
         versions = self._versions(spark)
         seq = versions[-1][0] + 1 if versions else 0
-        location = f"{self.path}/v={seq:06d}-{tag}"
+        location = f"{self.path}/v={seq:06d}-upto{folded:09d}-{tag}"
         df.select(*self.spec.replica_columns).write.mode("errorifexists").parquet(location)
         point_table_at(spark, self.name, location)
         return location
 
     def bootstrap(self, rows: DataFrame, tag: str = "bootstrap") -> str:
-        """Create or replace the replica with ``rows`` (typed replica columns)."""
-        return self._commit(rows, tag, rows.sparkSession)
+        """Create or replace the replica with ``rows`` (typed replica columns); earlier staged batches are ignored."""
+        spark = rows.sparkSession
+        pending = self._pending(spark)
+        return self._commit(rows, pending[-1][0] if pending else 0, tag, spark)
+
+    def stage(self, changes: DataFrame, tag: str, *, position: str | None = None, poll: str | None = None) -> bool:
+        """Append one batch's winning change per key (per key and poll with ``poll``) to the change log.
 
-    def apply(self, changes: DataFrame, tag: str, *, position: str | None = None, poll: str | None = None,
-              insert_updates: bool = False) -> str | None:
-        """Merge one batch of typed changes; a batch whose tag is already committed is skipped."""
+        Work is proportional to the batch. Returns False when a batch with this tag is already staged.
+        """
         spark = changes.sparkSession
-        for _, done_tag, location in self._versions(spark):
-            if done_tag == tag:
-                point_table_at(spark, self.name, location)
-                return None
-        current = self.read(spark)
-        merged = merge_changes(current, changes, self.spec, position=position, poll=poll,
-                               insert_updates=insert_updates)
-        return self._commit(merged, tag, spark)
+        pending = self._pending(spark)
+        if any(done_tag == tag for _, done_tag, _ in pending):
+            return False
+        seq = pending[-1][0] + 1 if pending else 1
+        winners = latest_per_key(changes, self.spec, position, per=[poll] if poll else None)
+        within = F.coalesce(F.col(poll).cast("string"), F.lit("")) if poll else F.lit("")
+        order = F.concat(F.lit(f"{seq:09d}|"), within).alias(ORDER)
+        staged = winners.select(*self.spec.replica_columns, OPERATION_COLUMN, order)
+        staged.write.mode("errorifexists").parquet(f"{self.path}/pending/seq={seq:09d}-{tag}")
+        return True
+
+    def compact(self, spark: SparkSession | None = None, tag: str = "compact") -> str | None:
+        """Fold every staged batch newer than the last version into a new version, in batch order."""
+        spark = spark or self.spark
+        versions = self._versions(spark)
+        folded = versions[-1][1]
+        newer = [(seq, p) for seq, _, p in self._pending(spark) if seq > folded]
+        if not newer:
+            return None
+        merged = merge_changes(self.read(spark), spark.read.parquet(*[p for _, p in newer]), self.spec,
+                               poll=ORDER, insert_updates=self.insert_updates)
+        return self._commit(merged, newer[-1][0], tag, spark)
+
+    def apply(self, changes: DataFrame, tag: str, *, position: str | None = None,
+              poll: str | None = None) -> str | None:
+        """Stage one batch and compact at once; a batch whose tag is already staged changes nothing new."""
+        self.stage(changes, tag, position=position, poll=poll)
+        return self.compact(changes.sparkSession, tag)
 
 
 def checkpoint_tag(checkpoint: str) -> str:
@@ -144,8 +199,8 @@ def stream_change_files(spark: SparkSession, path: str, spec: TableSpec, *, file
 
 def run_stream_into_replica(stream: DataFrame, store: ReplicaStore, checkpoint: str, *,
                             transform=None, position: str | None = None, poll: str | None = None,
-                            insert_updates: bool = False, markers: tuple[str, ...] | None = None) -> int:
-    """Apply every available change to the replica in checkpointed micro-batches, wait, refresh.
+                            markers: tuple[str, ...] | None = None) -> int:
+    """Stage every available change in checkpointed micro-batches, wait, then compact once and refresh.
 
     Returns the number of micro-batches run. ``transform`` may reshape each
     batch before typing (for example, route decoded log lines to this table).
@@ -153,21 +208,18 @@ def run_stream_into_replica(stream: DataFrame, store: ReplicaStore, checkpoint:
     tag = checkpoint_tag(checkpoint)
     batches = []
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+    def stage_batch(batch: DataFrame, batch_id: int) -> None:
         rows = transform(batch) if transform else batch
-        typed = typed_changes(rows, store.spec, markers).persist()
-        try:
-            store.apply(typed, f"{tag}-b{batch_id}", position=position, poll=poll, insert_updates=insert_updates)
-        finally:
-            typed.unpersist()
+        store.stage(typed_changes(rows, store.spec, markers), f"{tag}-b{batch_id}", position=position, poll=poll)
         batches.append(batch_id)
 
     query = (
-        stream.writeStream.foreachBatch(apply_batch)
+        stream.writeStream.foreachBatch(stage_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+    store.compact(store.spark, f"{tag}-run")
     store.spark.catalog.refreshTable(store.name)
     return len(batches)

@@ -3,8 +3,9 @@
 ``stream_slot_decode`` decodes new log lines into an append-only Parquet sink;
 the file sink's own commit log makes each input line appear once, however
 often the job stops and restarts. ``stream_log_into_replicas`` routes decoded
-changes per source table and merges each table's winners (greatest log
-position per key) into its replica within the same micro-batch.
+changes per source table and stages each table's winners (greatest log
+position per key) in that replica's change log within the same micro-batch;
+each replica is compacted once when the stream has drained.
 """
 
 from __future__ import annotations
@@ -62,7 +63,7 @@ def stream_log_into_replicas(stream: DataFrame, stores: list[tuple[ReplicaStore,
         try:
             for store, require_key in stores:
                 changes = typed_log_changes(decoded, store.spec, require_key)
-                store.apply(changes, f"{tag}-b{batch_id}", position="lsn_value")
+                store.stage(changes, f"{tag}-b{batch_id}", position="lsn_value")
         finally:
             decoded.unpersist()
         done.append(batch_id)
@@ -75,5 +76,6 @@ def stream_log_into_replicas(stream: DataFrame, stores: list[tuple[ReplicaStore,
     )
     query.awaitTermination()
     for store, _ in stores:
+        store.compact(store.spark, f"{tag}-run")
         store.spark.catalog.refreshTable(store.name)
     return len(done)
