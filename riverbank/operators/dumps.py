@@ -56,5 +56,5 @@ def dump_drift(dumps: DataFrame, spec: TableSpec, compared: list[str], reported:
         .when(F.col("new_present").isNull(), "removed")
         .when(differs, "changed")
     )
-    out = both.withColumn("change", change).where(F.col("change").isNotNull())
+    out = both.withColumn("change", change).where(F.col("change").isNotNull() & older.isNotNull())
     return out.select(spec.key, "change", *[x for c in reported for x in (f"old_{c}", f"new_{c}")])

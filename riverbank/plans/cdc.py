@@ -500,7 +500,7 @@ SELECT * FROM (
               WHEN n.{key} IS NULL AND NOT EXISTS (SELECT 1 FROM n n2 WHERE n2.{key} IS NOT DISTINCT FROM o.{key}) THEN 'removed'
               WHEN {differs} THEN 'changed' END AS change, {out}
   FROM o FULL OUTER JOIN n ON o.{key} IS NOT DISTINCT FROM n.{key}
-) WHERE change IS NOT NULL"""
+) WHERE change IS NOT NULL AND (SELECT f FROM older) IS NOT NULL"""
 
 
 CUSTOMER_DUMP_DRIFT_SQL = _drift("customer_dumps", _typed_customers, "cliente_id", ["nome", "cidade"],

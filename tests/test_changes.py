@@ -165,3 +165,16 @@ def test_latest_per_key_keeps_a_partial_top_row_before_the_shuffle(spark):
                                   F.lit("UPDATE").alias("operacao"))
     plan = C.latest_per_key(df, SPEC)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_dump_drift_needs_two_dumps(spark):
+    from riverbank.operators.dumps import dump_drift
+
+    ddl = "cliente_id string, nome string, cidade string, modificado_em string, file_name string"
+    one = spark.createDataFrame([("1", "a", "x", "2024-01-01 00:00:00", "24-01-01.parquet")], ddl)
+    assert dump_drift(one, SPEC, ["nome", "cidade"], ["nome", "cidade"]).count() == 0
+    two = one.unionByName(spark.createDataFrame([
+        ("1", "b", "x", "2024-01-02 00:00:00", "24-01-02.parquet"), ("2", "c", "None", "NaT", "24-01-02.parquet"),
+        ("3", "d", "y", "2024-01-02 00:00:00", "24-01-00.parquet")], ddl))
+    got = {r["cliente_id"]: tuple(r) for r in dump_drift(two, SPEC, ["nome", "cidade"], ["nome", "cidade"]).collect()}
+    assert got == {1: (1, "changed", "a", "b", "x", "x"), 2: (2, "added", None, "c", None, None)}
