@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riverbank.operators.schema import OPERATION_COLUMN, TableSpec, conform_to_schema
+from riverbank.session import ensure_checkpoint_dir
 
 INSERT, UPDATE, DELETE = "INSERT", "UPDATE", "DELETE"
 POLL = "_poll"
@@ -156,8 +157,13 @@ def merge_changes(target: DataFrame, changes: DataFrame, spec: TableSpec, *, pos
     batches apply in ascending ``poll`` order, so a later batch wins whatever
     its timestamps.
     """
-    winners = latest_per_key(changes, spec, position, per=[poll] if poll else None)
+    # The ranking and the per-key decisions feed several branches of the merge;
+    # checkpointing them (to the session's shared checkpoint folder) runs each once.
+    ensure_checkpoint_dir(changes.sparkSession)
+    winners = latest_per_key(changes, spec, position, per=[poll] if poll else None).checkpoint()
     decisions = merge_decisions(winners, spec, poll, insert_updates)
+    if poll is not None:
+        decisions = decisions.checkpoint()
     return apply_decisions(target, decisions, null_key_additions(winners, spec), spec)
 
 
