@@ -31,6 +31,10 @@ class Lakehouse:
         """Path under the raw zone, with no doubled slashes."""
         return normalise_path(self._join("raw", *parts))
 
+    def database_path(self, layer_db: str) -> str:
+        """Storage folder of a layer database."""
+        return normalise_path(self._join("warehouse", layer_db))
+
     def table_path(self, layer_db: str, table: str) -> str:
         """Storage folder of a layer table."""
         return normalise_path(self._join("warehouse", layer_db, table))
@@ -53,9 +57,10 @@ def layer_table_name(layer_db: str, database: str, table: str) -> str:
     return f"{layer_db}.{database}_{table.replace('.', '_')}"
 
 
-def ensure_layer(spark: SparkSession, layer_db: str) -> None:
-    """Create a layer's database when absent."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer_db}`")
+def ensure_layer(spark: SparkSession, layer_db: str, location: str | None = None) -> None:
+    """Create a layer's database when absent, at ``location`` when given (else the session's warehouse)."""
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer_db}`{where}")
 
 
 def table_exists(spark: SparkSession, qualified_name: str) -> bool:
@@ -71,12 +76,13 @@ def table_location(spark: SparkSession, qualified_name: str) -> str | None:
     return rows[0]["data_type"] if rows else None
 
 
-def point_table_at(spark: SparkSession, qualified_name: str, location: str, file_format: str = "parquet") -> None:
+def point_table_at(spark: SparkSession, qualified_name: str, location: str, file_format: str = "parquet",
+                   database_location: str | None = None) -> None:
     """Register the table at ``location``, or move an existing table there, then drop cached file lists."""
     if table_exists(spark, qualified_name):
         spark.sql(f"ALTER TABLE {qualified_name} SET LOCATION '{location}'")
     else:
-        ensure_layer(spark, qualified_name.split(".")[0])
+        ensure_layer(spark, qualified_name.split(".")[0], database_location)
         spark.catalog.createTable(qualified_name, path=location, source=file_format)
     spark.catalog.refreshTable(qualified_name)
 

@@ -47,7 +47,7 @@ def bronze_ingest(
     partition_by: str | None = None,
 ) -> str:
     """Raw files of ``<project>/<table>`` -> ``bronze.<project>_<table>`` with ``arquivo_origem``; whole table replaced."""
-    ensure_layer(spark, lakehouse.bronze)
+    ensure_layer(spark, lakehouse.bronze, lakehouse.database_path(lakehouse.bronze))
     df = scan_raw_files(spark, lakehouse.raw(project, table), schema, file_format, header)
     name = f"{project}_{table}"
     if partition_by:

@@ -54,11 +54,11 @@ def stream_csv_into_bronze(spark: SparkSession, lakehouse: Lakehouse, project: s
         .start()
     )
     query.awaitTermination()
-    ensure_layer(spark, lakehouse.bronze)
+    ensure_layer(spark, lakehouse.bronze, lakehouse.database_path(lakehouse.bronze))
     qualified = f"{lakehouse.bronze}.{name}"
     current = table_location(spark, qualified)
     if current is None or current.rstrip("/") != _qualified_path(path):
-        point_table_at(spark, qualified, path)
+        point_table_at(spark, qualified, path, database_location=lakehouse.database_path(lakehouse.bronze))
     spark.catalog.refreshTable(qualified)
     return qualified
 

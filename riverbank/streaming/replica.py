@@ -77,6 +77,7 @@ class ReplicaStore:
         self.insert_updates = insert_updates
         self.name = layer_table_name(lakehouse.bronze, spec.database, spec.table)
         self.path = lakehouse.table_path(lakehouse.bronze, spec.formatted)
+        self.database_path = lakehouse.database_path(lakehouse.bronze)
 
     # ------------------------------------------------------------ state
 
@@ -101,7 +102,7 @@ class ReplicaStore:
         newest = versions[-1][3]
         current = table_location(self.spark, self.name)
         if current is None or current.rstrip("/") != newest.rstrip("/"):
-            point_table_at(self.spark, self.name, newest)
+            point_table_at(self.spark, self.name, newest, database_location=self.database_path)
         return True
 
     def read(self, spark: SparkSession | None = None) -> DataFrame:
@@ -128,7 +129,7 @@ class ReplicaStore:
         seq = versions[-1][0] + 1 if versions else 0
         location = f"{self.path}/v={seq:06d}-upto{folded:09d}-{tag}"
         df.select(*self.spec.replica_columns).write.mode("errorifexists").parquet(location)
-        point_table_at(spark, self.name, location)
+        point_table_at(spark, self.name, location, database_location=self.database_path)
         return location
 
     def bootstrap(self, rows: DataFrame, tag: str = "bootstrap") -> str:
