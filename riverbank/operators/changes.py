@@ -30,7 +30,6 @@ from riverbank.operators.schema import OPERATION_COLUMN, TableSpec, conform_to_s
 from riverbank.session import ensure_checkpoint_dir
 
 INSERT, UPDATE, DELETE = "INSERT", "UPDATE", "DELETE"
-POLL = "_poll"
 
 
 def operation_rank(op: Column | str = OPERATION_COLUMN) -> Column:

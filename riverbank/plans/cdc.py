@@ -74,10 +74,6 @@ def replicate(spark: SparkSession, tables_dir: str, spec: TableSpec, lakehouse:
     return "bootstrap"
 
 
-def _replica_columns(df: DataFrame, spec: TableSpec) -> DataFrame:
-    return df.select(*spec.replica_columns)
-
-
 # ---------------------------------------------------------------- queries
 
 
@@ -359,7 +355,7 @@ def cdc_poll_land(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("table_name", OPERATION_COLUMN, "lsn_value", *cols)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- DuckDB restatements
 # Each statement restates one query over the landed tables, written
 # independently of the Spark code, for comparing results in tests.
 

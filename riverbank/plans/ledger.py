@@ -22,7 +22,7 @@ from riverbank.session import work_lakehouse
 from riverbank.sinks.tables import sink_table_overwrite, sink_table_partitioned
 from riverbank.sources.csv_files import CARD_SCHEMA, STATEMENT_SCHEMA, parse_csv_lines, scan_raw_files
 
-PROJECT = "nubank"
+PROJECT = "banco"
 STATEMENT_TABLE = "extrato"
 CARD_TABLE = "fatura"
 LEDGER_TABLE = "movimentacao"
@@ -108,20 +108,20 @@ def _silver_frames(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Dat
 
 
 def silver_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Silver statement movements, published as silver.nubank_extrato."""
+    """Silver statement movements, published as silver.banco_extrato."""
     statement = L.normalise_statement(bronze_statement_rows(spark, tables_dir))
     return _published(statement.select(*L.STATEMENT_SILVER_COLUMNS), "silver", f"{PROJECT}_{STATEMENT_TABLE}",
                       "silver-statement")
 
 
 def silver_card(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Silver card movements, published as silver.nubank_fatura."""
+    """Silver card movements, published as silver.banco_fatura."""
     card = L.normalise_card(bronze_card_rows(spark, tables_dir))
     return _published(card.select(*L.CARD_SILVER_COLUMNS), "silver", f"{PROJECT}_{CARD_TABLE}", "silver-card")
 
 
 def gold_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reconciled ledger with NOT IN semantics, published as gold.nubank_movimentacao."""
+    """Reconciled ledger with NOT IN semantics, published as gold.banco_movimentacao."""
     statement, card = _silver_frames(spark, tables_dir)
     return _published(L.build_gold_ledger(statement, card), "gold", f"{PROJECT}_{LEDGER_TABLE}", "gold-ledger")
 
@@ -180,7 +180,7 @@ def ledger_parse_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bad_statement.unionByName(bad_card)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- DuckDB restatements
 # Each statement below restates one query over the landed line tables, written
 # independently of the Spark code, for comparing results in tests.
 

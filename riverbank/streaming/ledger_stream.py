@@ -63,7 +63,7 @@ def stream_csv_into_bronze(spark: SparkSession, lakehouse: Lakehouse, project: s
     return qualified
 
 
-def stream_ledger_files(spark: SparkSession, lakehouse: Lakehouse, project: str = "nubank",
+def stream_ledger_files(spark: SparkSession, lakehouse: Lakehouse, project: str = "banco",
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Bring bronze up to date from newly landed files, then rebuild silver and gold; returns gold."""
     from riverbank.plans.ledger import CARD_TABLE, STATEMENT_TABLE, publish_gold, publish_silver

@@ -25,7 +25,6 @@ committed version before callers decide between bootstrap and increment.
 from __future__ import annotations
 
 import hashlib
-import logging
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +34,6 @@ from riverbank.catalog import Lakehouse, layer_table_name, point_table_at, table
 from riverbank.operators.changes import latest_per_key, merge_changes, typed_changes
 from riverbank.operators.schema import OPERATION_COLUMN, TableSpec
 
-log = logging.getLogger(__name__)
 
 VERSION_DIR = re.compile(r"^v=(\d{6})-upto(\d{9})-(.+)$")
 PENDING_DIR = re.compile(r"^seq=(\d{9})-(.+)$")

@@ -41,7 +41,7 @@ def lines_df(spark, file_name, lines):
 
 def frames(spark, statement=STATEMENT, card=CARD):
     s = L.normalise_statement(parse_csv_lines(lines_df(spark, "conta-1/statement.csv", statement), STATEMENT_SCHEMA))
-    c = L.normalise_card(parse_csv_lines(lines_df(spark, "conta-1/Nubank_2024-03-15.csv", card), CARD_SCHEMA))
+    c = L.normalise_card(parse_csv_lines(lines_df(spark, "conta-1/Fatura_2024-03-15.csv", card), CARD_SCHEMA))
     return s, c
 
 
@@ -137,11 +137,11 @@ def test_reports_on_worked_rows(spark):
 
 def test_bronze_files_equal_landed_lines(spark, scratch):
     lakehouse = Lakehouse(scratch)
-    folder = os.path.join(scratch, "raw", "nubank", "extrato", "conta-1")
+    folder = os.path.join(scratch, "raw", "banco", "extrato", "conta-1")
     os.makedirs(folder)
     with open(os.path.join(folder, "statement.csv"), "w", encoding="utf-8") as fh:
         fh.write("\n".join(STATEMENT) + "\n")
-    name = P.bronze_ingest(spark, lakehouse, "nubank", "extrato", STATEMENT_SCHEMA)
+    name = P.bronze_ingest(spark, lakehouse, "banco", "extrato", STATEMENT_SCHEMA)
     from_files = sorted(tuple(r) for r in spark.table(name).collect())
     from_lines = sorted(tuple(r) for r in parse_csv_lines(
         lines_df(spark, "conta-1/statement.csv", STATEMENT), STATEMENT_SCHEMA).collect())

@@ -124,8 +124,8 @@ def test_log_stream_updates_replica_by_log_position(spark, scratch):
 
 def test_ledger_stream_restart_appends_each_file_once(spark, scratch):
     lake = Lakehouse(scratch)
-    statement = lake.raw("nubank", "extrato", "conta-1")
-    card = lake.raw("nubank", "fatura", "conta-1")
+    statement = lake.raw("banco", "extrato", "conta-1")
+    card = lake.raw("banco", "fatura", "conta-1")
     os.makedirs(statement)
     os.makedirs(card)
     # Made-up bank exports for the test.
@@ -139,5 +139,5 @@ def test_ledger_stream_restart_appends_each_file_once(spark, scratch):
                  "16/03/2024,10.00,t9,Pix - X - 1\n")
     stream_ledger_files(spark, lake)
     gold = stream_ledger_files(spark, lake)
-    bronze = spark.table("bronze.nubank_extrato")
+    bronze = spark.table("bronze.banco_extrato")
     assert first == 1 and bronze.count() == 3 and gold.count() == 2
