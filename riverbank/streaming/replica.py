@@ -15,7 +15,9 @@ version in batch order, in one pass, and switches the table to the result.
 
 Exactly-once: ``foreachBatch`` may replay a batch after a failure. A batch's
 tag names the stream's checkpoint and the batch id, so a replayed batch finds
-its change-log entry committed and is skipped.
+its change-log entry committed and is skipped. Every write attempt gets its
+own folder, and only folders with ``_SUCCESS`` count, so an attempt cut short
+by a failure is ignored and never blocks the retry.
 
 Restarts: the session catalog may forget the table (an in-memory catalog does).
 ``ReplicaStore.exists`` looks at storage too and re-registers the newest
@@ -26,6 +28,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,8 +38,8 @@ from riverbank.operators.changes import latest_per_key, merge_changes, typed_cha
 from riverbank.operators.schema import OPERATION_COLUMN, TableSpec
 
 
-VERSION_DIR = re.compile(r"^v=(\d{6})-upto(\d{9})-(.+)$")
-PENDING_DIR = re.compile(r"^seq=(\d{9})-(.+)$")
+VERSION_DIR = re.compile(r"^v=(\d{6})-upto(\d{9})-(.+)-[0-9a-f]{8}$")
+PENDING_DIR = re.compile(r"^seq=(\d{9})-(.+)-[0-9a-f]{8}$")
 ORDER = "_batch_order"
 POLL_COLUMN = "_poll"
 
@@ -125,7 +128,7 @@ class ReplicaStore:
     def _commit(self, df: DataFrame, folded: int, tag: str, spark: SparkSession) -> str:
         versions = self._versions(spark)
         seq = versions[-1][0] + 1 if versions else 0
-        location = f"{self.path}/v={seq:06d}-upto{folded:09d}-{tag}"
+        location = f"{self.path}/v={seq:06d}-upto{folded:09d}-{tag}-{_attempt()}"
         df.select(*self.spec.replica_columns).write.mode("errorifexists").parquet(location)
         point_table_at(spark, self.name, location, database_location=self.database_path)
         return location
@@ -150,7 +153,7 @@ class ReplicaStore:
         within = F.coalesce(F.col(poll).cast("string"), F.lit("")) if poll else F.lit("")
         order = F.concat(F.lit(f"{seq:09d}|"), within).alias(ORDER)
         staged = winners.select(*self.spec.replica_columns, OPERATION_COLUMN, order)
-        staged.write.mode("errorifexists").parquet(f"{self.path}/pending/seq={seq:09d}-{tag}")
+        staged.write.mode("errorifexists").parquet(f"{self.path}/pending/seq={seq:09d}-{tag}-{_attempt()}")
         return True
 
     def compact(self, spark: SparkSession | None = None, tag: str = "compact") -> str | None:
@@ -172,6 +175,11 @@ class ReplicaStore:
         return self.compact(changes.sparkSession, tag)
 
 
+def _attempt() -> str:
+    """Suffix that gives each write attempt its own folder; an attempt cut short never blocks a retry."""
+    return uuid.uuid4().hex[:8]
+
+
 def checkpoint_tag(checkpoint: str) -> str:
     """Short stable name of a stream checkpoint, used in version tags."""
     return hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:10]

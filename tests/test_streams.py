@@ -141,3 +141,16 @@ def test_ledger_stream_restart_appends_each_file_once(spark, scratch):
     gold = stream_ledger_files(spark, lake)
     bronze = spark.table("bronze.banco_extrato")
     assert first == 1 and bronze.count() == 3 and gold.count() == 2
+
+
+def test_a_write_cut_short_does_not_block_the_retry(spark, scratch):
+    lake = Lakehouse(scratch)
+    store = ReplicaStore(spark, lake, SPEC)
+    base(spark, store)
+    # Leftovers of attempts that died before committing: folders without _SUCCESS.
+    os.makedirs(os.path.join(scratch, "warehouse", "bronze", SPEC.formatted, "pending", "seq=000000001-t1-0000dead"))
+    os.makedirs(os.path.join(scratch, "warehouse", "bronze", SPEC.formatted, "v=000001-upto000000001-t1-0000dead"))
+    changes = spark.createDataFrame([(5, "e", "x", None, "INSERT")], "cliente_id bigint, nome string, cidade string, "
+                                                                    "modificado_em timestamp, operacao string")
+    store.apply(changes, "t1")
+    assert replica_rows(store) == [(1, "a"), (2, "a"), (5, "e")]
