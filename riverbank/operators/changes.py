@@ -216,3 +216,27 @@ def timestamp_ties(changes: DataFrame, spec: TableSpec, source: str) -> DataFram
         F.col("l.tied").alias("tied"),
         F.col("l.operations").alias("operations"),
     )
+
+
+def landing_lag(changes: DataFrame, spec: TableSpec, source: str, poll_interval_seconds: int = 600,
+                file_col: str = "file_name") -> DataFrame:
+    """Per poll file: how long after their commit time the changes landed.
+
+    The landing time comes from the poll file name; a change is late when it
+    landed more than one poll interval after its timestamp, so a later batch
+    carries an older change (the case where arrival order overrides time order).
+    """
+    from riverbank.functions.text import poll_file_time
+
+    landed = poll_file_time(F.col(file_col))
+    lag = landed.cast("double") - F.col(spec.order).cast("double")
+    return (
+        changes.withColumn("_lag", lag)
+        .groupBy(F.lit(source).alias("source"), F.col(file_col).alias("file_name"))
+        .agg(
+            F.count(F.lit(1)).alias("changes"),
+            F.count("_lag").alias("stamped"),
+            F.max("_lag").alias("max_lag_seconds"),
+            F.count_if(F.col("_lag") > poll_interval_seconds).alias("late"),
+        )
+    )

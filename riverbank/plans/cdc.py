@@ -184,6 +184,14 @@ def change_poll_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         counts("transaction_changes", "movimentos_financeiros", "id"))
 
 
+def change_landing_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed poll file of both tables: changes, how many carry a timestamp, the largest lag and late rows."""
+    customers = C.landing_lag(typed_change_rows(spark, tables_dir, CUSTOMERS), CUSTOMERS, "clientes")
+    transactions = C.landing_lag(typed_change_rows(spark, tables_dir, TRANSACTIONS), TRANSACTIONS,
+                                 "movimentos_financeiros")
+    return customers.unionByName(transactions)
+
+
 def customer_dump_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers added, removed or changed between the two newest dumps."""
     return dump_drift(read_landed(spark, tables_dir, "customer_dumps"), CUSTOMERS,
@@ -521,3 +529,15 @@ SELECT xid, count(*) FILTER (WHERE regexp_full_match(data, 'BEGIN [0-9]+')) AS b
 FROM d GROUP BY xid
 HAVING count(*) FILTER (WHERE regexp_full_match(data, 'BEGIN [0-9]+')) <> 1
     OR count(*) FILTER (WHERE regexp_full_match(data, 'COMMIT [0-9]+')) <> 1"""
+
+CHANGE_LANDING_LAG_SQL = f"""
+WITH c AS ({_typed_customers('customer_changes')}),
+t AS ({_typed_transactions('transaction_changes')}),
+u AS (SELECT 'clientes' AS source, file_name, modificado_em FROM c
+      UNION ALL SELECT 'movimentos_financeiros', file_name, modificado_em FROM t),
+l AS (SELECT source, file_name,
+             date_diff('microsecond', modificado_em, try_strptime('20' || left(file_name, 24), '%Y-%m-%d-%H-%M-%S-%f'))
+             / 1e6 AS lag FROM u)
+SELECT source, file_name, count(*) AS changes, count(lag) AS stamped, max(lag) AS max_lag_seconds,
+       count(*) FILTER (WHERE lag > 600) AS late
+FROM l GROUP BY source, file_name"""

@@ -177,3 +177,25 @@ def test_dump_drift_needs_two_dumps(spark):
         ("3", "d", "y", "2024-01-02 00:00:00", "24-01-00.parquet")], ddl))
     got = {r["cliente_id"]: tuple(r) for r in dump_drift(two, SPEC, ["nome", "cidade"], ["nome", "cidade"]).collect()}
     assert got == {1: (1, "changed", "a", "b", "x", "x"), 2: (2, "added", None, "c", None, None)}
+
+
+def test_landing_lag_matches_model_on_odd_rows(spark, data_dir):
+    from datetime import timedelta
+
+    raw, typed = _typed_odd(spark, data_dir, "customer_changes")
+    want = {}
+    for r in _model_rows(x.asDict() for x in raw.collect()):
+        landed = datetime.strptime(r["file_name"].split(".")[0], "%y-%m-%d-%H-%M-%S-%f")
+        lag = None if r["modificado_em"] is None else (landed - r["modificado_em"]) / timedelta(seconds=1)
+        n, stamped, top, late = want.get(r["file_name"], (0, 0, None, 0))
+        want[r["file_name"]] = (n + 1, stamped + (lag is not None),
+                                lag if top is None or (lag is not None and lag > top) else top,
+                                late + (lag is not None and lag > 600))
+    got = {r["file_name"]: (r["changes"], r["stamped"], r["max_lag_seconds"], r["late"])
+           for r in C.landing_lag(typed, SPEC, "clientes").collect()}
+    assert got.keys() == want.keys()
+    for k, (n, stamped, top, late) in want.items():
+        g = got[k]
+        assert g[0] == n and g[1] == stamped and g[3] == late
+        assert (g[2] is None and top is None) or abs(g[2] - top) < 1e-6
+    assert any(v[3] > 0 for v in got.values())
