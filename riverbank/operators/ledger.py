@@ -188,6 +188,7 @@ def statement_overlap_report(bronze_statement: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.count_distinct("arquivo_origem").alias("files"),
+            # Bounded by the number of export files that repeat one line.
             F.array_sort(F.collect_set("arquivo_origem")).alias("file_list"),
         )
         .where(F.col("copies") > 1)

@@ -73,6 +73,7 @@ def test_not_in_semantics(spark):
 
 
 def test_csv_rules_for_odd_lines(spark):
+    # Made-up, deliberately malformed export lines for the test.
     odd = [
         "Data,Valor,Identificador,Descricao",
         '"05/03/2024","-40,5",t2,"a, ""b"" - Loja"',

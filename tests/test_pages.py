@@ -19,6 +19,7 @@ def page(url, offset, total, at, name="x.json"):
 
 
 def test_totals_and_bad_pages(spark):
+    # Made-up pages for the test, including a cut-off document, an HTML error page and trailing junk.
     rows = [
         page(f"{ROOT}/2020/results.json", 0, '"2500"', 1),
         page(f"{ROOT}/2020/results.json", 0, "1001", 2),
