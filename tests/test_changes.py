@@ -199,3 +199,24 @@ def test_landing_lag_matches_model_on_odd_rows(spark, data_dir):
         assert g[0] == n and g[1] == stamped and g[3] == late
         assert (g[2] is None and top is None) or abs(g[2] - top) < 1e-6
     assert any(v[3] > 0 for v in got.values())
+
+
+def test_replica_from_log_matches_model_on_odd_rows(spark, data_dir):
+    from riverbank.operators import slot as S
+
+    slot = spark.read.parquet(f"{data_dir}/odd/slot_changes.parquet")
+    base = spark.createDataFrame([(7, "base", "x", datetime(2024, 1, 1))], TARGET_DDL)
+    decoded = S.decode_slot_changes(S.slot_row_changes(slot))
+    got = C.merge_changes(base, S.typed_log_changes(decoded, SPEC), SPEC, position="lsn_value")
+    rows = []
+    for r in slot.collect():
+        d = M.decode_line(r["data"]) if r["data"].startswith("table ") else None
+        if not d or d[0] != "financeiro.clientes":
+            continue
+        f = d[2]
+        rows.append({"cliente_id": M.as_long(f.get("cliente_id"), ()), "nome": f.get("nome"),
+                     "cidade": f.get("cidade"), "modificado_em": M.as_timestamp(f.get("modificado_em"), ()),
+                     "operacao": d[1], "lsn_value": M.lsn_value(r["lsn"])})
+    want = M.merge_batch([{"cliente_id": 7, "nome": "base", "cidade": "x", "modificado_em": datetime(2024, 1, 1)}],
+                         rows, "cliente_id", "modificado_em", ["nome", "cidade"], COLS, position="lsn_value")
+    assert rows_of(got) == M.canon(want, COLS)

@@ -80,3 +80,35 @@ def test_fetch_and_land_follows_totals(spark, scratch):
                  for r in land_api_pages(spark, Lakehouse(scratch), plan, fetch, load_id="L1").collect())
     assert got == [("fail.json", 0, "ok", 2500), ("fail.json", 1000, "failed", None),
                    ("ults.json", 0, "ok", 2500), ("ults.json", 1000, "ok", 2500), ("ults.json", 2000, "ok", 2500)]
+
+
+def test_latest_pages_and_gaps_match_model_on_odd_table(spark, data_dir):
+    import json
+
+    pages = spark.read.parquet(f"{data_dir}/odd/api_pages.parquet")
+    best = {}
+    for r in pages.collect():
+        try:
+            doc = json.loads(r["payload"])
+        except ValueError:
+            continue
+        if not isinstance(doc, dict) or not isinstance(doc.get("MRData"), dict):
+            continue
+        key = (r["request_url"], r["request_offset"])
+        rank = (r["fetched_at"], r["payload"])
+        if key not in best or rank > best[key][0]:
+            total = doc["MRData"].get("total")
+            total = int(total) if isinstance(total, (int, str)) and str(total).isdigit() else None
+            best[key] = (rank, total)
+    got = {(r["request_url"], r["request_offset"]): (r["fetched_at"], r["total"])
+           for r in P.latest_pages(pages).collect()}
+    assert got == {k: (v[0][0], v[1]) for k, v in best.items()}
+    root = pages.first()["request_url"].rsplit("/", 2)[0]
+    plan = plan_api_requests(spark, root, 2024)
+    want = set()
+    for p in plan.collect():
+        first = best.get((p["url"], 0))
+        count = max(1, -(-first[1] // 1000)) if first and first[1] is not None else 1
+        want |= {(p["url"], k * 1000) for k in range(count) if (p["url"], k * 1000) not in best}
+    gaps = {(r["request_url"], r["request_offset"]) for r in P.landing_gaps(plan, P.latest_pages(pages)).collect()}
+    assert gaps == want
