@@ -12,6 +12,7 @@ session's shared folder; functions return the replica read back from its table.
 from __future__ import annotations
 
 import logging
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -412,18 +413,18 @@ WITH dump AS (
 ), winners AS (SELECT id, data_movimento, valor, cliente_id, modificado_em, operacao FROM ranked WHERE rn = 1)"""
 
 
-def _merge(key: str, cols: str, replaces: str) -> str:
+def _merge(key: str, cols: str, replaces: str, base: str = "base", winners: str = "winners") -> str:
     """Replica rows after merging one winner per key into ``base`` (single batch)."""
     w_cols = ", ".join(f"w.{c.strip()}" for c in cols.split(","))
     t_cols = ", ".join(f"t.{c.strip()}" for c in cols.split(","))
     return f"""
-SELECT {t_cols} FROM base t LEFT JOIN winners w ON t.{key} = w.{key}
+SELECT {t_cols} FROM {base} t LEFT JOIN {winners} w ON t.{key} = w.{key}
 WHERE w.{key} IS NULL OR w.operacao NOT IN ('DELETE', {replaces})
 UNION ALL
-SELECT {w_cols} FROM base t JOIN winners w ON t.{key} = w.{key} WHERE w.operacao IN ({replaces})
+SELECT {w_cols} FROM {base} t JOIN {winners} w ON t.{key} = w.{key} WHERE w.operacao IN ({replaces})
 UNION ALL
-SELECT {w_cols} FROM winners w WHERE w.operacao IN ('INSERT', 'UPDATE')
-  AND (w.{key} IS NULL OR w.{key} NOT IN (SELECT {key} FROM base WHERE {key} IS NOT NULL))"""
+SELECT {w_cols} FROM {winners} w WHERE w.operacao IN ('INSERT', 'UPDATE')
+  AND (w.{key} IS NULL OR w.{key} NOT IN (SELECT {key} FROM {base} WHERE {key} IS NOT NULL))"""
 
 
 CUSTOMER_COLUMNS_SQL = "cliente_id, nome, cidade, modificado_em"
@@ -541,3 +542,43 @@ l AS (SELECT source, file_name,
 SELECT source, file_name, count(*) AS changes, count(lag) AS stamped, max(lag) AS max_lag_seconds,
        count(*) FILTER (WHERE lag > 600) AS late
 FROM l GROUP BY source, file_name"""
+
+# Decoded slot-log rows as DuckDB common table expressions (kept in a .sql file for its quoting).
+_DECODED_CTE = resources.files("riverbank.plans").joinpath("decoded_slot_changes.sql").read_text(encoding="utf-8")
+_DECODED_CTE = "\n".join(line for line in _DECODED_CTE.splitlines() if not line.startswith("--"))
+
+DECODE_SLOT_CHANGES_SQL = "WITH " + _DECODED_CTE + "\nSELECT * FROM decoded"
+CUSTOMER_CHANGES_FROM_LOG_SQL = "WITH " + _DECODED_CTE + "\nSELECT * FROM log_customers"
+TRANSACTION_CHANGES_FROM_LOG_SQL = "WITH " + _DECODED_CTE + "\nSELECT * FROM log_transactions"
+CDC_POLL_LAND_SQL = "WITH " + _DECODED_CTE + """
+SELECT 'financeiro.clientes' AS table_name, operacao, lsn_value, cliente_id, nome, cidade,
+       NULL AS id, NULL AS data_movimento, NULL AS valor, modificado_em FROM log_customers
+UNION ALL
+SELECT 'financeiro.movimentos_financeiros', operacao, lsn_value, cliente_id, NULL, NULL, id, data_movimento, valor,
+       modificado_em FROM log_transactions"""
+
+_LONG_RAW = (r"CASE WHEN regexp_full_match({v}, '[+-]?[0-9]+(\.0+)?') "
+             r"THEN TRY_CAST(regexp_extract({v}, '^[+-]?[0-9]+') AS BIGINT) END")
+
+CUSTOMER_REPLICA_FROM_LOG_SQL = _CUSTOMER_CTES + f"""
+, incremented AS ({_merge("cliente_id", CUSTOMER_COLUMNS_SQL, "'UPDATE'")}
+), {_DECODED_CTE}
+, log_typed AS (
+  SELECT {_LONG_RAW.format(v='cliente_id')} AS cliente_id, nome, cidade, {_TS.format(v='modificado_em')} AS modificado_em,
+         operacao, lsn_value FROM log_customers
+), log_ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY cliente_id ORDER BY lsn_value DESC, {_CUSTOMER_ORDER}) AS rn FROM log_typed
+), log_winners AS (SELECT cliente_id, nome, cidade, modificado_em, operacao FROM log_ranked WHERE rn = 1)
+{_merge("cliente_id", CUSTOMER_COLUMNS_SQL, "'UPDATE'", base="incremented", winners="log_winners")}"""
+
+TRANSACTION_REPLICA_FROM_LOG_SQL = _TRANSACTION_CTES + f"""
+, incremented AS ({_merge("id", TRANSACTION_COLUMNS_SQL, "'UPDATE'")}
+), {_DECODED_CTE}
+, log_typed AS (
+  SELECT id, data_movimento, valor, {_LONG_RAW.format(v='cliente_id')} AS cliente_id,
+         {_TS.format(v='modificado_em')} AS modificado_em, operacao, lsn_value
+  FROM log_transactions WHERE id IS NOT NULL
+), log_ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY lsn_value DESC, {_TRANSACTION_ORDER}) AS rn FROM log_typed
+), log_winners AS (SELECT id, data_movimento, valor, cliente_id, modificado_em, operacao FROM log_ranked WHERE rn = 1)
+{_merge("id", TRANSACTION_COLUMNS_SQL, "'UPDATE'", base="incremented", winners="log_winners")}"""
