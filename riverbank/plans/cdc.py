@@ -582,3 +582,72 @@ TRANSACTION_REPLICA_FROM_LOG_SQL = _TRANSACTION_CTES + f"""
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY lsn_value DESC, {_TRANSACTION_ORDER}) AS rn FROM log_typed
 ), log_winners AS (SELECT id, data_movimento, valor, cliente_id, modificado_em, operacao FROM log_ranked WHERE rn = 1)
 {_merge("id", TRANSACTION_COLUMNS_SQL, "'UPDATE'", base="incremented", winners="log_winners")}"""
+
+
+def _by_poll_sql(ctes: str, key: str, cols: list[str], order: str, types: dict[str, str]) -> str:
+    """Polls applied one after another per key, written as a recursive walk over each key's polls."""
+    values = [c for c in cols if c != key]
+    taken = "(w.operacao = 'INSERT' AND s.n = 0) OR w.operacao = 'UPDATE'"
+    carry = ",\n    ".join(f"CASE WHEN {taken} THEN w.{c} ELSE s.{c} END" for c in values)
+    nulls = ", ".join(f"CAST(NULL AS {types.get(c, 'VARCHAR')}) AS {c}" for c in values)
+    col_list = ", ".join(cols)
+    return ctes.replace("WITH dump AS", "WITH RECURSIVE dump AS", 1) + f"""
+, poll_ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY {key}, file_name ORDER BY {order}) AS prn FROM changes
+), poll_winners AS (
+  SELECT *, dense_rank() OVER (PARTITION BY {key} ORDER BY file_name) AS step FROM poll_ranked WHERE prn = 1
+), base_keys AS (
+  SELECT {key}, count(*) AS n FROM base WHERE {key} IS NOT NULL GROUP BY {key}
+), all_keys AS (
+  SELECT {key} FROM base_keys UNION SELECT {key} FROM poll_winners WHERE {key} IS NOT NULL
+), state AS (
+  SELECT k.{key}, 0 AS step, coalesce(b.n, 0) AS n, false AS changed, {nulls}
+  FROM all_keys k LEFT JOIN base_keys b ON b.{key} = k.{key}
+  UNION ALL
+  SELECT s.{key}, s.step + 1,
+    CASE WHEN w.operacao = 'DELETE' THEN 0 WHEN w.operacao = 'INSERT' AND s.n = 0 THEN 1
+         WHEN w.operacao = 'UPDATE' THEN greatest(s.n, 1) ELSE s.n END,
+    s.changed OR w.operacao = 'DELETE' OR {taken},
+    {carry}
+  FROM state s JOIN poll_winners w ON w.{key} = s.{key} AND w.step = s.step + 1
+), final AS (
+  SELECT * FROM state QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY step DESC) = 1
+)
+SELECT b.* FROM (SELECT {col_list} FROM base) b LEFT JOIN final f ON b.{key} = f.{key}
+WHERE b.{key} IS NULL OR NOT f.changed
+UNION ALL
+SELECT {col_list} FROM (SELECT *, unnest(range(n)) AS copy FROM final WHERE changed AND n > 0)
+UNION ALL
+SELECT {col_list} FROM poll_winners WHERE {key} IS NULL AND operacao IN ('INSERT', 'UPDATE')"""
+
+
+CUSTOMER_REPLICA_BY_POLL_SQL = _by_poll_sql(_CUSTOMER_CTES, "cliente_id", CUSTOMER_COLUMNS_SQL.split(", "),
+                                            _CUSTOMER_ORDER, {"modificado_em": "TIMESTAMP"})
+TRANSACTION_REPLICA_BY_POLL_SQL = _by_poll_sql(_TRANSACTION_CTES, "id", TRANSACTION_COLUMNS_SQL.split(", "),
+                                               _TRANSACTION_ORDER, {"cliente_id": "BIGINT", "modificado_em": "TIMESTAMP"})
+
+
+def _restart_sql(ctes: str, key: str, cols: str, order: str, changes_table: str) -> str:
+    """Two batches split at the lower median poll file: everything up to it, then the rest."""
+    return ctes + f"""
+, median AS (SELECT quantile_disc(f, 0.5) AS m FROM (SELECT DISTINCT file_name AS f FROM {changes_table}))
+, wave_ranked AS (
+  SELECT *, file_name <= (SELECT m FROM median) AS first_wave,
+         row_number() OVER (PARTITION BY {key}, file_name <= (SELECT m FROM median) ORDER BY {order}) AS wrn
+  FROM changes
+), w1 AS (SELECT * FROM wave_ranked WHERE wrn = 1 AND first_wave)
+, w2 AS (SELECT * FROM wave_ranked WHERE wrn = 1 AND NOT first_wave)
+, after_first AS ({_merge(key, cols, "'UPDATE'", base="base", winners="w1")})
+{_merge(key, cols, "'UPDATE'", base="after_first", winners="w2")}"""
+
+
+CUSTOMER_REPLICA_RESTART_SQL = _restart_sql(_CUSTOMER_CTES, "cliente_id", CUSTOMER_COLUMNS_SQL, _CUSTOMER_ORDER,
+                                            "customer_changes")
+TRANSACTION_REPLICA_RESTART_SQL = _restart_sql(_TRANSACTION_CTES, "id", TRANSACTION_COLUMNS_SQL, _TRANSACTION_ORDER,
+                                               "transaction_changes")
+
+JSON_CHANGE_SPOOL_SQL = "WITH " + _DECODED_CTE + """
+SELECT DISTINCT CAST(lsn_value AS VARCHAR) || '.json' AS file_name,
+       CASE WHEN lsn_value % 97 = 0 THEN 'rejected' ELSE 'ok' END AS status,
+       CASE WHEN lsn_value % 97 = 0 THEN NULL ELSE map_concat(fields, MAP {'operacao': operacao}) END AS fields
+FROM decoded"""
