@@ -220,3 +220,28 @@ def test_replica_from_log_matches_model_on_odd_rows(spark, data_dir):
     want = M.merge_batch([{"cliente_id": 7, "nome": "base", "cidade": "x", "modificado_em": datetime(2024, 1, 1)}],
                          rows, "cliente_id", "modificado_em", ["nome", "cidade"], COLS, position="lsn_value")
     assert rows_of(got) == M.canon(want, COLS)
+
+
+def test_hot_key_with_a_third_of_all_changes(spark):
+    import random
+
+    rng = random.Random(7)
+    ops = ["INSERT", "UPDATE", "UPDATE", "DELETE", "TRUNCATE"]
+    rows = []
+    for i in range(3000):
+        key = 7 if i % 3 == 0 else rng.randrange(200)
+        op = rng.choice(ops)
+        stamp = None if op == "DELETE" else ts(rng.randrange(60))
+        rows.append({"cliente_id": key, "nome": f"n{rng.randrange(50)}", "cidade": "c", "modificado_em": stamp,
+                     "operacao": op, "file_name": f"poll-{rng.randrange(40):03d}"})
+    target = [{"cliente_id": k, "nome": "t", "cidade": "x", "modificado_em": ts(0)} for k in range(0, 200, 3)]
+    expected = target
+    for p in sorted({r["file_name"] for r in rows}):
+        expected = M.merge_batch(expected, [r for r in rows if r["file_name"] == p], "cliente_id", "modificado_em",
+                                 ["nome", "cidade"], COLS)
+    t = spark.createDataFrame([tuple(r[c] for c in COLS) for r in target], TARGET_DDL).repartition(8)
+    c = spark.createDataFrame([tuple(r[k] for k in COLS + ["operacao", "file_name"]) for r in rows], CHANGE_DDL)
+    got = C.merge_changes(t, c.repartition(8), SPEC, poll="file_name")
+    assert rows_of(got) == M.canon(expected, COLS)
+    single = M.merge_batch(target, rows, "cliente_id", "modificado_em", ["nome", "cidade"], COLS)
+    assert rows_of(C.merge_changes(t, c, SPEC)) == M.canon(single, COLS)
