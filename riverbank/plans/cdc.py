@@ -651,3 +651,37 @@ SELECT DISTINCT CAST(lsn_value AS VARCHAR) || '.json' AS file_name,
        CASE WHEN lsn_value % 97 = 0 THEN 'rejected' ELSE 'ok' END AS status,
        CASE WHEN lsn_value % 97 = 0 THEN NULL ELSE map_concat(fields, MAP {'operacao': operacao}) END AS fields
 FROM decoded"""
+
+
+# ---------------------------------------------------------------- replication from the raw zone
+
+
+def replicate_from_raw(spark: SparkSession, lakehouse: Lakehouse, spec: TableSpec, dataset: str = "postgres",
+                       max_files_per_trigger: int | None = None) -> str:
+    """Replicate one table from the raw zone: bootstrap from the newest dump, else apply new change files.
+
+    Dumps come from ``sources.jdbc.extract_jdbc_snapshot`` under
+    ``raw/<dataset>/full_load/<table>``; change files from ``land_slot_drain``
+    under ``raw/<dataset>/cdc/<table>``, all text with their log position, so
+    each key's winner is its latest change in log order. Returns which run it was.
+    """
+    from pyspark.sql import types as T
+
+    from riverbank.sources.snapshots import scan_snapshot
+
+    store = ReplicaStore(spark, lakehouse, spec)
+    if not store.exists():
+        store.bootstrap(scan_snapshot(spark, lakehouse.raw(dataset, "full_load", spec.table), spec))
+        return "bootstrap"
+    schema = T.StructType(spec.text_schema.fields + [T.StructField("lsn_value", T.StringType())])
+    reader = spark.readStream.format("parquet").schema(schema).option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    stream = reader.load(lakehouse.raw(dataset, "cdc", spec.table))
+
+    def with_position(batch: DataFrame) -> DataFrame:
+        return batch.withColumn("lsn_value", F.col("lsn_value").try_cast("bigint"))
+
+    run_stream_into_replica(stream, store, lakehouse.checkpoint(dataset, spec.formatted), transform=with_position,
+                            position="lsn_value", markers=())
+    return "increment"

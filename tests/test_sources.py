@@ -75,3 +75,40 @@ def test_paths_have_no_doubled_slashes():
 def test_stringify_keeps_real_nulls(spark):
     df = spark.createDataFrame([(None, None, 2.0)], "a bigint, b timestamp, c double")
     assert [tuple(r) for r in stringify_columns(df).collect()] == [(None, None, "2.0")]
+
+
+def test_dump_then_drain_then_replicate_from_the_raw_zone(spark, scratch):
+    from riverbank.operators.changes import merge_changes
+    from riverbank.operators.slot import decode_slot_changes, slot_row_changes, typed_log_changes
+    from riverbank.operators.schema import customers_spec
+    from riverbank.plans.cdc import land_slot_drain, replicate_from_raw
+
+    spec = customers_spec()
+    lake = Lakehouse(scratch)
+    url = f"jdbc:derby:{os.path.join(scratch, 'db')};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    spark.sparkContext._jvm.java.lang.System.setProperty("derby.stream.error.file", os.path.join(scratch, "db.log"))
+    source = spark.createDataFrame([(1, "Ana", "Recife", datetime(2024, 1, 1)), (2, "Bia", "Natal", None)],
+                                   "cliente_id bigint, nome string, cidade string, modificado_em timestamp")
+    source.write.jdbc(url, "financeiro.clientes", mode="overwrite", properties=props)
+    extract_jdbc_snapshot(spark, lake, url, "financeiro.clientes", "cliente_id", props, num_partitions=2)
+    assert replicate_from_raw(spark, lake, spec) == "bootstrap"
+    # Made-up log lines for the test: an update, a delete that comes later in log order, an insert.
+    slot = spark.createDataFrame([
+        ("0/10", 1, "table financeiro.clientes: UPDATE: cliente_id[integer]:1 nome[text]:'Ana Lima' "
+                    "cidade[text]:'Recife' modificado_em[timestamp]:'2024-02-01 00:00:00'"),
+        ("0/20", 2, "table financeiro.clientes: DELETE: cliente_id[integer]:2"),
+        ("0/1F", 2, "table financeiro.clientes: UPDATE: cliente_id[integer]:2 nome[text]:'x' cidade[text]:null "
+                    "modificado_em[timestamp]:'2024-03-01 00:00:00'"),
+        ("0/30", 3, "table financeiro.clientes: INSERT: cliente_id[integer]:3 nome[text]:'Caio' cidade[text]:null "
+                    "modificado_em[timestamp]:'2024-03-02 00:00:00.25'"),
+    ], "lsn string, xid bigint, data string")
+    land_slot_drain(slot, lake, "d1")
+    assert replicate_from_raw(spark, lake, spec) == "increment"
+    got = sorted(tuple(r) for r in spark.table("bronze.postgres_financeiro_clientes").collect())
+    assert got == [(1, "Ana Lima", "Recife", datetime(2024, 2, 1)), (3, "Caio", None, datetime(2024, 3, 2, 0, 0, 0, 250000))]
+    expected = merge_changes(source, typed_log_changes(decode_slot_changes(slot_row_changes(slot)), spec), spec,
+                             position="lsn_value")
+    assert got == sorted(tuple(r) for r in expected.collect())
+    assert replicate_from_raw(spark, lake, spec) == "increment"
+    assert sorted(tuple(r) for r in spark.table("bronze.postgres_financeiro_clientes").collect()) == got
