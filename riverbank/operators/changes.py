@@ -148,18 +148,22 @@ def null_key_additions(winners: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def merge_changes(target: DataFrame, changes: DataFrame, spec: TableSpec, *, position: str | None = None,
-                  poll: str | None = None, insert_updates: bool = False) -> DataFrame:
+                  poll: str | None = None, insert_updates: bool = False, ranked: bool = False) -> DataFrame:
     """Replica after applying typed ``changes``.
 
     One batch by default: each key's winner by ``position`` (log order) or by
     timestamp. With ``poll``, rows sharing a ``poll`` value form one batch and
     batches apply in ascending ``poll`` order, so a later batch wins whatever
-    its timestamps.
+    its timestamps. ``ranked`` says ``changes`` already holds one winner per
+    key (and poll), as a replica's staged change log does, so no ranking runs.
     """
     # The ranking and the per-key decisions feed several branches of the merge;
     # checkpointing them (to the session's shared checkpoint folder) runs each once.
     ensure_checkpoint_dir(changes.sparkSession)
-    winners = latest_per_key(changes, spec, position, per=[poll] if poll else None).checkpoint()
+    if ranked:
+        winners = changes
+    else:
+        winners = latest_per_key(changes, spec, position, per=[poll] if poll else None).checkpoint()
     decisions = merge_decisions(winners, spec, poll, insert_updates)
     if poll is not None:
         decisions = decisions.checkpoint()

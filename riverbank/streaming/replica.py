@@ -121,7 +121,7 @@ class ReplicaStore:
         if not paths:
             return base
         pending = spark.read.parquet(*paths)
-        return merge_changes(base, pending, self.spec, poll=ORDER, insert_updates=self.insert_updates)
+        return merge_changes(base, pending, self.spec, poll=ORDER, insert_updates=self.insert_updates, ranked=True)
 
     # ------------------------------------------------------------ writes
 
@@ -165,7 +165,7 @@ class ReplicaStore:
         if not newer:
             return None
         merged = merge_changes(self.read(spark), spark.read.parquet(*[p for _, p in newer]), self.spec,
-                               poll=ORDER, insert_updates=self.insert_updates)
+                               poll=ORDER, insert_updates=self.insert_updates, ranked=True)
         return self._commit(merged, newer[-1][0], tag, spark)
 
     def apply(self, changes: DataFrame, tag: str, *, position: str | None = None,
