@@ -30,9 +30,12 @@ def _qualified_path(path: str) -> str:
     return path.rstrip("/") if "://" in path or path.startswith("file:") else "file:" + path.rstrip("/")
 
 
-def stream_csv_into_bronze(spark: SparkSession, lakehouse: Lakehouse, project: str, table: str, schema: str,
-                           max_files_per_trigger: int | None = None) -> str:
-    """Append every new CSV file of ``raw/<project>/<table>`` to ``bronze.<project>_<table>``, exactly once."""
+def start_csv_into_bronze(spark: SparkSession, lakehouse: Lakehouse, project: str, table: str, schema: str,
+                          max_files_per_trigger: int | None = None):
+    """Start appending every new CSV file of ``raw/<project>/<table>`` to its bronze file sink, exactly once.
+
+    Returns the running streaming query; call ``register_bronze`` once it has terminated.
+    """
     declared = ddl_schema(schema)
     reader = (
         spark.readStream.format("csv").options(**CSV_OPTIONS).option("header", "true")
@@ -45,15 +48,19 @@ def stream_csv_into_bronze(spark: SparkSession, lakehouse: Lakehouse, project: s
     bronze = raw.select(*type_text_fields(fields, declared),
                         decoded_file_name(F.col("_metadata.file_name")).alias(SOURCE_FILE_COLUMN))
     name = f"{project}_{table}"
-    path = lakehouse.table_path(lakehouse.bronze, name)
-    query = (
+    return (
         bronze.writeStream.format("parquet")
-        .option("path", path)
+        .option("path", lakehouse.table_path(lakehouse.bronze, name))
         .option("checkpointLocation", lakehouse.checkpoint("bronze", name))
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination()
+
+
+def register_bronze(spark: SparkSession, lakehouse: Lakehouse, project: str, table: str) -> str:
+    """Point ``bronze.<project>_<table>`` at its file sink and drop cached file lists."""
+    name = f"{project}_{table}"
+    path = lakehouse.table_path(lakehouse.bronze, name)
     ensure_layer(spark, lakehouse.bronze, lakehouse.database_path(lakehouse.bronze))
     qualified = f"{lakehouse.bronze}.{name}"
     current = table_location(spark, qualified)
@@ -63,12 +70,26 @@ def stream_csv_into_bronze(spark: SparkSession, lakehouse: Lakehouse, project: s
     return qualified
 
 
+def stream_csv_into_bronze(spark: SparkSession, lakehouse: Lakehouse, project: str, table: str, schema: str,
+                           max_files_per_trigger: int | None = None) -> str:
+    """Append every new CSV file of ``raw/<project>/<table>`` to ``bronze.<project>_<table>``, exactly once."""
+    start_csv_into_bronze(spark, lakehouse, project, table, schema, max_files_per_trigger).awaitTermination()
+    return register_bronze(spark, lakehouse, project, table)
+
+
 def stream_ledger_files(spark: SparkSession, lakehouse: Lakehouse, project: str = "banco",
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Bring bronze up to date from newly landed files, then rebuild silver and gold; returns gold."""
+    """Bring bronze up to date from newly landed files, then rebuild silver and gold; returns gold.
+
+    The statement and card streams are independent, so both run at once.
+    """
     from riverbank.plans.ledger import CARD_TABLE, STATEMENT_TABLE, publish_gold, publish_silver
 
-    stream_csv_into_bronze(spark, lakehouse, project, STATEMENT_TABLE, STATEMENT_SCHEMA, max_files_per_trigger)
-    stream_csv_into_bronze(spark, lakehouse, project, CARD_TABLE, CARD_SCHEMA, max_files_per_trigger)
+    queries = [start_csv_into_bronze(spark, lakehouse, project, t, schema, max_files_per_trigger)
+               for t, schema in ((STATEMENT_TABLE, STATEMENT_SCHEMA), (CARD_TABLE, CARD_SCHEMA))]
+    for query in queries:
+        query.awaitTermination()
+    for t in (STATEMENT_TABLE, CARD_TABLE):
+        register_bronze(spark, lakehouse, project, t)
     publish_silver(spark, lakehouse, project)
     return read_fresh(spark, publish_gold(spark, lakehouse, project))
