@@ -99,7 +99,7 @@ def page_fetcher(fetch: Fetch, page_size: int = PAGE_SIZE, pause: float = 0.0):
         if isinstance(total, bool):
             return None
         if isinstance(total, str):
-            return int(total) if total.isdigit() else None
+            return int(total) if total.isascii() and total.isdigit() else None
         if isinstance(total, (int, float)) and float(total).is_integer():
             return int(total)
         return None

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from riverbank.functions import text as X
@@ -59,3 +61,53 @@ def test_file_name_times_and_formatting(spark):
         "2024-03-01 10:00:00.5", "2024-03-01 10:00:00", None]
     assert one(spark, X.decoded_file_name, "Fatura%202024+x.csv") == "Fatura 2024+x.csv"
     assert one(spark, X.base_name, "conta-1/Fatura_2024-03-15.csv") == "Fatura_2024-03-15.csv"
+
+
+TEXT = st.text(st.characters(blacklist_categories=("Cs", "Cc"), blacklist_characters="\x00"), max_size=12)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(TEXT, TEXT, TEXT, TEXT), min_size=1, max_size=6))
+def test_csv_fields_round_trip(spark, rows):
+    import csv
+    import io
+
+    from riverbank.sources.csv_files import parse_csv_lines
+
+    lines = ["Data,Valor,Identificador,Descricao"]
+    for r in rows:
+        buf = io.StringIO()
+        csv.writer(buf, quoting=csv.QUOTE_MINIMAL, lineterminator="").writerow(r)
+        lines.append(buf.getvalue())
+    df = spark.createDataFrame([("f/x.csv", i + 1, line) for i, line in enumerate(lines)],
+                               "file_name string, line_no int, line string")
+    got = [(r["Data"], r["Identificador"], r["Descricao"])
+           for r in parse_csv_lines(df, "Data STRING, Valor STRING, Identificador STRING, Descricao STRING")
+           .orderBy("Data", "Identificador", "Descricao").collect()]
+    want = [tuple(v if v != "" else None for v in (r[0], r[2], r[3])) for r in rows]
+    assert sorted(got, key=str) == sorted(want, key=str)
+
+
+TOTALS = st.one_of(st.integers(0, 10 ** 6), st.integers(0, 10 ** 6).map(str), st.floats(0, 1e6, allow_nan=False),
+                   st.sampled_from(["12.5", "", "x", None, True]), st.text(max_size=4))
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(TOTALS, min_size=1, max_size=8))
+def test_page_totals_agree_with_plain_json(spark, totals):
+    import json
+
+    from riverbank.functions.pages import page_total, parse_page
+
+    payloads = [json.dumps({"MRData": {"total": t, "limit": "1000"}}, indent=4) for t in totals]
+    df = spark.createDataFrame([(p,) for p in payloads], "payload string")
+    got = [r[0] for r in df.select(page_total(parse_page("payload"))).collect()]
+
+    def plain(t):
+        if isinstance(t, bool) or t is None:
+            return None
+        if isinstance(t, str):
+            return int(t) if t.isascii() and t.isdigit() else None
+        return int(t) if float(t).is_integer() else None
+
+    assert got == [plain(t) for t in totals]

@@ -112,3 +112,15 @@ def test_latest_pages_and_gaps_match_model_on_odd_table(spark, data_dir):
         want |= {(p["url"], k * 1000) for k in range(count) if (p["url"], k * 1000) not in best}
     gaps = {(r["request_url"], r["request_offset"]) for r in P.landing_gaps(plan, P.latest_pages(pages)).collect()}
     assert gaps == want
+
+
+def test_fetcher_stops_on_totals_it_cannot_read():
+    from riverbank.sources.rest import page_fetcher
+
+    # Made-up API answers for the test: a non-ASCII digit total, a fractional total, a good total.
+    answers = {"a": '{"MRData": {"total": "²"}}', "b": '{"MRData": {"total": 1500.5}}',
+               "c": '{"MRData": {"total": "1500"}}'}
+    pages = page_fetcher(lambda url, offset, limit: ("ok", answers[url]))
+    assert [o for o, _, _ in pages("a")] == [0]
+    assert [o for o, _, _ in pages("b")] == [0]
+    assert [o for o, _, _ in pages("c")] == [0, 1000]
