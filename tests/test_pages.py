@@ -98,7 +98,7 @@ def test_latest_pages_and_gaps_match_model_on_odd_table(spark, data_dir):
         rank = (r["fetched_at"], r["payload"])
         if key not in best or rank > best[key][0]:
             total = doc["MRData"].get("total")
-            total = int(total) if isinstance(total, (int, str)) and str(total).isdigit() else None
+            total = int(total) if isinstance(total, (int, str)) and str(total).isascii() and str(total).isdigit() else None
             best[key] = (rank, total)
     got = {(r["request_url"], r["request_offset"]): (r["fetched_at"], r["total"])
            for r in P.latest_pages(pages).collect()}
