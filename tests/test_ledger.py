@@ -163,3 +163,25 @@ def test_partitioned_bronze_replaces_whole_table(spark, scratch, column):
     plan = back.where("date = DATE'2024-02-20'")._jdf.queryExecution().executedPlan().toString()
     if column == "date":
         assert "PartitionFilters: [isnotnull(date" in plan
+
+
+def test_ledger_job_twice_gives_the_same_tables(spark, scratch):
+    lakehouse = Lakehouse(scratch)
+    statement = os.path.join(scratch, "raw", "banco", "extrato", "conta-1")
+    card = os.path.join(scratch, "raw", "banco", "fatura", "conta-1")
+    os.makedirs(statement)
+    os.makedirs(card)
+    with open(os.path.join(statement, "statement.csv"), "w", encoding="utf-8") as fh:
+        fh.write("\n".join(STATEMENT) + "\n")
+    with open(os.path.join(card, "Fatura_2024-03-15.csv"), "w", encoding="utf-8") as fh:
+        fh.write("\n".join(CARD) + "\n")
+    tables = ["bronze.banco_extrato", "bronze.banco_fatura", "silver.banco_extrato", "silver.banco_fatura",
+              "gold.banco_movimentacao"]
+    def rows(df):
+        return sorted((tuple(r) for r in df.collect()), key=lambda t: tuple((x is None, str(x)) for x in t))
+
+    first_gold = rows(P.refresh_ledger(spark, lakehouse))
+    first = {t: rows(spark.table(t)) for t in tables}
+    second_gold = rows(P.refresh_ledger(spark, lakehouse))
+    second = {t: rows(spark.table(t)) for t in tables}
+    assert first == second and first_gold == second_gold and len(first_gold) == 7
