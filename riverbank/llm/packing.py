@@ -59,26 +59,26 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str, capacity: int, end_id: int
     """Tokenize each whole text, end it with ``end_id`` and cut it into pieces of at most ``capacity`` tokens.
 
     All pieces of a document but the first are full. Returns ``doc_id, piece, start,
-    length, ids_crc32`` and, with ``keep_ids``, the token ``ids`` as little-endian
-    16-bit numbers. A null text counts as empty, so every row has at least one piece.
+    length, ids_crc32`` and, with ``keep_ids``, the token ``ids``. A null text counts
+    as empty, so every row has at least one piece.
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = Encoder(tokenizer_dir)
         for batch in batches:
-            for at in range(0, len(batch), 500):
+            for at in range(0, len(batch), 250):
                 rows = []
-                for doc_id, text in batch.iloc[at : at + 500].itertuples(index=False):
+                for doc_id, text in batch.iloc[at : at + 250].itertuples(index=False):
                     ids = np.append(encode(text or ""), np.uint32(end_id)).astype("<u4")
                     cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                     for piece, (start, stop) in enumerate(zip(cuts, cuts[1:])):
                         own = ids[start:stop]
-                        rows.append((doc_id, piece, start, len(own), zlib.crc32(own.tobytes()), own.astype("<u2").tobytes() if keep_ids else None))
+                        rows.append((doc_id, piece, start, len(own), zlib.crc32(own.tobytes()), own.astype(np.int32) if keep_ids else None))
                 made = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
                 made["doc_id"] = made["doc_id"].astype("string")
                 yield made if keep_ids else made.drop(columns="ids")
 
-    schema = "doc_id string, piece int, start long, length long, ids_crc32 long" + ", ids binary" * keep_ids
+    schema = "doc_id string, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids
     id_type = docs.schema["doc_id"].dataType
     pieces = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(cut, schema)
     return pieces.withColumn("doc_id", F.col("doc_id").cast(id_type))
@@ -180,19 +180,9 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 def pack_documents(docs: DataFrame, tokenizer_dir: str, capacity: int = 1024, end_id: int = 2, keep_ids: bool = False) -> DataFrame:
     """Tokenize, cut and pack ``docs``: a row per piece as in ``token_pieces``, with its place.
 
-    With ``keep_ids``, ``ids`` is an array of token ids, ready to be laid out by sequence and offset.
+    With ``keep_ids``, the pieces carry their token ids, ready to be laid out by sequence and offset.
     """
-    packed = pack(token_pieces(docs, tokenizer_dir, capacity, end_id, keep_ids), capacity)
-    if not keep_ids:
-        return packed
-
-    def widen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            batch["ids"] = [np.frombuffer(ids, "<u2").astype(np.int32) for ids in batch["ids"]]
-            yield batch
-
-    fields = ", ".join(f"{f.name} {'array<int>' if f.name == 'ids' else f.dataType.simpleString()}" for f in packed.schema)
-    return packed.mapInPandas(widen, fields)
+    return pack(token_pieces(docs, tokenizer_dir, capacity, end_id, keep_ids), capacity)
 
 
 def document_sequences(spark, tables_dir: str) -> DataFrame:
