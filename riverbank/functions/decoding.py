@@ -19,8 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# table name, operation, and the rest of the line (which may span lines).
-CHANGE_HEADER = r"(?s)^table (\S+): ([A-Za-z_]+):(?: (.*))?$"
+# Table name, of which parts may be double-quoted and hold spaces; operation; the rest of the line (which may span lines).
+CHANGE_HEADER = r"""(?s)^table ((?:"(?:[^"]|"")+"|[^\s"])+): ([A-Za-z_]+):(?: (.*))?$"""
 # One entry: a bare or double-quoted name, its [type], and a quoted or bare value.
 CHANGE_ENTRY = r"""("(?:[^"]|"")+"|\w+)\[(.+?)\]:('(?:[^']++|'')*+'|\S+)"""
 ROW_CHANGE_PREFIX = "table "

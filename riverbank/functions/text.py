@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 # None for objects, nan for floats, NaT for timestamps.
 NULL_MARKERS = ("None", "nan", "NaT")
 
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-WHOLE_NUMBER_TEXT = r"^[+-]?[0-9]+(\.0+)?$"
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-DAY_FIRST_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
-SOURCE_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
-LSN_TEXT = r"^([0-9A-Fa-f]{1,8})/([0-9A-Fa-f]{1,8})$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+WHOLE_NUMBER_TEXT = r"^[+-]?[0-9]+(\.0+)?\z"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DAY_FIRST_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
+SOURCE_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
+LSN_TEXT = r"^([0-9A-Fa-f]{1,8})/([0-9A-Fa-f]{1,8})\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -24,7 +24,8 @@ from riverbank.operators import slot as S
 from riverbank.operators.dumps import dump_drift, latest_dump, typed_dump
 from riverbank.operators.schema import OPERATION_COLUMN, TableSpec, customers_spec, transactions_spec
 from riverbank.plans.ledger import read_landed
-from riverbank.session import work_lakehouse
+from riverbank.session import path_exists, work_lakehouse
+from riverbank.streaming.files import ANY_AGE, landed_table_path
 from riverbank.streaming.replica import ReplicaStore, run_stream_into_replica, stream_change_files
 
 log = logging.getLogger(__name__)
@@ -60,7 +61,7 @@ def increment_replica(spark: SparkSession, tables_dir: str, store: ReplicaStore,
                       max_files_per_trigger: int | None = None) -> int:
     """Stream the landed change files into the replica; every available file, then stop."""
     spec = store.spec
-    stream = stream_change_files(spark, tables_dir, spec, glob=f"{CHANGES[spec.table]}.parquet",
+    stream = stream_change_files(spark, landed_table_path(tables_dir, CHANGES[spec.table]), spec,
                                  max_files_per_trigger=max_files_per_trigger)
     return run_stream_into_replica(stream, store, lakehouse.checkpoint(spec.formatted))
 
@@ -288,7 +289,7 @@ def stream_slot_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     from riverbank.streaming.slot_stream import stream_slot_decode as decode_stream
 
     lakehouse = work_lakehouse(spark, "slot-decode")
-    stream = read_slot_stream(spark, tables_dir, glob=f"{SLOT_TABLE}.parquet")
+    stream = read_slot_stream(spark, landed_table_path(tables_dir, SLOT_TABLE))
     return decode_stream(stream, lakehouse.raw("postgres", "slot_decoded"), lakehouse.checkpoint("slot_decoded"))
 
 
@@ -302,7 +303,7 @@ def stream_replica_from_log(spark: SparkSession, tables_dir: str) -> DataFrame:
         store = bootstrap_replica(spark, tables_dir, spec, lakehouse)
         increment_replica(spark, tables_dir, store, lakehouse)
         stores.append((store, spec.table == TRANSACTIONS.table))
-    stream = read_slot_stream(spark, tables_dir, glob=f"{SLOT_TABLE}.parquet")
+    stream = read_slot_stream(spark, landed_table_path(tables_dir, SLOT_TABLE))
     stream_log_into_replicas(stream, stores, lakehouse.checkpoint("slot_replicas"))
     return stores[0][0].read()
 
@@ -313,14 +314,16 @@ def land_slot_drain(drain: DataFrame, lakehouse: Lakehouse, drain_id: str | None
     The drained lines are written first, so the caller can acknowledge the
     drain (advance the slot) only after this returns. Each table gets one
     all-text file set per drain under ``drain_id=<id>``; a table without changes
-    gets nothing. Returns the landed rows read back, in the common change columns.
+    gets nothing. A drain that has landed under its id is left as it is, so a job
+    can be repeated after any failure. Returns the landed rows read back, in the
+    common change columns.
     """
-    from riverbank.sinks.raw import new_load_id, sink_raw_landing, sink_text_table
+    from riverbank.sinks.raw import land_once, new_load_id
 
     spark = drain.sparkSession
     drain_id = drain_id or new_load_id()
-    persisted_path = sink_raw_landing(drain, lakehouse.raw("postgres", "slot"), drain_id, load_column="drain_id")
-    persisted = spark.read.parquet(persisted_path).where(F.col("drain_id") == drain_id).select("lsn", "xid", "data")
+    persisted_path = land_once(drain.select("lsn", "xid", "data"), f"{lakehouse.raw('postgres', 'slot')}/drain_id={drain_id}")
+    persisted = spark.read.parquet(persisted_path).select("lsn", "xid", "data")
     decoded = S.decode_slot_changes(S.slot_row_changes(persisted)).persist()
     try:
         # Tables and their columns are bounded by the source schema: collect them.
@@ -331,11 +334,10 @@ def land_slot_drain(drain: DataFrame, lakehouse: Lakehouse, drain_id: str | None
         landed = []
         for row in layout:
             table, cols = row["table_name"], row["columns"]
-            rows = decoded.where(F.col("table_name") == table).select(
+            rows = decoded.where(F.col("table_name").eqNullSafe(table)).select(
                 *[F.try_element_at("fields", F.lit(c)).alias(c) for c in cols],
-                F.col(OPERATION_COLUMN), F.col("lsn_value").cast("string").alias("lsn_value"),
-                F.lit(drain_id).alias("drain_id"))
-            path = sink_text_table(rows.drop("drain_id"), f"{lakehouse.raw('postgres', 'cdc', table)}/drain_id={drain_id}")
+                F.col(OPERATION_COLUMN), F.col("lsn_value").cast("string").alias("lsn_value"))
+            path = land_once(rows.hint("rebalance"), f"{lakehouse.raw('postgres', 'cdc', table or 'unnamed')}/drain_id={drain_id}")
             back = spark.read.parquet(path)
             landed.append(back.select(
                 F.lit(table).alias("table_name"), F.col(OPERATION_COLUMN),
@@ -674,10 +676,13 @@ def replicate_from_raw(spark: SparkSession, lakehouse: Lakehouse, spec: TableSpe
         store.bootstrap(scan_snapshot(spark, lakehouse.raw(dataset, "full_load", spec.table), spec))
         return "bootstrap"
     schema = T.StructType(spec.text_schema.fields + [T.StructField("lsn_value", T.StringType())])
-    reader = spark.readStream.format("parquet").schema(schema).option("recursiveFileLookup", "true")
+    changes = lakehouse.raw(dataset, "cdc", spec.table)
+    if not path_exists(spark, changes):
+        return "increment"  # no change has landed yet
+    reader = spark.readStream.format("parquet").schema(schema).option("recursiveFileLookup", "true").options(**ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.load(lakehouse.raw(dataset, "cdc", spec.table))
+    stream = reader.load(changes)
 
     def with_position(batch: DataFrame) -> DataFrame:
         return batch.withColumn("lsn_value", F.col("lsn_value").try_cast("bigint"))

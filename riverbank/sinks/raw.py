@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riverbank.catalog import normalise_path
+from riverbank.session import path_exists
 
 
 def new_load_id(now: datetime | None = None) -> str:
@@ -34,6 +35,17 @@ def sink_raw_landing(df: DataFrame, path: str, load_id: str, partition_by: list[
     return path
 
 
+def land_once(df: DataFrame, path: str) -> str:
+    """Write ``df`` to a folder of its own as Parquet, unless an earlier run completed it; returns the path.
+
+    A run that was cut short leaves no rows behind, so the next one writes them all.
+    """
+    path = normalise_path(path)
+    if not path_exists(df.sparkSession, f"{path}/_SUCCESS"):
+        df.write.mode("append").parquet(path)
+    return path
+
+
 def sink_text_table(df: DataFrame, path: str, few_files: bool = True) -> str:
     """Append all-text rows under ``path`` as Parquet; ``few_files`` lets adaptive execution size the files."""
     path = normalise_path(path)

@@ -83,7 +83,8 @@ def page_fetcher(fetch: Fetch, page_size: int = PAGE_SIZE, pause: float = 0.0):
     """Build ``pages(url) -> [(offset, status, payload), ...]`` for one request.
 
     Pages are fetched in order from offset 0 while the last page's total
-    exceeds ``offset + page_size``; a failed fetch ends the request. Everything
+    exceeds ``offset + page_size``; a failed fetch ends the request. ``pause``
+    seconds pass before every fetch, so a task's rate is bounded. Everything
     it needs is defined inside, so executors run it without importing this package.
     """
 
@@ -109,6 +110,8 @@ def page_fetcher(fetch: Fetch, page_size: int = PAGE_SIZE, pause: float = 0.0):
 
         offset = 0
         while True:
+            if pause:
+                time.sleep(pause)
             status, payload = fetch(url, offset, page_size)
             yield offset, status, payload if status == "ok" else None
             if status != "ok":
@@ -117,17 +120,16 @@ def page_fetcher(fetch: Fetch, page_size: int = PAGE_SIZE, pause: float = 0.0):
             if total is None or total <= offset + page_size:
                 return
             offset += page_size
-            if pause:
-                time.sleep(pause)
 
     return pages
 
 
 def fetch_paged_api(plan: DataFrame, fetch: Fetch, page_size: int = PAGE_SIZE, max_concurrency: int = 8,
-                    pause: float = 0.0) -> DataFrame:
+                    pause: float = 0.01) -> DataFrame:
     """Fetch every page of every planned request on the executors; one row per attempted fetch.
 
-    At most ``max_concurrency`` tasks fetch at once, each request by request.
+    At most ``max_concurrency`` tasks fetch at once, each request by request, so
+    there are at most ``max_concurrency / pause`` fetches a second.
     """
 
     pages = page_fetcher(fetch, page_size, pause)
@@ -137,12 +139,10 @@ def fetch_paged_api(plan: DataFrame, fetch: Fetch, page_size: int = PAGE_SIZE, m
         import pandas as pd
 
         for batch in batches:
-            rows = []
             for r in batch.itertuples(index=False):
-                for offset, status, payload in pages(r.url):
-                    rows.append((r.endpoint, r.year, r.round, r.url, offset, status, payload))
-            yield pd.DataFrame(rows, columns=columns).astype(
-                {"year": "Int32", "round": "Int32", "offset": "int64"})
+                rows = [(r.endpoint, r.year, r.round, r.url, *page) for page in pages(r.url)]
+                yield pd.DataFrame(rows, columns=columns).astype(
+                    {"year": "Int32", "round": "Int32", "offset": "int64"})
 
     spread = plan.repartition(max_concurrency, "url")
     return spread.mapInPandas(fetch_partition, FETCH_SCHEMA)

@@ -24,6 +24,7 @@ from riverbank.sources.csv_files import (
     ddl_schema,
     type_text_fields,
 )
+from riverbank.streaming.files import ANY_AGE
 
 
 def _qualified_path(path: str) -> str:
@@ -39,7 +40,7 @@ def start_csv_into_bronze(spark: SparkSession, lakehouse: Lakehouse, project: st
     declared = ddl_schema(schema)
     reader = (
         spark.readStream.format("csv").options(**CSV_OPTIONS).option("header", "true")
-        .option("recursiveFileLookup", "true").schema(schema_as_strings(declared))
+        .option("recursiveFileLookup", "true").options(**ANY_AGE).schema(schema_as_strings(declared))
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from riverbank.catalog import Lakehouse, layer_table_name, point_table_at, table_location
 from riverbank.operators.changes import latest_per_key, merge_changes, typed_changes
 from riverbank.operators.schema import OPERATION_COLUMN, TableSpec
-
+from riverbank.streaming.files import ANY_AGE
 
 VERSION_DIR = re.compile(r"^v=(\d{6})-upto(\d{9})-(.+)-[0-9a-f]{8}$")
 PENDING_DIR = re.compile(r"^seq=(\d{9})-(.+)-[0-9a-f]{8}$")
@@ -186,16 +186,14 @@ def checkpoint_tag(checkpoint: str) -> str:
 
 
 def stream_change_files(spark: SparkSession, path: str, spec: TableSpec, *, file_format: str = "parquet",
-                        glob: str | None = None, max_files_per_trigger: int | None = None,
+                        max_files_per_trigger: int | None = None,
                         poll_by_file: bool = False) -> DataFrame:
     """Streaming read of landed change files with the declared all-text schema.
 
     With ``poll_by_file`` each row carries its file's name as ``_poll``: poll
     files are named by landing time, so their names give arrival order.
     """
-    reader = spark.readStream.format(file_format).schema(spec.text_schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
+    reader = spark.readStream.format(file_format).schema(spec.text_schema).options(**ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     df = reader.load(path)

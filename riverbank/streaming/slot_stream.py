@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from riverbank.operators.slot import decode_slot_changes, slot_row_changes, typed_log_changes
+from riverbank.session import path_exists
+from riverbank.streaming.files import ANY_AGE
 from riverbank.streaming.replica import ReplicaStore, checkpoint_tag
 
 SLOT_SCHEMA = T.StructType([
@@ -23,12 +25,9 @@ SLOT_SCHEMA = T.StructType([
 ])
 
 
-def read_slot_stream(spark: SparkSession, path: str, glob: str | None = None,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
+def read_slot_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of landed slot-log files ``(lsn, xid, data)``."""
-    reader = spark.readStream.format("parquet").schema(SLOT_SCHEMA)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
+    reader = spark.readStream.format("parquet").schema(SLOT_SCHEMA).options(**ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(path)
@@ -46,7 +45,10 @@ def stream_slot_decode(stream: DataFrame, sink_path: str, checkpoint: str) -> Da
         .start()
     )
     query.awaitTermination()
-    return stream.sparkSession.read.parquet(sink_path)
+    spark = stream.sparkSession
+    if not path_exists(spark, sink_path):  # no file has landed yet
+        return spark.createDataFrame([], decoded.schema)
+    return spark.read.schema(decoded.schema).parquet(sink_path)
 
 
 def stream_log_into_replicas(stream: DataFrame, stores: list[tuple[ReplicaStore, bool]], checkpoint: str) -> int:
