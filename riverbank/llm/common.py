@@ -27,9 +27,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def free_name(df: DataFrame, name: str) -> str:
-    """``name``, lengthened until no column of ``df`` has it in any letter case."""
-    taken = {c.lower() for c in df.columns}
-    while name.lower() in taken:
-        name += "_"
-    return name
+def with_key(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text_hash`` of each row, and the whole row as ``document``, so that no column name can clash."""
+    return docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"), F.struct("*").alias("document"))
+
+
+def same_key(left: DataFrame, right: DataFrame) -> Column:
+    """Join condition on id and text hash that also holds for rows without an id."""
+    return left["doc_id"].eqNullSafe(right["doc_id"]) & (left["text_hash"] == right["text_hash"])

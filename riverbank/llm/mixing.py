@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riverbank.llm.common import persisted
+from riverbank.llm.common import persisted, same_key, with_key
 
 #: Documents that one range of keys should hold.
 RANGE_ROWS = 20_000
@@ -84,13 +84,12 @@ def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_e
     All columns are kept. Rows that repeat id and text get equally many copies. Texts without words are left out.
     """
     copies = (
-        mix(docs, weights, max_epochs).groupBy(F.col("doc_id").alias("mixed_id"), F.col("text_hash").alias("mixed_hash"))
+        mix(docs, weights, max_epochs).groupBy("doc_id", "text_hash")
         .agg(F.round(F.avg(F.try_divide("taken", "size"))).cast("int").alias("copies")).where("copies > 0")
     )
-    hashed = docs.withColumn("mixed_text_hash", F.xxhash64(F.coalesce("text", F.lit(""))))
-    joined = hashed.join(copies, F.col("doc_id").eqNullSafe(F.col("mixed_id")) & (F.col("mixed_text_hash") == F.col("mixed_hash")))
-    repeated = joined.withColumn("mixed_copy", F.explode(F.sequence(F.lit(1), "copies")))
-    return repeated.select(*(docs[c] for c in docs.columns))
+    keyed = with_key(docs)
+    chosen = keyed.join(copies, same_key(keyed, copies))
+    return chosen.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
 
 
 def document_mix(spark, tables_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Pack tokenized documents into sequences of fixed length with as little waste as possible.
 
 Only the number of pieces of each length, a table no longer than a sequence, decides
-which lengths share a sequence. The plan first fills gaps exactly with one, two or
-three other lengths, found by their sums and limited by how many pieces are left,
-and puts the rest where it fits best. Spark then deals the pieces out by their rank
+which lengths share a sequence. The plan fills the gap beside each long piece exactly
+with one, two or three other lengths, found by their sums among the pieces that are
+left, or else with those that fit best. Spark then deals the pieces out by their rank
 among those of equal length.
 """
 
@@ -84,66 +84,62 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str, capacity: int, end_id: int
     return pieces.withColumn("doc_id", F.col("doc_id").cast(id_type))
 
 
-def _exact_fill(gap: int, left: np.ndarray) -> tuple[int, ...] | None:
-    """One, two or three lengths that are still left and add up to ``gap``, the largest first."""
-
-    def enough(lengths: tuple[int, ...]) -> bool:
-        return all(left[n] >= lengths.count(n) for n in lengths)
+def _exact_fill(gap: int, left: np.ndarray, parts: int) -> tuple[int, ...] | None:
+    """``parts`` lengths, 1 to 3, that are still left and add up to ``gap``, the largest first."""
+    if gap < parts:
+        return None
+    if parts == 1:
+        return (gap,) if left[gap] > 0 else None
+    if parts == 2:
+        a = np.arange(gap - 1, (gap - 1) // 2, -1)
+        found = a[(left[a] > 0) & (left[gap - a] > (a == gap - a))]
+        return (int(found[0]), gap - int(found[0])) if len(found) else None
+    for a in np.flatnonzero(left[: gap - 1])[::-1].tolist():
+        left[a] -= 1
+        rest = _exact_fill(gap - a, left, 2)
+        left[a] += 1
+        if rest:
+            return (a, *rest)
+    return None
 
-    def pair(total: int) -> np.ndarray:
-        a = np.arange(total - 1, (total - 1) // 2, -1)
-        return a[(left[a] > 0) & (left[total - a] > (a == total - a))]
 
-    if left[gap] > 0:
-        return (gap,)
-    if len(found := pair(gap)):
-        return (int(found[0]), gap - int(found[0]))
-    for a in np.flatnonzero(left[: gap - 1])[::-1]:
-        for b in pair(gap - int(a)):
-            if enough(lengths := (int(a), int(b), gap - int(a) - int(b))):
-                return lengths
-    return None
+def _fill(gap: int, left: np.ndarray) -> list[int]:
+    """Lengths that fill ``gap`` exactly or leave as little as possible; they are taken from ``left``."""
+    lengths: list[int] = []
+    while len(fitting := np.flatnonzero(left[: gap + 1])):
+        longest = int(fitting[-1])
+        if gap > 3 * longest:  # beyond any three pieces
+            found = (longest,) * min(int(left[longest]), gap // longest - 2)
+        else:
+            tries = (_exact_fill(total, left, parts) for total in range(gap, 0, -1) for parts in (1, 2, 3))
+            found = next(filter(None, tries))
+        for length in found:
+            left[length] -= 1
+        lengths += found
+        gap -= sum(found)
+    return lengths
 
 
 def plan_packing(counts: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...], int]]:
     """Which lengths share a sequence: (lengths in order, number of such sequences).
 
-    ``counts`` has the number of pieces of each length from 1 to ``capacity``.
+    ``counts`` has the number of pieces of each length from 1 to ``capacity``. The
+    longest pieces come first, as they are the hardest to place.
     """
     left = np.zeros(capacity + 1, dtype=np.int64)
     for length, count in counts.items():
         left[length] = count
-    plan: list[tuple[tuple[int, ...], int]] = [((capacity,), int(left[capacity]))] if left[capacity] else []
-    left[capacity] = 0
-
-    for length in range(capacity - 1, 0, -1):
+    plan = []
+    for length in range(capacity, 0, -1):
         while left[length] > 0:
-            left[length] -= 1
-            fill = _exact_fill(capacity - length, left)
-            left[length] += 1
-            if fill is None:
-                break
-            lengths = (length, *fill)
-            times = min(int(left[n]) // lengths.count(n) for n in set(lengths))
-            for n in lengths:
-                left[n] -= times
+            rest = left.copy()
+            rest[length] -= 1
+            lengths = (length, *_fill(capacity - length, rest))
+            used = left - rest  # by one such sequence
+            times = int((left[used > 0] // used[used > 0]).min())
+            left -= times * used
             plan.append((lengths, times))
-
-    open_bins: dict[int, list[tuple[tuple[int, ...], int]]] = defaultdict(list)  # by gap
-    for length in range(capacity - 1, 0, -1):
-        while left[length] > 0:
-            gap = min((g for g, bins in open_bins.items() if bins and g >= length), default=None)
-            if gap is None:
-                lengths, available, gap = (), int(left[length]), capacity
-            else:
-                lengths, available = open_bins[gap].pop()
-            each = min(gap // length, int(left[length]))
-            times = min(available, int(left[length]) // each)
-            left[length] -= each * times
-            if lengths and times < available:
-                open_bins[gap].append((lengths, available - times))
-            open_bins[gap - each * length].append((lengths + (length,) * each, times))
-    return plan + [full for bins in open_bins.values() for full in bins]
+    return plan
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:

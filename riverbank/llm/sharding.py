@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riverbank.llm.common import free_name, persisted
+from riverbank.llm.common import persisted
 
 #: Bits that come from the key; rows of one key are told apart by the bits after them.
 KEY_BITS = 40
@@ -62,9 +62,8 @@ def assign_shards(docs: DataFrame, max_bytes: int, key: str = "doc_id", text: st
     equal or null keys share shards as far as these fit, however many there are.
     An empty table has no shards. Other columns are ignored.
     """
-    name = free_name(docs.select(key), "row")
-    rows = persisted(docs.select(key, F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("bytes"), F.monotonically_increasing_id().alias(name)))
-    sized = rows.select(key, "bytes", row_bits(F.col(key), F.col(name)).alias("bits"))
+    rows = persisted(docs.select(key, F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("bytes"), F.monotonically_increasing_id().alias("row")))
+    sized = rows.select(key, "bytes", row_bits(F.col(key), F.col("row")).alias("bits"))
     shards = persisted(_directory(sized, max_bytes))
     lengths = sorted(r[0] for r in shards.select(F.length("shard")).distinct().collect())  # 65 at most
     prefixes = F.array(*(F.substring("bits", 1, n) for n in lengths)) if lengths else F.array().cast("array<string>")

@@ -111,6 +111,8 @@ def train(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS
         yield pd.DataFrame({"features": [model.features.tobytes()], "weights": [model.weights.tobytes()], "bias": [model.bias]})
 
     row = rows.repartition(1).mapInPandas(fit_one, "features binary, weights binary, bias double").first()
+    if row is None:  # no labelled text
+        return fit([], np.empty(0))
     return Model(np.frombuffer(row.features, np.int32), np.frombuffer(row.weights, np.float64), row.bias)
 
 
