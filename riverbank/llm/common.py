@@ -32,6 +32,8 @@ def with_key(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"), F.struct("*").alias("document"))
 
 
-def same_key(left: DataFrame, right: DataFrame) -> Column:
-    """Join condition on id and text hash that also holds for rows without an id."""
-    return left["doc_id"].eqNullSafe(right["doc_id"]) & (left["text_hash"] == right["text_hash"])
+def join_on_key(keyed: DataFrame, other: DataFrame, how: str) -> DataFrame:
+    """Join rows from ``with_key`` with ``other`` on id and text hash, rows without an id included."""
+    other = other.withColumnsRenamed({"doc_id": "other_id", "text_hash": "other_hash"})
+    same = F.col("doc_id").eqNullSafe(F.col("other_id")) & (F.col("text_hash") == F.col("other_hash"))
+    return keyed.join(other, same, how).drop("other_id", "other_hash")

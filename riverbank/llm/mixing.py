@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riverbank.llm.common import persisted, same_key, with_key
+from riverbank.llm.common import join_on_key, persisted, with_key
 
 #: Documents that one range of keys should hold.
 RANGE_ROWS = 20_000
@@ -87,8 +87,7 @@ def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_e
         mix(docs, weights, max_epochs).groupBy("doc_id", "text_hash")
         .agg(F.round(F.avg(F.try_divide("taken", "size"))).cast("int").alias("copies")).where("copies > 0")
     )
-    keyed = with_key(docs)
-    chosen = keyed.join(copies, same_key(keyed, copies))
+    chosen = join_on_key(with_key(docs), copies, "inner")
     return chosen.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from riverbank.llm.common import persisted, same_key, with_key
+from riverbank.llm.common import join_on_key, persisted, with_key
 from riverbank.llm.components import connected_components
 
 #: Shingle hashes are XXH64 with this seed.
@@ -239,8 +239,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     Rows that repeat both id and text are reduced to one; see ``near_duplicates`` for the other cases.
     """
     kept = near_duplicates(docs, shingle_words, max_distance).where("kept").select("doc_id", "text_hash").distinct()
-    keyed = with_key(docs)
-    return keyed.join(kept, same_key(keyed, kept), "left_semi").dropDuplicates(["doc_id", "text_hash"]).select("document.*")
+    return join_on_key(with_key(docs), kept, "left_semi").dropDuplicates(["doc_id", "text_hash"]).select("document.*")
 
 
 def document_components(spark, tables_dir: str) -> DataFrame:
