@@ -47,6 +47,13 @@ def parse_plain_double(c: Column | str) -> Column:
     return F.when(c.rlike(PLAIN_DECIMAL), c.try_cast("double"))
 
 
+def parse_exact_decimal(c: Column | str, precision: int, scale: int) -> Column:
+    """A plain decimal that ``decimal(precision, scale)`` holds without rounding, else NULL."""
+    c = _col(c)
+    value = c.try_cast(f"decimal({precision},{scale})")
+    return F.when(c.rlike(PLAIN_DECIMAL) & (value == c.try_cast("decimal(38,18)")), value)
+
+
 def parse_iso_date(c: Column | str) -> Column:
     """yyyy-MM-dd naming a real calendar day, else NULL."""
     c = _col(c)

@@ -17,7 +17,7 @@ Scale notes:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riverbank.functions.ledger import (
@@ -147,6 +147,16 @@ def ledger_monthly_summary(gold: DataFrame) -> DataFrame:
     )
 
 
+def cash_flow(gold: DataFrame) -> DataFrame:
+    """Per payment date: money received, money paid and the balance since the first date; movements without a date enter no balance."""
+    amount = F.coalesce("Valor", F.lit(0.0))
+    days = gold.groupBy("Data_Pgto").agg(
+        F.sum(F.greatest(amount, F.lit(0.0))).alias("received"), F.sum(F.least(amount, F.lit(0.0))).alias("paid"))
+    dated = F.col("Data_Pgto").isNotNull()
+    so_far = F.sum(F.when(dated, F.col("received") + F.col("paid"))).over(Window.orderBy("Data_Pgto"))  # a row per calendar day
+    return days.withColumn("balance", F.when(dated, so_far))
+
+
 def ledger_counterparty_totals(gold: DataFrame) -> DataFrame:
     """Spending per exact counterparty text over paid movements."""
     return (

@@ -93,7 +93,8 @@ def bronze_card_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_csv_lines(read_landed(spark, tables_dir, "card_files"), CARD_SCHEMA)
 
 
-def _published(df: DataFrame, layer: str, table: str, purpose: str) -> DataFrame:
+def publish_table(df: DataFrame, layer: str, table: str, purpose: str) -> DataFrame:
+    """Replace a layer's table with ``df`` in a lakehouse of its own; returns the table."""
     spark = df.sparkSession
     lakehouse = work_lakehouse(spark, purpose)
     layer_db = getattr(lakehouse, layer)
@@ -110,20 +111,20 @@ def _silver_frames(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Dat
 def silver_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver statement movements, published as silver.banco_extrato."""
     statement = L.normalise_statement(bronze_statement_rows(spark, tables_dir))
-    return _published(statement.select(*L.STATEMENT_SILVER_COLUMNS), "silver", f"{PROJECT}_{STATEMENT_TABLE}",
+    return publish_table(statement.select(*L.STATEMENT_SILVER_COLUMNS), "silver", f"{PROJECT}_{STATEMENT_TABLE}",
                       "silver-statement")
 
 
 def silver_card(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver card movements, published as silver.banco_fatura."""
     card = L.normalise_card(bronze_card_rows(spark, tables_dir))
-    return _published(card.select(*L.CARD_SILVER_COLUMNS), "silver", f"{PROJECT}_{CARD_TABLE}", "silver-card")
+    return publish_table(card.select(*L.CARD_SILVER_COLUMNS), "silver", f"{PROJECT}_{CARD_TABLE}", "silver-card")
 
 
 def gold_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reconciled ledger with NOT IN semantics, published as gold.banco_movimentacao."""
     statement, card = _silver_frames(spark, tables_dir)
-    return _published(L.build_gold_ledger(statement, card), "gold", f"{PROJECT}_{LEDGER_TABLE}", "gold-ledger")
+    return publish_table(L.build_gold_ledger(statement, card), "gold", f"{PROJECT}_{LEDGER_TABLE}", "gold-ledger")
 
 
 def gold_ledger_anti_join(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,6 +150,11 @@ def _gold_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.build_gold_ledger(statement, card)
 
 
+def ledger_cash_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Money in, money out and running balance by payment date of the reconciled ledger."""
+    return L.cash_flow(_gold_frame(spark, tables_dir))
+
+
 def ledger_monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ledger movements and totals per month, source and direction."""
     return L.ledger_monthly_summary(_gold_frame(spark, tables_dir))
@@ -299,3 +305,10 @@ UNION ALL
 SELECT 'card', file_name, line_no, line, 'date', date_text FROM c_typed WHERE date_text IS NOT NULL AND date IS NULL
 UNION ALL
 SELECT 'card', file_name, line_no, line, 'amount', amount_text FROM c_typed WHERE amount_text IS NOT NULL AND amount IS NULL"""
+
+LEDGER_CASH_FLOW_SQL = f"""
+WITH days AS (
+  SELECT Data_Pgto, coalesce(sum(Valor) FILTER (WHERE Valor > 0), 0) AS received, coalesce(sum(Valor) FILTER (WHERE Valor < 0), 0) AS paid
+  FROM ({GOLD_LEDGER_SQL}) g GROUP BY 1
+)
+SELECT d.Data_Pgto, d.received, d.paid, (SELECT sum(e.received + e.paid) FROM days e WHERE e.Data_Pgto <= d.Data_Pgto) FROM days d"""

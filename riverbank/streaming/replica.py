@@ -29,6 +29,7 @@ from __future__ import annotations
 import hashlib
 import re
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,6 +69,16 @@ class _Storage:
                 out.append((m.groups(), status.getPath().toString()))
         return sorted(out)
 
+    def delete(self, path: str, but: str | None = None) -> None:
+        """Delete a folder, or only its files other than those with ``but`` in their names."""
+        folder = self._jvm.org.apache.hadoop.fs.Path(path)
+        if but is None:
+            self._fs.delete(folder, True)
+            return
+        for status in self._fs.listStatus(folder):
+            if but not in status.getPath().getName():
+                self._fs.delete(status.getPath(), False)
+
 
 class ReplicaStore:
     """One replica table: bootstrap, staged batches, compaction, restart recovery and reads."""
@@ -79,6 +90,7 @@ class ReplicaStore:
         self.name = layer_table_name(lakehouse.bronze, spec.database, spec.table)
         self.path = lakehouse.table_path(lakehouse.bronze, spec.formatted)
         self.database_path = lakehouse.database_path(lakehouse.bronze)
+        self._made: set[str] = set()  # names of folders written through this object
 
     # ------------------------------------------------------------ state
 
@@ -123,12 +135,18 @@ class ReplicaStore:
         pending = spark.read.parquet(*paths)
         return merge_changes(base, pending, self.spec, poll=ORDER, insert_updates=self.insert_updates, ranked=True)
 
+    def read_versions(self) -> DataFrame:
+        """All rows of every version still stored, with its number."""
+        stored = [self.spark.read.parquet(path).select(F.lit(number).alias("version"), "*") for number, _, _, path in self._versions()]
+        return reduce(DataFrame.unionByName, stored)
+
     # ------------------------------------------------------------ writes
 
     def _commit(self, df: DataFrame, folded: int, tag: str, spark: SparkSession) -> str:
         versions = self._versions(spark)
         seq = versions[-1][0] + 1 if versions else 0
         location = f"{self.path}/v={seq:06d}-upto{folded:09d}-{tag}-{_attempt()}"
+        self._made.add(location.rpartition("/")[2])
         df.select(*self.spec.replica_columns).write.mode("errorifexists").parquet(location)
         point_table_at(spark, self.name, location, database_location=self.database_path)
         return location
@@ -153,7 +171,9 @@ class ReplicaStore:
         within = F.coalesce(F.col(poll).cast("string"), F.lit("")) if poll else F.lit("")
         order = F.concat(F.lit(f"{seq:09d}|"), within).alias(ORDER)
         staged = winners.select(*self.spec.replica_columns, OPERATION_COLUMN, order)
-        staged.write.mode("errorifexists").parquet(f"{self.path}/pending/seq={seq:09d}-{tag}-{_attempt()}")
+        name = f"seq={seq:09d}-{tag}-{_attempt()}"
+        self._made.add(name)
+        staged.write.mode("errorifexists").parquet(f"{self.path}/pending/{name}")
         return True
 
     def compact(self, spark: SparkSession | None = None, tag: str = "compact") -> str | None:
@@ -175,6 +195,21 @@ class ReplicaStore:
         return self.compact(changes.sparkSession, tag)
 
 
+    def prune(self, keep: int = 2) -> None:
+        """Delete all but the newest ``keep`` versions, and the rows of batches merged into the newest one.
+
+        Only what was written through this object goes. A merged batch leaves an empty committed folder, so
+        that its tag stays known and a replay is not applied again. Landed change files are never touched.
+        """
+        storage, versions = self._storage(), self._versions()
+        for *_, path in versions[: -max(1, keep)]:
+            if path.rpartition("/")[2] in self._made:
+                storage.delete(path)
+        for number, _, path in self._pending():
+            if number <= versions[-1][1] and path.rpartition("/")[2] in self._made:
+                storage.delete(path, but="_SUCCESS")
+
+
 def _attempt() -> str:
     """Suffix that gives each write attempt its own folder; an attempt cut short never blocks a retry."""
     return uuid.uuid4().hex[:8]
