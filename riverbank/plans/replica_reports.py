@@ -124,15 +124,15 @@ t AS (SELECT cliente_id, count(*) AS n,
 SELECT coalesce(c.cliente_id, t.cliente_id), nome, cidade, c.cliente_id IS NOT NULL, coalesce(n, 0), total, first_movement, last_movement
 FROM c FULL JOIN t ON c.cliente_id = t.cliente_id"""
 
-SLOT_LAG_REPORT_SQL = "WITH " + cdc._DECODED_CTE + """,
-lines AS (
+SLOT_LAG_REPORT_SQL = r"""
+WITH lines AS (
   SELECT DISTINCT d.drain_id, s.lsn, s.xid, s.data,
          CAST('0x' || split_part(s.lsn, '/', 1) AS BIGINT) * 4294967296 + CAST('0x' || split_part(s.lsn, '/', 2) AS BIGINT) AS pos
   FROM slot_deliveries d JOIN slot_changes s USING (xid)
 ), changes AS (
-  SELECT l.drain_id, e.table_name, count(*) AS n, min(TRY_CAST(e.fields['modificado_em'] AS TIMESTAMP)) AS changed_at
-  FROM lines l JOIN (SELECT DISTINCT lsn, xid, table_name, operacao, fields FROM decoded) e ON e.lsn = l.lsn AND e.xid = l.xid
-  WHERE starts_with(l.data, 'table ') GROUP BY 1, 2
+  SELECT drain_id, regexp_extract(data, '^table (\S+): ', 1) AS table_name, count(*) AS n,
+         min(TRY_CAST(nullif(regexp_extract(data, '.* modificado_em\[[^\]]+\]:''([^'']*)''', 1, 's'), '') AS TIMESTAMP)) AS changed_at
+  FROM lines WHERE starts_with(data, 'table ') GROUP BY 1, 2
 ), maps AS (
   SELECT drain_id, map_from_entries(list((table_name, n))) AS m, min(changed_at) AS changed_at FROM changes GROUP BY 1
 ), ends AS (SELECT drain_id, arg_min(lsn, pos) AS first_lsn, arg_max(lsn, pos) AS last_lsn FROM lines GROUP BY 1),
