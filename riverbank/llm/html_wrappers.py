@@ -6,7 +6,7 @@ sequence of elements and texts, each required, optional or repeated, as in
 (Crescenzi et al., 2001). Texts that differ become slots. Neighbouring elements of
 one kind become a repeated group. What one side lacks becomes an optional group.
 
-The wrapper tells template text, which all pages of a host share, from the slots.
+The wrapper tells template text, which nearly all pages of a host share, from the slots.
 Together with the elements' names this finds the article.
 """
 
@@ -16,8 +16,9 @@ import html
 import json
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from operator import add
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -26,8 +27,10 @@ from pyspark.sql import functions as F
 from riverbank.llm.common import persisted
 from riverbank.llm.html_markup import ARTICLE_NAMES, ENDS_PARAGRAPH, HEADINGS, INLINE, NOT_NESTED, OUTSIDE, OUTSIDE_NAMES, RAW, VOID
 
-#: A text that all pages share is template text if the wrapper has seen this many pages.
+#: A text that nearly all pages share is template text if the wrapper has seen this many pages.
 TEMPLATE_PAGES = 10
+#: The least share of a host's pages that hold a template text.
+TEMPLATE_SHARE = 0.95
 #: Elements below this depth are read as if they stood at it.
 DEPTH = 60
 #: Wrappers up to this many bytes in all are sent to every executor; beyond, pages and wrappers are shuffled by host.
@@ -38,7 +41,7 @@ NAMES = re.compile(r"""(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>
 
 #: An element: its key (tag and names), tag, and children. A text is a string.
 Element = tuple[str, str, list]
-#: A part of a wrapper: key, whether optional, whether repeated, and parts or a text's checksum (None for a slot).
+#: A part of a wrapper: key, whether optional, whether repeated, parts or a text's checksum (None for a slot), and how many pages hold it.
 Part = list
 
 
@@ -92,38 +95,45 @@ def parse(page: str) -> list:
     return root
 
 
+def _checksum(text: str) -> int:
+    return zlib.crc32(text.encode(errors="replace"))
+
+
 def as_parts(children: list) -> list[Part]:
     """A page's elements as a wrapper that matches only it, but for repeated neighbours."""
     parts: list[Part] = []
     for child in children:
-        part = ["", False, False, zlib.crc32(child.encode())] if isinstance(child, str) else [child[0], False, False, as_parts(child[2])]
+        part = ["", False, False, _checksum(child), 1] if isinstance(child, str) else [child[0], False, False, as_parts(child[2]), 1]
         if parts and parts[-1][0] == part[0]:
-            parts[-1] = merge(parts[-1], part)
+            parts[-1] = merge(parts[-1], part, max)
             parts[-1][2] = True
         else:
             parts.append(part)
     return parts
 
 
-def merge(a: Part, b: Part) -> Part:
-    """The part that matches whatever either of two parts with the same key does."""
+def merge(a: Part, b: Part, count: Callable[[int, int], int] = add) -> Part:
+    """The part that matches whatever either of two parts with the same key does.
+
+    ``count`` gives the number of pages that hold it: the sum for parts of different pages, the maximum for parts of the same.
+    """
     if a[0]:
-        inner = align(a[3], b[3])
+        inner = align(a[3], b[3], count)
     else:
         inner = a[3] if a[3] == b[3] else None
-    return [a[0], a[1] or b[1], a[2] or b[2], inner]
+    return [a[0], a[1] or b[1], a[2] or b[2], inner, count(a[4], b[4])]
 
 
-def align(a: list[Part], b: list[Part]) -> list[Part]:
+def align(a: list[Part], b: list[Part], count: Callable[[int, int], int] = add) -> list[Part]:
     """Align two sequences; at a mismatch, skip to the nearest match and make what was skipped optional."""
     if [p[0] for p in a] == [p[0] for p in b]:
-        return [merge(x, y) for x, y in zip(a, b)]
+        return [merge(x, y, count) for x, y in zip(a, b)]
     keys_a, keys_b = [p[0] for p in a], [p[0] for p in b]
     out: list[Part] = []
     i = j = 0
 
     def skip(parts: list[Part]) -> None:
-        out.extend([p[0], True, p[2], p[3]] for p in parts)
+        out.extend([p[0], True, *p[2:]] for p in parts)
 
     while i < len(a) and j < len(b):
         if keys_a[i] != keys_b[j]:
@@ -139,7 +149,7 @@ def align(a: list[Part], b: list[Part]) -> list[Part]:
                 skip([a[i], b[j]])
                 i, j = i + 1, j + 1
                 continue
-        out.append(merge(a[i], b[j]))
+        out.append(merge(a[i], b[j], count))
         i, j = i + 1, j + 1
     skip(a[i:])
     skip(b[j:])
@@ -147,7 +157,7 @@ def align(a: list[Part], b: list[Part]) -> list[Part]:
     for part in out:
         if folded and folded[-1][0] == part[0]:
             optional = folded[-1][1] and part[1]
-            folded[-1] = merge(folded[-1], part)
+            folded[-1] = merge(folded[-1], part, max)
             folded[-1][1:3] = [optional, True]
         else:
             folded.append(part)
@@ -182,14 +192,14 @@ def _outside(key: str, tag: str, in_article: bool) -> bool:
     return tag in OUTSIDE or (tag == "header" and not in_article) or (tag not in ("html", "body", "article", "main") and bool(OUTSIDE_NAMES.search(named)))
 
 
-def _blocks(tag: str, children: list, parts: list[Part] | None, template: bool) -> Iterator[str]:
-    """Texts below an element in page order, without those of other sections and, if asked, template texts."""
+def _blocks(tag: str, children: list, parts: list[Part] | None, template: float) -> Iterator[str]:
+    """Texts below an element in page order, without those of other sections and those that ``template`` pages or more share."""
     at = 0
     for child in children:
         key = "" if isinstance(child, str) else child[0]
         part, at = _matching(parts, key, at)
         if isinstance(child, str):
-            if not (template and tag not in HEADINGS and part and part[3] is not None and not part[2]):
+            if not (part and part[4] >= template and tag not in HEADINGS and not part[2] and part[3] == _checksum(child)):
                 yield child
         elif not _outside(child[0], child[1], True):
             yield from _blocks(child[1], child[2], part[3] if part else None, template)
@@ -200,7 +210,7 @@ def _has_slot(parts: list[Part]) -> bool:
 
 
 def main_text(page: str, wrapper: list[Part], pages: int) -> str:
-    """The article of a page. ``wrapper`` was learned from ``pages`` pages of its host, this one included."""
+    """The article of a page. ``wrapper`` was learned from ``pages`` pages of its host with any content, this one included."""
     tree = parse(page)
     for is_article in (
         lambda key, tag: tag == "article",
@@ -213,7 +223,7 @@ def main_text(page: str, wrapper: list[Part], pages: int) -> str:
         found = [("", tree, wrapper)]
     texts = []
     for tag, children, parts in found:
-        template = pages >= TEMPLATE_PAGES and bool(parts) and _has_slot(parts)
+        template = TEMPLATE_SHARE * pages if pages >= TEMPLATE_PAGES and parts and _has_slot(parts) else float("inf")
         texts += _blocks(tag, children, parts, template)
     return " ".join(texts)
 
@@ -225,6 +235,7 @@ def _learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         learned = "wrapper" in batch
         for row in batch.itertuples(index=False):
             pages, parts = (row.pages, json.loads(row.wrapper)) if learned else (1, as_parts(parse(row.html or "")))
+            pages = pages if parts else 0
             before, known = wrappers.get(row.host, (0, parts))
             wrappers[row.host] = (before + pages, align(known, parts) if before else parts)
     hosts = list(wrappers)
@@ -234,7 +245,7 @@ def _learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def learn_wrappers(pages: DataFrame) -> DataFrame:
-    """``host, pages, wrapper`` for every host, from all its pages (``host, html``).
+    """``host, pages, wrapper`` for every host, from all its pages (``host, html``). Empty pages are not counted.
 
     Pages are folded where they are read, and only wrappers are shuffled, in two steps, so a host with a large
     share of all pages is no burden.

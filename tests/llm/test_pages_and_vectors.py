@@ -46,6 +46,13 @@ def test_without_article_elements_template_text_is_left_out(spark):
     assert sorted(r.text for r in found) == sorted(f"News of day {k}" for k in range(12))
 
 
+def test_what_a_single_page_holds_is_no_template_text(spark):
+    bodies = {k: f"<h1>Title {k}</h1><p>First {k}</p>" + ("<blockquote>Quoted</blockquote><p>After it</p>" if k == 5 else "") for k in range(12)}
+    rows = [(k, "http://a.example/", page(k, body=body), None, None, None) for k, body in bodies.items()]
+    texts = {r.page_id: r.text for r in html_wrappers.extract_main_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert texts == {k: f"Title {k} First {k}" + (" Quoted After it" if k == 5 else "") for k in range(12)}
+
+
 def test_wrapper_parts():
     wrapper = html_wrappers.align(*(html_wrappers.as_parts(html_wrappers.parse(p)) for p in ("<h1>a</h1><p>x</p><p>y</p>", "<h1>a</h1><hr><ul><li>1<li>2</ul><p>x</p>")))
     assert [p[:3] for p in wrapper] == [["h1", False, False], ["ul", True, False], ["p", False, True]]
