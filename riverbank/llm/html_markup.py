@@ -16,11 +16,22 @@ ENDS_PARAGRAPH = frozenset("address article aside blockquote details div dl fiel
 NOT_NESTED = frozenset("li dt dd tr td th option".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
-#: Words in a class, id or role that mark what is no part of the article.
-OUTSIDE_NAMES = re.compile(
-    r"(?:^|[^a-z])(?:ads?|adverts?|advertisements?|advertising|sponsor(?:ed)?|promo(?:tion)?s?|banner|cookies?|consent|gdpr|notices?|alert|popup|modal|"
-    r"overlay|sidebar|side-bar|aside|menu|nav|navbar|navigation|breadcrumbs?|header|masthead|footer|comments?|commentlist|disqus|replies|respond|share|"
-    r"sharing|social|related|recommended|newsletter|subscribe|subscription|signup|login|search|widget|toolbar|pagination|pager|complementary|contentinfo)(?![a-z])"
+def _words(*words: str) -> re.Pattern:
+    """Matches any of the words in a class, id or role, also between hyphens."""
+    return re.compile(rf"(?:^|[^a-z])(?:{'|'.join(words)})(?![a-z])")
+
+
+_HEADER = "header|masthead|widget"
+#: Sections that often hold articles of their own, which aren't the page's.
+_OTHER_TEXTS = "ads?|adverts?|advertisements?|advertising|sponsor(?:ed)?|promo(?:tion)?s?|cookies?|consent|gdpr|comments?|commentlist|disqus|replies|respond|related|recommended"
+_SURROUNDINGS = (
+    "banner|notices?|alert|popup|modal|overlay|sidebar|side-bar|aside|menu|nav|navbar|navigation|breadcrumbs?|footer|share|"
+    "sharing|social|newsletter|subscribe|subscription|signup|login|search|toolbar|pagination|pager|complementary|contentinfo"
 )
+#: Words in a class, id or role that mark what is no part of the article.
+OUTSIDE_NAMES = _words(_HEADER, _OTHER_TEXTS, _SURROUNDINGS)
+#: The same inside an article, where a header holds its title and page builders call any paragraph a widget.
+OUTSIDE_NAMES_IN_ARTICLE = _words(_OTHER_TEXTS, _SURROUNDINGS)
+OTHER_TEXTS_NAMES = _words(_OTHER_TEXTS)
 #: Words in a class, id or role that mark the article where no element does.
 ARTICLE_NAMES = re.compile(r"(?:^|[^a-z])(?:article|articlebody|article-body|post|post-content|entry|entry-content|story|main|content)(?![a-z])")

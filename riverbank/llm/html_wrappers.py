@@ -25,7 +25,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riverbank.llm.common import persisted
-from riverbank.llm.html_markup import ARTICLE_NAMES, ENDS_PARAGRAPH, HEADINGS, INLINE, NOT_NESTED, OUTSIDE, OUTSIDE_NAMES, RAW, VOID
+from riverbank.llm.html_markup import (
+    ARTICLE_NAMES, ENDS_PARAGRAPH, HEADINGS, INLINE, NOT_NESTED, OTHER_TEXTS_NAMES, OUTSIDE, OUTSIDE_NAMES, OUTSIDE_NAMES_IN_ARTICLE, RAW, VOID,
+)
 
 #: A text that nearly all pages share is template text if the wrapper has seen this many pages.
 TEMPLATE_PAGES = 10
@@ -172,28 +174,74 @@ def _matching(part_list: list[Part] | None, key: str, at: int) -> tuple[Part | N
     return None, at
 
 
-def _articles(children: list, parts: list[Part] | None, is_article) -> Iterator[tuple[str, list, list[Part] | None]]:
-    """The outermost elements that pass ``is_article``, with their parts of the wrapper."""
+#: An element found in a page: how many elements named as surroundings hold it, its tag, children, and parts of the wrapper.
+Found = tuple[int, str, list, list[Part] | None]
+
+
+def _search(children: list, parts: list[Part] | None, wanted: Callable[[str, str], bool], barred: re.Pattern | None = None, around: int = 0) -> Iterator[Found]:
+    """The outermost elements that are ``wanted``, also inside elements named as surroundings but for those with ``barred`` names."""
     at = 0
     for child in children:
-        if not isinstance(child, str) and not _outside(child[0], child[1], False):
-            part, at = _matching(parts, child[0], at)
-            inner = part[3] if part else None
-            if is_article(child[0], child[1]):
-                yield child[1], child[2], inner
-            else:
-                yield from _articles(child[2], inner, is_article)
+        if isinstance(child, str) or _outside_tag(child[1]):
+            continue
+        key, tag, below = child
+        part, at = _matching(parts, key, at)
+        named = _outside_name(key, tag, False)
+        if named and barred and barred.search(key.partition(" ")[2]):
+            continue
+        inner = part[3] if part else None
+        if wanted(key, tag):
+            yield around + named, tag, below, inner
+        else:
+            yield from _search(below, inner, wanted, barred, around + named)
+
+
+def _is_article(key: str, tag: str) -> bool:
+    return tag == "article"
+
+
+def _named_article(key: str, tag: str) -> bool:
+    return bool(ARTICLE_NAMES.search(key.partition(" ")[2]))
+
+
+def _least_surrounded(found: Iterator[Found]) -> list[Found]:
+    every = list(found)
+    least = min((f[0] for f in every), default=0)
+    return [f for f in every if f[0] == least]
+
+
+def _article(tree: list, wrapper: list[Part]) -> list[Found]:
+    """The elements that hold the page's article; the whole page if none is marked.
+
+    Layouts are often named after what stands beside the article, as in ``content-sidebar-wrap``, so articles are
+    looked for inside such elements too, but those that nothing of the kind surrounds come first.
+    """
+    articles = _least_surrounded(_search(tree, wrapper, _is_article, OTHER_TEXTS_NAMES))
+    if articles and not articles[0][0]:
+        return articles
+    if mains := _least_surrounded(_search(tree, wrapper, lambda key, tag: tag == "main")):
+        inner = [f for main in mains for f in _search(main[2], main[3], _is_article) if not f[0]]
+        return inner or mains
+    return articles or [f for f in _search(tree, wrapper, _named_article) if not f[0]] or [(0, "", tree, wrapper)]
+
+
+def _outside_tag(tag: str) -> bool:
+    """Whether an element can't hold the article. A form can, as some sites put the whole page in one."""
+    return tag in OUTSIDE and tag != "form"
 
 
 @lru_cache(100_000)
-def _outside(key: str, tag: str, in_article: bool) -> bool:
-    """Whether an element is no part of an article; a header is one only outside of it."""
-    named = key.partition(" ")[2]
-    return tag in OUTSIDE or (tag == "header" and not in_article) or (tag not in ("html", "body", "article", "main") and bool(OUTSIDE_NAMES.search(named)))
+def _outside_name(key: str, tag: str, in_article: bool) -> bool:
+    """Whether an element's kind or names say that it is no part of an article; a header is one only inside of it."""
+    names = OUTSIDE_NAMES_IN_ARTICLE if in_article else OUTSIDE_NAMES
+    return tag == "form" or (tag == "header" and not in_article) or (tag not in ("html", "body", "article", "main") and bool(names.search(key.partition(" ")[2])))
+
 
+def _blocks(tag: str, children: list, parts: list[Part] | None, template: float, place: str) -> Iterator[str]:
+    """Texts below an element in page order, without those of other sections and those that ``template`` pages or more share.
 
-def _blocks(tag: str, children: list, parts: list[Part] | None, template: float) -> Iterator[str]:
-    """Texts below an element in page order, without those of other sections and those that ``template`` pages or more share."""
+    ``place`` is ``article``, ``main`` or, for a page in which neither is marked, empty. In a main element, surroundings that hold an article are kept.
+    """
     at = 0
     for child in children:
         key = "" if isinstance(child, str) else child[0]
@@ -201,8 +249,14 @@ def _blocks(tag: str, children: list, parts: list[Part] | None, template: float)
         if isinstance(child, str):
             if not (part and part[4] >= template and tag not in HEADINGS and not part[2] and part[3] == _checksum(child)):
                 yield child
-        elif not _outside(child[0], child[1], True):
-            yield from _blocks(child[1], child[2], part[3] if part else None, template)
+            continue
+        if _outside_tag(child[1]):
+            continue
+        header = child[1] == "header" and not OUTSIDE_NAMES.search(key.partition(" ")[2])
+        if not header and _outside_name(key, child[1], bool(place)):
+            if place != "main" or next(_search([child], None, _is_article, OTHER_TEXTS_NAMES), None) is None:
+                continue
+        yield from _blocks(child[1], child[2], part[3] if part else None, template, "article" if child[1] == "article" else place)
 
 
 def _has_slot(parts: list[Part]) -> bool:
@@ -212,20 +266,16 @@ def _has_slot(parts: list[Part]) -> bool:
 def main_text(page: str, wrapper: list[Part], pages: int) -> str:
     """The article of a page. ``wrapper`` was learned from ``pages`` pages of its host with any content, this one included."""
     tree = parse(page)
-    for is_article in (
-        lambda key, tag: tag == "article",
-        lambda key, tag: tag == "main",
-        lambda key, tag: bool(ARTICLE_NAMES.search(key.partition(" ")[2])),
-    ):
-        if found := list(_articles(tree, wrapper, is_article)):
-            break
-    else:
-        found = [("", tree, wrapper)]
-    texts = []
-    for tag, children, parts in found:
-        template = TEMPLATE_SHARE * pages if pages >= TEMPLATE_PAGES and parts and _has_slot(parts) else float("inf")
-        texts += _blocks(tag, children, parts, template)
-    return " ".join(texts)
+
+    def texts(found: list[Found]) -> str:
+        blocks = []
+        for _, tag, children, parts in found:
+            template = TEMPLATE_SHARE * pages if pages >= TEMPLATE_PAGES and parts and _has_slot(parts) else float("inf")
+            blocks += _blocks(tag, children, parts, template, "main" if tag == "main" else "article" if tag else "")
+        return " ".join(blocks)
+
+    # if all text is in surroundings, the article is what is marked as one there
+    return texts(_article(tree, wrapper)) or texts(_least_surrounded(_search(tree, wrapper, _named_article, OTHER_TEXTS_NAMES)))
 
 
 def _learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

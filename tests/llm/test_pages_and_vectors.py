@@ -53,6 +53,23 @@ def test_what_a_single_page_holds_is_no_template_text(spark):
     assert texts == {k: f"Title {k} First {k}" + (" Quoted After it" if k == 5 else "") for k in range(12)}
 
 
+@pytest.mark.parametrize(("markup", "text"), [
+    ("<div class=content-sidebar-wrap><main><article><p>News</p></article></main><div class=sidebar><article>Teaser</article></div></div>", "News"),
+    ("<div class=content-sidebar-wrap><main><p>News</p><div class=sidebar>Links</div></main></div>", "News"),
+    ("<div class=has-sidebar><article><p>News</p></article></div><p>Imprint</p>", "News"),
+    ("<main><h2>Blog</h2><div class=content-sidebar-wrap><article>News</article><div class=sidebar>Links</div></div></main>", "Blog News"),
+    ("<main><p>News</p><div id=comments><article>Reader</article></div></main>", "News"),
+    ("<div class=post>News</div><div id=comments><article>Reader</article></div>", "News"),
+    ("<div class=no-sidebar><div class=entry-content>News</div><div class=sidebar>Links</div></div>", "News"),
+    ("<form><div><article>News<form>Write to us</form></article></div></form>", "News"),
+    ("<article><header class=entry-header><h1>Title</h1></header><p>News</p><div class=comments-header>Reader</div></article>", "Title News"),
+    ("<header><div class=main-logo>Our site</div></header><div class=post>News</div>", "News"),
+    ("<div class=site-header>Our site</div><header><h1>Title</h1></header><p>News</p>", "Title News"),
+])
+def test_articles_are_found_in_elements_named_after_their_surroundings(markup, text):
+    assert html_wrappers.main_text(markup, html_wrappers.as_parts(html_wrappers.parse(markup)), 1) == text
+
+
 def test_wrapper_parts():
     wrapper = html_wrappers.align(*(html_wrappers.as_parts(html_wrappers.parse(p)) for p in ("<h1>a</h1><p>x</p><p>y</p>", "<h1>a</h1><hr><ul><li>1<li>2</ul><p>x</p>")))
     assert [p[:3] for p in wrapper] == [["h1", False, False], ["ul", True, False], ["p", False, True]]
