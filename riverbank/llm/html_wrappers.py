@@ -16,6 +16,7 @@ import html
 import json
 import re
 import zlib
+from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from operator import add
@@ -33,8 +34,10 @@ from riverbank.llm.html_markup import (
 TEMPLATE_PAGES = 10
 #: The least share of a host's pages that hold a template text.
 TEMPLATE_SHARE = 0.95
-#: Elements below this depth are read as if they stood at it.
+#: Below this depth, elements leave their texts to the one around them, unless they tell the article from its surroundings.
 DEPTH = 60
+#: Below this depth, those do so too.
+MARKED_DEPTH = 200
 #: Wrappers up to this many bytes in all are sent to every executor; beyond, pages and wrappers are shuffled by host.
 BROADCAST_BYTES = 64 * 2**20
 
@@ -47,10 +50,17 @@ Element = tuple[str, str, list]
 Part = list
 
 
+def _marked(tag: str, names: str) -> bool:
+    """Whether an element may be the article, a heading, or no part of the article."""
+    return tag in OUTSIDE or tag in HEADINGS or tag in ("article", "main", "header") or bool(OUTSIDE_NAMES.search(names) or ARTICLE_NAMES.search(names))
+
+
 def parse(page: str) -> list:
     """The page as nested elements and block texts with references decoded. Inline elements leave no trace."""
     root: list = []
-    stack: list[tuple[str, list]] = [("", root)]
+    # every open element's tag, the list that takes its texts, and that list's depth
+    stack: list[tuple[str, list, int]] = [("", root, 1)]
+    opened: Counter[str] = Counter()
     text: list[str] = []
 
     def end_text() -> None:
@@ -68,13 +78,13 @@ def parse(page: str) -> list:
             continue
         names = " ".join(n.strip("\"'") for n in NAMES.findall(match[3])).lower() if "=" in match[3] else ""
         if match[1]:
-            if tag in INLINE and not any(t == tag for t, _ in stack):
+            if tag in INLINE and not opened[tag]:
                 continue
             end_text()
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth][0] == tag:
-                    del stack[depth:]
-                    break
+            if opened[tag]:
+                while (closed := stack.pop()[0]) != tag:
+                    opened[closed] -= 1
+                opened[tag] -= 1
             continue
         if tag in INLINE and not OUTSIDE_NAMES.search(names):
             continue
@@ -86,12 +96,17 @@ def parse(page: str) -> list:
         if tag in VOID:
             continue
         if (stack[-1][0] == "p" and tag in ENDS_PARAGRAPH) or (stack[-1][0] == tag and tag in NOT_NESTED):
-            stack.pop()
-        if len(stack) < DEPTH:
+            opened[stack.pop()[0]] -= 1
+        _, around, depth = stack[-1]
+        if depth < DEPTH or (depth < MARKED_DEPTH and _marked(tag, names)):
             children: list = []
             key = f"{tag} {re.sub('[0-9]+', '0', names)}" if names else tag
-            stack[-1][1].append((key, tag, children))
-            stack.append((tag, children))
+            around.append((key, tag, children))
+            stack.append((tag, children, depth + 1))
+        else:
+            outside = tag in OUTSIDE or OUTSIDE_NAMES.search(names)
+            stack.append((tag, [] if outside else around, depth))
+        opened[tag] += 1
     text.append(html.unescape(page[at:]))
     end_text()
     return root

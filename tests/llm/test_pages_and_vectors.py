@@ -70,6 +70,20 @@ def test_articles_are_found_in_elements_named_after_their_surroundings(markup, t
     assert html_wrappers.main_text(markup, html_wrappers.as_parts(html_wrappers.parse(markup)), 1) == text
 
 
+@pytest.mark.parametrize("depth", [10, 100, 3000])
+def test_deep_elements_end_where_their_tags_do(depth):
+    menu = "<nav><div><ul><li>Menu</ul></div></nav><div class=comments><div><p>Reader</p></div></div>"
+    nested = "<div>" * depth + f"<p>Deep</p>{menu}<p>News</p>" + "</div>" * depth
+    for markup in (f"<div><article>{nested}<p>After</p></article><p>Imprint</p></div>", "<div>" * depth + f"<article><p>Deep</p>{menu}<p>News</p><p>After</p></article>Imprint" + "</div>" * depth):
+        assert html_wrappers.main_text(markup, html_wrappers.as_parts(html_wrappers.parse(markup)), 1) == "Deep News After"
+
+
+def test_many_marked_elements_in_each_other():
+    markup = "<div class=content>" * 3000 + "News"
+    parts = html_wrappers.as_parts(html_wrappers.parse(markup))
+    assert html_wrappers.main_text(markup, html_wrappers.align(parts, parts), 20) == "News"
+
+
 def test_wrapper_parts():
     wrapper = html_wrappers.align(*(html_wrappers.as_parts(html_wrappers.parse(p)) for p in ("<h1>a</h1><p>x</p><p>y</p>", "<h1>a</h1><hr><ul><li>1<li>2</ul><p>x</p>")))
     assert [p[:3] for p in wrapper] == [["h1", False, False], ["ul", True, False], ["p", False, True]]
