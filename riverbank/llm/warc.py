@@ -102,7 +102,8 @@ def with_revisits(pages: DataFrame) -> DataFrame:
     """``page_id, url, payload, payload_bytes, payload_digest, refers_to`` of each page.
 
     Of equal payloads of at least 1,000 bytes, the one with the greatest page id is
-    stored and the others refer to it.
+    stored and the others refer to it. If that id has several payloads, the digest
+    tells which one is meant.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     digest = F.sha1(payload)
@@ -112,8 +113,9 @@ def with_revisits(pages: DataFrame) -> DataFrame:
         .agg(F.max("page_id").alias("stored_id"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
     )
     named = full.select("page_id", "payload_digest").join(stored, F.col("payload_digest") == F.col("digest")).where("page_id <> stored_id")
-    revisits = named.select(F.col("page_id").alias("revisit_id"), F.col("stored_id").alias("refers_to")).distinct()
-    return full.join(revisits, F.col("page_id") == F.col("revisit_id"), "left").drop("revisit_id")
+    revisits = named.select(F.col("page_id").alias("revisit_id"), "digest", F.col("stored_id").alias("refers_to")).distinct()
+    same = (F.col("page_id") == F.col("revisit_id")) & (F.col("payload_digest") == F.col("digest"))
+    return full.join(revisits, same, "left").drop("revisit_id", "digest")
 
 
 def write_archive(pages: DataFrame, path: str, moment: str) -> None:

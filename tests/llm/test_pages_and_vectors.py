@@ -113,6 +113,18 @@ def test_archive_round_trip(spark, scratch):
     assert warc.read_archive(spark, f"{scratch}/none").count() == 0
 
 
+def test_each_payload_of_a_repeated_page_id_is_stored(spark, scratch):
+    a, b, c = ("a" * 1000, "b" * 1000, "c" * 1000)
+    rows = [(1, "u", a), (1, "u", b), (1, "u", c), (2, "u", a), (3, "u", b)]
+    warc.write_archive(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{scratch}/archive", "2024-05-01T00:00:00Z")
+    found = warc.read_archive(spark, f"{scratch}/archive").collect()
+    digest = {html: hashlib.sha1(html.encode()).hexdigest() for html in (a, b, c)}
+    assert sorted((r.page_id, r.payload_digest, r.refers_to or 0) for r in found) == sorted(
+        [(1, digest[a], 2), (1, digest[b], 3), (1, digest[c], 0), (2, digest[a], 0), (3, digest[b], 0)]
+    )
+    assert {bytes(r.payload).decode() for r in found if r.payload is not None} == {a, b, c}
+
+
 @pytest.mark.parametrize("shard", [8192, 300])
 def test_exact_search(spark, monkeypatch, shard):
     monkeypatch.setattr(vector_search, "SHARD", shard)
