@@ -8,10 +8,13 @@ are. Sets are classed by length, so that only those that can be alike are compar
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riverbank.llm.common import let
+from riverbank.llm.common import let, persisted
+from riverbank.llm.components import connected_components
 
 #: Common words of English, German, French and Spanish.
 COMMON_WORDS = (
@@ -73,3 +76,43 @@ def likeness(a: Column, b: Column) -> Column:
         F.when((F.size(a) == 0) & (F.size(b) == 0), 1.0).when((F.size(a) == 0) | (F.size(b) == 0), 0.0)
         .when(F.abs(length_class(a) - length_class(b)) > 1, 0.0).otherwise(let(shared, lambda n: n / (F.size(a) + F.size(b) - n)))
     )
+
+
+def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs ``a, b`` of sets (``set_id, signatures``) that may be alike: near in length, with a rare signature in common.
+
+    Alike sets share so many signatures that they have one in common even among their rarest few. Each length class
+    reaches as far as alike sets can differ in length, so a set meets its own class and the next.
+    """
+    spots = sets.select("set_id", F.size("signatures").alias("size"), F.explode("signatures").alias("signature"))
+    counts = spots.groupBy("signature").agg(F.count("*").alias("sets"))
+    rarest_first = F.sort_array(F.collect_list(F.struct("sets", "signature")))
+    ranked = spots.join(counts, "signature").groupBy("set_id", "size").agg(rarest_first.alias("ranked"))
+    # the small terms keep rounding from losing a pair
+    rarest = F.slice("ranked", F.lit(1), (F.col("size") - F.ceil(F.col("size") * threshold - 1e-9) + 1).cast("int"))
+    length = F.floor(F.log("size") / -math.log(threshold) + 1e-9).cast("int")
+    rare = persisted(ranked.select("set_id", "size", length.alias("class"), F.explode(rarest).alias("spot")).where("spot.sets > 1").select("set_id", "size", "class", "spot.signature"))
+    longer = rare.select(F.col("set_id").alias("a"), F.col("size").alias("size_a"), "class", "signature")
+    shorter = rare.select(
+        F.col("set_id").alias("b"), F.col("size").alias("size_b"), F.col("class").alias("class_b"), "signature", F.explode(F.array(F.col("class"), F.col("class") + 1)).alias("class")
+    )
+    near = F.least("size_a", "size_b") >= F.greatest("size_a", "size_b") * threshold - 1e-9
+    return longer.join(shorter, ["signature", "class"]).where(near & ((F.col("class") != F.col("class_b")) | (F.col("a") < F.col("b")))).select("a", "b").distinct()
+
+
+def alike_documents(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """``doc_id, class_id`` of each row of ``docs``: documents with a likeness of at least ``threshold`` share a class, as do those linked by others.
+
+    All pairs are found, wherever the documents stand. A class is named by the least hash of its fingerprints. Repeated
+    rows and null ids are kept. ``threshold`` is above 0.1 and below 1. The work grows with the square of the number of
+    different sets that share a rare signature.
+    """
+    rows = persisted(docs.select("doc_id", signatures(F.col("text")).alias("signatures")).withColumn("digest", F.sha2(fingerprint(F.col("signatures")), 256)))
+    distinct = rows.groupBy("digest").agg(F.first("signatures").alias("signatures"))
+    sets = persisted(distinct.withColumn("set_id", F.monotonically_increasing_id()))
+    first, second = (sets.select(F.col("set_id").alias(name), F.col("signatures").alias(f"set_{name}")) for name in "ab")
+    pairs = _candidates(sets, threshold).join(first, "a").join(second, "b")
+    roots = connected_components(pairs.where(likeness(F.col("set_a"), F.col("set_b")) >= threshold).select("a", "b"))
+    members = persisted(sets.join(roots, F.col("set_id") == F.col("node"), "left").select("digest", F.coalesce("root", "set_id").alias("root")))
+    classes = members.groupBy("root").agg(F.min("digest").alias("class_id"))
+    return rows.select("doc_id", "digest").join(members.join(classes, "root"), "digest").select("doc_id", "class_id")

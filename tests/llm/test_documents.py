@@ -181,6 +181,32 @@ def test_signatures(spark):
     assert pair.select(spot_signatures.likeness(a, b)).first()[0] == pytest.approx(1 / 3)
 
 
+@pytest.mark.parametrize("threshold", [0.8, 0.5])
+def test_alike_documents_are_found_wherever_they_stand(spark, threshold):
+    rng = np.random.default_rng(6)
+    texts = []
+    for k in range(60):
+        base = [f"the w{w} x{w}" for w in rng.integers(0, 400, rng.integers(1, 60))]
+        texts += [" ".join(np.where(rng.random(len(base)) < change, f"the y{k} z{change}", base)[: len(base) - cut]) for change, cut in ((0, 0), (0.05, 0), (0.1, 1), (0, len(base) // 5), (0.3, 0))]
+    made = spark.createDataFrame([(1000 + int(k), texts[i]) for k, i in enumerate(rng.permutation(len(texts)))], "doc_id long, text string")
+    docs = documents(spark).select("doc_id", "text").unionByName(made)
+    found = spot_signatures.alike_documents(docs, threshold).collect()
+    assert sorted(str(r.doc_id) for r in found) == sorted(str(r.doc_id) for r in docs.collect())
+    sets = {r.doc_id: set(r[1]) for r in docs.where("doc_id is not null").select("doc_id", spot_signatures.signatures(F.col("text"))).collect()}
+    group = {k: {k} for k in sets}
+    for a in sets:
+        for b in sets:
+            if group[a] is not group[b] and (sets[a] == sets[b] or len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= threshold):
+                group[a] |= group[b]
+                for k in group[b]:
+                    group[k] = group[a]
+    got = defaultdict(set)
+    for r in found:
+        got[r.class_id].add(r.doc_id)
+    assert {frozenset(g - {None}) for g in got.values()} - {frozenset()} == {frozenset(g) for g in group.values()}
+    assert spot_signatures.alike_documents(empty(spark)).count() == 0
+
+
 def test_shards_fit(spark):
     same_key = spark.createDataFrame([(7, "y" * 50)] * 400, "doc_id long, text string")
     docs = documents(spark).select("doc_id", "text").unionByName(same_key)
