@@ -54,6 +54,20 @@ def _directory(sizes: DataFrame, max_bytes: int) -> DataFrame:
         depth = end
 
 
+def _text_bytes(text: Column) -> Column:
+    return F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
+
+
+def _place(rows: DataFrame, max_bytes: int, key: str) -> DataFrame:
+    """``rows`` (``key, bytes, row``, the last a number of its own for each) with ``shard, shard_bytes, shard_rows``."""
+    sized = rows.select(key, "bytes", "row", row_bits(F.col(key), F.col("row")).alias("bits"))
+    shards = persisted(_directory(sized.select("bytes", "bits"), max_bytes))
+    lengths = sorted(r[0] for r in shards.select(F.length("shard")).distinct().collect())  # 65 at most
+    prefixes = F.array(*(F.substring("bits", 1, n) for n in lengths)) if lengths else F.array().cast("array<string>")
+    candidates = sized.select(key, "bytes", "row", F.explode(prefixes).alias("shard"))
+    return candidates.join(shards, "shard")
+
+
 def assign_shards(docs: DataFrame, max_bytes: int, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Give every row of ``docs`` a shard whose texts have at most ``max_bytes`` bytes of UTF-8 in all.
 
@@ -62,18 +76,18 @@ def assign_shards(docs: DataFrame, max_bytes: int, key: str = "doc_id", text: st
     equal or null keys share shards as far as these fit, however many there are.
     An empty table has no shards. Other columns are ignored.
     """
-    rows = persisted(docs.select(key, F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("bytes"), F.monotonically_increasing_id().alias("row")))
-    sized = rows.select(key, "bytes", row_bits(F.col(key), F.col("row")).alias("bits"))
-    shards = persisted(_directory(sized, max_bytes))
-    lengths = sorted(r[0] for r in shards.select(F.length("shard")).distinct().collect())  # 65 at most
-    prefixes = F.array(*(F.substring("bits", 1, n) for n in lengths)) if lengths else F.array().cast("array<string>")
-    candidates = sized.select(key, "bytes", F.explode(prefixes).alias("shard"))
-    return candidates.join(shards, "shard").select(key, "bytes", "shard", "shard_bytes", "shard_rows")
+    rows = persisted(docs.select(key, _text_bytes(F.col(text)).alias("bytes"), F.monotonically_increasing_id().alias("row")))
+    return _place(rows, max_bytes, key).select(key, "bytes", "shard", "shard_bytes", "shard_rows")
 
 
-def write_shards(docs: DataFrame, shards: DataFrame, path: str, key: str = "doc_id") -> None:
-    """Write ``docs`` to one folder per shard under ``path``. Keys must be unique."""
-    placed = docs.join(shards.select(key, "shard"), key)
+def write_shards(docs: DataFrame, max_bytes: int, path: str, key: str = "doc_id", text: str = "text") -> None:
+    """Write every row of ``docs`` once, to one folder per shard under ``path``, with shards as in ``assign_shards``.
+
+    Rows are numbered and find their shards by these numbers, so keys may repeat or be null.
+    """
+    numbered = persisted(docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")))
+    rows = numbered.select(F.col("document")[key].alias(key), _text_bytes(F.col("document")[text]).alias("bytes"), "row")
+    placed = numbered.join(_place(rows, max_bytes, key).select("row", "shard"), "row").select("document.*", "shard")
     placed.repartition("shard").write.partitionBy("shard").parquet(path)
 
 

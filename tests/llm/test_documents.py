@@ -220,6 +220,19 @@ def test_shards_fit(spark):
     assert sharding.assign_shards(empty(spark), 1000).count() == 0
 
 
+def test_written_shards_hold_every_row_once(spark, scratch):
+    same_key = spark.createDataFrame([(7, "y" * 50)] * 100 + [(None, "z" * 50)] * 100, "doc_id long, text string")
+    docs = documents(spark).unionByName(same_key, allowMissingColumns=True)
+    sharding.write_shards(docs, 1000, f"{scratch}/shards")
+    # names are read as text, as numbers would lose leading zeros
+    written = spark.read.schema(docs.schema.add("shard", "string")).parquet(f"{scratch}/shards").collect()
+    assert Counter(tuple(r)[:-1] for r in written) == Counter(tuple(r) for r in docs.collect())
+    sizes = defaultdict(list)
+    for r in written:
+        sizes[r.shard].append(len((r.text or "").encode()))
+    assert len(sizes) > 10 and all(sum(s) <= 1000 or len(s) == 1 for s in sizes.values())
+
+
 def test_toxicity_learns_and_copes_with_odd_rows(spark):
     # invented words; "grumf" stands for an insult
     texts = [f"calm words number {k} " + ("you grumf " if k % 4 == 0 else "") + "and more of it" for k in range(400)]
