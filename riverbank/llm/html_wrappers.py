@@ -247,7 +247,7 @@ def _outside_tag(tag: str) -> bool:
 
 @lru_cache(100_000)
 def _outside_name(key: str, tag: str, in_article: bool) -> bool:
-    """Whether an element's kind or names say that it is no part of an article; a header is one only inside of it."""
+    """Whether an element's kind or names say that it is no part of an article. A header found inside an article is part of it."""
     names = OUTSIDE_NAMES_IN_ARTICLE if in_article else OUTSIDE_NAMES
     return tag == "form" or (tag == "header" and not in_article) or (tag not in ("html", "body", "article", "main") and bool(names.search(key.partition(" ")[2])))
 
