@@ -15,6 +15,8 @@ ENDS_PARAGRAPH = frozenset("address article aside blockquote details div dl fiel
 #: An open element of the same kind ends where one of these begins.
 NOT_NESTED = frozenset("li dt dd tr td th option".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements that hold running text, not sections of a page.
+PROSE = HEADINGS | frozenset("p blockquote pre".split())
 
 def _words(*words: str) -> re.Pattern:
     """Matches any of the words in a class, id or role, also between hyphens."""

@@ -4,7 +4,8 @@ All rolling word 3-gram hashes of a text are joined with the positions at which
 templates have them. A quoted template puts its matches on one diagonal (text
 position minus template position); inserted or missing words shift later matches to
 a neighbouring one. Votes are counted per diagonal, neighbours are merged, and a
-span counts if it holds enough of its template.
+span counts if it holds enough of its template and the words that tell the template
+from similar ones.
 """
 
 from __future__ import annotations
@@ -42,14 +43,25 @@ def _gram_hashes(words: Column) -> Column:
     return F.transform(starts, lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(GRAM))))
 
 
+def _telling_grams(notice: str) -> list[list[int]]:
+    """For each group of words in braces, the positions of the grams that hold it whole. One of them must match."""
+    groups, start = [], None
+    for k, word in enumerate(notice.split()):
+        start = k if word[0] == "{" else start
+        if word[-1] == "}":
+            groups.append(list(range(max(0, k - GRAM + 1), min(start, len(notice.split()) - GRAM) + 1)))
+    return groups
+
+
 def _template_grams(spark, phrases: dict[str, str], notices: dict[str, str]) -> DataFrame:
     """One row per gram of each template; ``exact`` templates must match as a whole."""
-    rows = [(label, True, text.split()) for label, text in phrases.items()] + [(label, False, text.split()) for label, text in notices.items()]
+    rows = [(label, True, text) for label, text in phrases.items()] + [(label, False, text) for label, text in notices.items()]
     templates = spark.createDataFrame(
-        [(k, label, exact, words, len(words) - GRAM + 1) for k, (label, exact, words) in enumerate(rows)],
-        "template int, label string, exact boolean, words array<string>, grams int",
+        [(k, label, exact, text.translate({ord("{"): "", ord("}"): ""}).split(), _telling_grams(text)) for k, (label, exact, text) in enumerate(rows)],
+        "template int, label string, exact boolean, words array<string>, telling array<array<int>>",
     )
-    return templates.select("template", "label", "exact", "grams", F.posexplode(_gram_hashes(F.col("words"))).alias("template_at", "gram"))
+    grams = _gram_hashes(F.col("words"))
+    return templates.select("template", "label", "exact", "telling", F.size(grams).alias("grams"), F.posexplode(grams).alias("template_at", "gram"))
 
 
 def license_places(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES) -> DataFrame:
@@ -61,7 +73,7 @@ def license_places(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices:
     numbers the input rows.
 
     Phrases and notices are given by label as lower-case words separated by spaces,
-    three at least; phrases must match as a whole. Null and empty texts have no
+    three at least; phrases must match as a whole. Up to three words of a notice in braces must stand as they are. Null and empty texts have no
     words. Repeated rows and null ids are scanned each for itself. Other columns are
     ignored.
     """
@@ -76,7 +88,7 @@ def license_places(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices:
     rows = numbered.select("row", "doc_id", F.inline(grams))
     templates = F.broadcast(_template_grams(docs.sparkSession, phrases, notices))  # as large as the wording given
     hits = rows.join(templates, "gram", "left").where("gram is null or template is not null")
-    votes = hits.groupBy("row", "doc_id", "template", "label", "exact", "grams", (F.col("at") - F.coalesce("template_at", F.lit(0))).alias("diagonal")).agg(
+    votes = hits.groupBy("row", "doc_id", "template", "label", "exact", "telling", "grams", (F.col("at") - F.coalesce("template_at", F.lit(0))).alias("diagonal")).agg(
         F.min("at").alias("first_at"), F.max("at").alias("last_gram_at"),
         F.collect_set("template_at").alias("matched"),  # no longer than the template
     )
@@ -84,12 +96,13 @@ def license_places(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices:
     neighbours = Window.partitionBy("row", "template").orderBy("diagonal")
     apart = F.col("exact") | F.coalesce(F.col("diagonal") - F.lag("diagonal").over(neighbours) > SHIFT, F.lit(True))
     spans = votes.withColumn("apart", apart.cast("int")).withColumn("span", F.sum("apart").over(neighbours))
-    merged = spans.groupBy("row", "doc_id", "template", "label", "exact", "grams", "span").agg(
+    merged = spans.groupBy("row", "doc_id", "template", "label", "exact", "telling", "grams", "span").agg(
         F.min("first_at").alias("first_at"), F.max("last_gram_at").alias("last_gram_at"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("matched")))).alias("distinct_matches"),
+        F.array_distinct(F.flatten(F.collect_list("matched"))).alias("matched"),
     )
-    found = merged.withColumn("coverage", F.col("distinct_matches") / F.col("grams"))
-    least = F.when(F.col("exact"), 1.0).otherwise(COVERAGE)
+    told = F.forall("telling", lambda grams: F.arrays_overlap(grams, "matched"))
+    found = merged.withColumn("coverage", F.size("matched") / F.col("grams"))
+    least = F.when(F.col("exact"), 1.0).when(told, COVERAGE).otherwise(2.0)
     is_place = F.col("template").isNotNull()
     return found.where(~is_place | (F.col("coverage") >= least)).select(
         "row", "doc_id", F.when(~is_place, F.col("first_at")).alias("n_words"), "label", "exact",

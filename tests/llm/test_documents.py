@@ -151,6 +151,23 @@ def test_plan_uses_every_piece_and_little_more_than_the_least_sequences(lengths)
     assert sum(t for _, t in plan) <= 1.01 * least
 
 
+LGPL = "This library is free software; you can redistribute it and/or modify it under the terms of the GNU {} General Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+CC = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+
+
+@pytest.mark.parametrize(("label", "notice"), [
+    ("gpl-2", LGPL.format("", "2").replace("library", "program")), ("gpl-3", LGPL.format("", "3").replace("library", "program")),
+    ("lgpl-2.1", LGPL.format("Lesser", "2.1")), ("lgpl-3", LGPL.format("Lesser", "3")), ("agpl-3", LGPL.format("Affero", "3").replace("library", "program")),
+    ("cc-by", CC.format("")), ("cc-by-sa", CC.format("-ShareAlike")), ("cc-by-nd", CC.format("-NoDerivatives")), ("cc-by-nc", CC.format("-NonCommercial")),
+    ("cc-by-nc-sa", CC.format("-NonCommercial-ShareAlike")), ("cc-by-nc-nd", CC.format("-NonCommercial-NoDerivatives")),
+])
+def test_similar_licenses_are_told_apart(spark, label, notice):
+    words = notice.split()
+    edited = " ".join([*words[:4], "newly", *words[4:]])
+    docs = spark.createDataFrame([(1, notice), (2, f"See below. {notice} {notice}"), (3, edited)], "doc_id long, text string")
+    assert {r.labels for r in licenses.license_labels(docs).collect()} == {label}
+
+
 def test_licenses(spark):
     mit = licenses.NOTICES["mit"].split()
     texts = [

@@ -53,6 +53,40 @@ def test_what_a_single_page_holds_is_no_template_text(spark):
     assert texts == {k: f"Title {k} First {k}" + (" Quoted After it" if k == 5 else "") for k in range(12)}
 
 
+@pytest.mark.parametrize("pages", [9, 12, 40])
+@pytest.mark.parametrize("copies", [1, 19])
+def test_what_all_articles_say_is_kept(spark, pages, copies):
+    bodies = [f"<h1>Cake {k}</h1><p>Stir {k} eggs.</p><blockquote>Good</blockquote><p>Serves four people.</p>" for k in range(pages)]
+    rows = [(k, "http://a.example/", page(k, body=body), None, None, None) for k, body in enumerate(bodies)] + [(0, "http://a.example/", page(0, body=bodies[0]), None, None, None)] * (copies - 1)
+    found = html_wrappers.extract_main_text(spark.createDataFrame(rows, PAGES)).collect()
+    assert sorted((r.page_id, r.text) for r in found) == sorted((r[0], f"Cake {r[0]} Stir {r[0]} eggs. Good Serves four people.") for r in rows)
+
+
+@pytest.mark.parametrize("pages", [2, 9, 40])
+def test_where_nothing_marks_the_article_it_is_where_pages_differ(pages):
+    # an invented site whose elements and classes say nothing about their content
+    def markup(k):
+        quote = "<blockquote>Quoted</blockquote>" if k == 1 else ""
+        return (
+            "<div class=a><div class=b>Our site</div><ul><li>Home<li>News<li>About</ul><div class=c><div class=d><h2>Latest</h2></div>"
+            f"<div class=e><h1>Day {k}</h1>{quote}<div><p>It rained {k} times.</p></div><p>More tomorrow.</p></div></div><div class=b>Call us</div></div>"
+        )
+
+    trees = [html_wrappers.parse(markup(k)) for k in range(pages)]
+    wrapper = html_wrappers.as_parts(trees[0])
+    for tree in trees[1:]:
+        wrapper = html_wrappers.align(wrapper, html_wrappers.as_parts(tree))
+    for k in range(pages):
+        assert html_wrappers.main_text(markup(k), wrapper) == f"Day {k} " + "Quoted " * (k == 1) + f"It rained {k} times. More tomorrow."
+    alone = html_wrappers.as_parts(trees[0])
+    assert html_wrappers.main_text(markup(0), alone) == "Our site Home News About Latest Day 0 It rained 0 times. More tomorrow. Call us"
+
+
+def test_an_article_is_found_at_any_depth():
+    markup = "<div class=content>" * 300 + "<p>Links</p><article>News</article>"
+    assert html_wrappers.main_text(markup, html_wrappers.as_parts(html_wrappers.parse(markup))) == "News"
+
+
 @pytest.mark.parametrize(("markup", "text"), [
     ("<div class=content-sidebar-wrap><main><article><p>News</p></article></main><div class=sidebar><article>Teaser</article></div></div>", "News"),
     ("<div class=content-sidebar-wrap><main><p>News</p><div class=sidebar>Links</div></main></div>", "News"),
@@ -67,7 +101,7 @@ def test_what_a_single_page_holds_is_no_template_text(spark):
     ("<div class=site-header>Our site</div><header><h1>Title</h1></header><p>News</p>", "Title News"),
 ])
 def test_articles_are_found_in_elements_named_after_their_surroundings(markup, text):
-    assert html_wrappers.main_text(markup, html_wrappers.as_parts(html_wrappers.parse(markup)), 1) == text
+    assert html_wrappers.main_text(markup, html_wrappers.as_parts(html_wrappers.parse(markup))) == text
 
 
 @pytest.mark.parametrize("depth", [10, 100, 3000])
@@ -75,13 +109,13 @@ def test_deep_elements_end_where_their_tags_do(depth):
     menu = "<nav><div><ul><li>Menu</ul></div></nav><div class=comments><div><p>Reader</p></div></div>"
     nested = "<div>" * depth + f"<p>Deep</p>{menu}<p>News</p>" + "</div>" * depth
     for markup in (f"<div><article>{nested}<p>After</p></article><p>Imprint</p></div>", "<div>" * depth + f"<article><p>Deep</p>{menu}<p>News</p><p>After</p></article>Imprint" + "</div>" * depth):
-        assert html_wrappers.main_text(markup, html_wrappers.as_parts(html_wrappers.parse(markup)), 1) == "Deep News After"
+        assert html_wrappers.main_text(markup, html_wrappers.as_parts(html_wrappers.parse(markup))) == "Deep News After"
 
 
 def test_many_marked_elements_in_each_other():
     markup = "<div class=content>" * 3000 + "News"
     parts = html_wrappers.as_parts(html_wrappers.parse(markup))
-    assert html_wrappers.main_text(markup, html_wrappers.align(parts, parts), 20) == "News"
+    assert html_wrappers.main_text(markup, html_wrappers.align(parts, parts)) == "News"
 
 
 def test_wrapper_parts():
