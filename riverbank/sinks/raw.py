@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbank.catalog import normalise_path
@@ -38,14 +38,40 @@ def sink_raw_landing(df: DataFrame, path: str, load_id: str, partition_by: list[
 def land_once(df: DataFrame, path: str) -> str:
     """Write ``df`` to a folder of its own as Parquet, unless an earlier run completed it; returns the path.
 
-    A run that was cut short leaves no rows behind, so the next one writes them all.
+    What a run left there that was cut short, before or within its commit, is replaced as a whole.
     """
     path = normalise_path(path)
     if not path_exists(df.sparkSession, f"{path}/_SUCCESS"):
-        df.write.mode("append").parquet(path)
+        df.write.mode("overwrite").parquet(path)
     return path
 
 
+def land_page_files(pages: DataFrame, path: str, load_id: str) -> str:
+    """Write each page (``endpoint, url, offset, payload``) as a file of its own that holds just its payload; returns the path.
+
+    A file's place tells what it is: ``endpoint=<e>/load_id=<id>/url=<url>/offset=<n>``. ``pages`` is read more than
+    once, so it should be stored. Pages without a payload are left out.
+    """
+    path = normalise_path(path)
+    # The text writer ends each file with the line separator, which must not be empty: it is the payload's last character.
+    rows = pages.where("payload <> ''").select(
+        F.expr("substring(payload, 1, length(payload) - 1)").alias("value"), F.expr("right(payload, 1)").alias("end"),
+        "endpoint", F.lit(load_id).alias("load_id"), "url", "offset")
+    for (end,) in rows.select("end").distinct().collect():  # nearly always a closing brace
+        one_end = rows.where(F.col("end") == end).drop("end")
+        one_end.write.mode("append").partitionBy("endpoint", "load_id", "url", "offset").option("lineSep", end).text(path)
+    return path
+
+
+def read_page_files(spark: SparkSession, path: str) -> DataFrame:
+    """``payload, endpoint, load_id, url, offset`` of every page that landed under ``path``; none if nothing has."""
+    columns = "endpoint string, load_id string, url string, offset bigint"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], f"payload string, {columns}")
+    files = spark.read.schema(f"value string, {columns}").text(path, wholetext=True)
+    return files.withColumnRenamed("value", "payload")
+
+
 def sink_text_table(df: DataFrame, path: str, few_files: bool = True) -> str:
     """Append all-text rows under ``path`` as Parquet; ``few_files`` lets adaptive execution size the files."""
     path = normalise_path(path)

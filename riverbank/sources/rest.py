@@ -2,8 +2,8 @@
 
 The plan is a DataFrame (endpoint x year x round -> URL). Executors fetch: each
 plan row is one request whose pages are fetched in order, offset 0 first,
-continuing while the last page's total exceeds ``offset + page_size``. The
-fetch function is a plain picklable callable ``fetch(url, offset, limit) ->
+continuing while the last page's total exceeds ``offset + page_size``. Single pages can be
+fetched too, for a landing that lacks only some. The fetch function is a plain picklable callable ``fetch(url, offset, limit) ->
 (status, payload)``, so tests can back it with files and production uses
 ``http_fetch``. Concurrency, and so the request rate, is bounded by the number
 of fetch partitions and an optional pause between requests in each task.
@@ -83,7 +83,7 @@ def page_fetcher(fetch: Fetch, page_size: int = PAGE_SIZE, pause: float = 0.0):
     """Build ``pages(url) -> [(offset, status, payload), ...]`` for one request.
 
     Pages are fetched in order from offset 0 while the last page's total
-    exceeds ``offset + page_size``; a failed fetch ends the request. ``pause``
+    exceeds ``offset + page_size``; a failed fetch or an empty answer ends the request. ``pause``
     seconds pass before every fetch, so a task's rate is bounded. Everything
     it needs is defined inside, so executors run it without importing this package.
     """
@@ -113,9 +113,10 @@ def page_fetcher(fetch: Fetch, page_size: int = PAGE_SIZE, pause: float = 0.0):
             if pause:
                 time.sleep(pause)
             status, payload = fetch(url, offset, page_size)
-            yield offset, status, payload if status == "ok" else None
-            if status != "ok":
+            if status != "ok" or not payload:
+                yield offset, "failed", None
                 return
+            yield offset, "ok", payload
             total = reported_total(payload)
             if total is None or total <= offset + page_size:
                 return
@@ -146,3 +147,24 @@ def fetch_paged_api(plan: DataFrame, fetch: Fetch, page_size: int = PAGE_SIZE, m
 
     spread = plan.repartition(max_concurrency, "url")
     return spread.mapInPandas(fetch_partition, FETCH_SCHEMA)
+
+
+def fetch_pages(pages: DataFrame, fetch: Fetch, page_size: int = PAGE_SIZE, max_concurrency: int = 8, pause: float = 0.01) -> DataFrame:
+    """Fetch single pages (``endpoint, url, offset``): the same columns with ``status`` and ``payload``, a row per page.
+
+    A page that fails, or whose answer is empty, doesn't keep others of its request from being fetched. Concurrency is bounded as in ``fetch_paged_api``.
+    """
+
+    def fetch_partition(batches):
+        import time
+
+        for batch in batches:
+            for k in range(len(batch)):
+                row = batch.iloc[k : k + 1]
+                time.sleep(pause)
+                status, payload = fetch(row["url"].iloc[0], int(row["offset"].iloc[0]), page_size)
+                good = status == "ok" and bool(payload)
+                yield row.assign(status="ok" if good else "failed", payload=payload if good else None)
+
+    spread = pages.select("endpoint", "url", "offset").repartition(max_concurrency, "url", "offset")
+    return spread.mapInPandas(fetch_partition, "endpoint string, url string, offset bigint, status string, payload string")

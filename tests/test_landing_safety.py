@@ -12,6 +12,7 @@ from riverbank.catalog import Lakehouse
 from riverbank.functions.pages import parse_page
 from riverbank.functions.text import parse_long, parse_plain_double
 from riverbank.plans import cdc
+from riverbank.sinks.raw import land_once
 from riverbank.sources.rest import page_fetcher
 from riverbank.sources.json_spool import scan_json_events
 from riverbank.streaming.slot_stream import read_slot_stream, stream_slot_decode
@@ -62,6 +63,14 @@ def test_a_repeated_drain_lands_once_and_quoted_tables_keep_their_rows(spark, sc
     assert sorted((r.table_name, r.id) for r in landed.collect()) == [('f."My Table"', "2"), ("f.t", "1")]
 
 
+def test_a_drain_cut_short_in_its_commit_is_landed_once_by_the_next_run(spark, scratch):
+    rows = spark.range(3).repartition(3)
+    for cut in (lambda folder: os.remove(f"{folder}/_SUCCESS"), lambda folder: [os.remove(f) for f in (f"{folder}/_SUCCESS", *glob.glob(f"{folder}/part-*")[:2])]):
+        land_once(rows, f"{scratch}/drain")
+        cut(f"{scratch}/drain")
+        assert sorted(r.id for r in spark.read.parquet(land_once(rows, f"{scratch}/drain")).collect()) == [0, 1, 2]
+
+
 def test_replication_without_changes_yet(spark, data_dir, scratch):
     lakehouse = Lakehouse(scratch)
     spark.read.parquet(f"{data_dir}/sf0.001/customer_dumps.parquet").drop("file_name").write.parquet(

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from riverbank.catalog import Lakehouse
 from riverbank.operators import pages as P
-from riverbank.plans.api import land_api_pages
+from riverbank.plans.api import land_api_pages, resume_api_landing
+from riverbank.plans.racing import lap_times
 from riverbank.sources.rest import plan_api_requests
 
 PAGE_DDL = "file_name string, request_url string, request_offset bigint, request_limit int, fetched_at timestamp, payload string"
@@ -82,6 +85,79 @@ def test_fetch_and_land_follows_totals(spark, scratch):
                    ("ults.json", 0, "ok", 2500), ("ults.json", 1000, "ok", 2500), ("ults.json", 2000, "ok", 2500)]
 
 
+def test_landed_files_hold_the_payloads_and_a_resumed_landing_fetches_what_is_missing(spark, scratch):
+    # Made-up answers: pages of several lines, one cut off, one that fails at first, and an empty one.
+    import glob
+    import json
+
+    lakehouse = Lakehouse(scratch)
+    calls = f"{scratch}/calls"
+    spark.createDataFrame([], "url string").write.parquet(calls)  # only makes the folder
+
+    def answers(broken):
+        def fetch(url, offset, limit):
+            import json
+            import uuid
+
+            with open(f"{calls}/{uuid.uuid4().hex}.call", "w", encoding="utf-8") as file:
+                file.write(f"{url[-6:-5]}{offset}")
+            if (url[-6:-5], offset) in broken:
+                return broken[url[-6:-5], offset]
+            return "ok", json.dumps({"MRData": {"total": "3500", "offset": offset, "é": 1}}, indent=1, ensure_ascii=False) + "\n" * (offset == 1000)
+
+        return fetch
+
+    def called():
+        made = {open(name, encoding="utf-8").read() for name in glob.glob(f"{calls}/*.call")}
+        new = made - known
+        known.update(made)
+        return new
+
+    known = set()
+    plan = spark.createDataFrame([("results", 2020, None, f"{ROOT}/2020/{k}.json") for k in "abc"] * 2, "endpoint string, year int, round int, url string")
+    land_api_pages(spark, lakehouse, plan.where("url like '%a.json'"), answers({("a", 2000): ("failed", None)}), load_id="24-01-01")
+    assert called() == {"a0", "a1000", "a2000"}
+    files = glob.glob(f"{scratch}/raw/api/endpoint=results/load_id=24-01-01/*/offset=1000/part-*")
+    assert [open(name, "rb").read() for name in files] == [json.dumps({"MRData": {"total": "3500", "offset": 1000, "é": 1}}, indent=1, ensure_ascii=False).encode() + b"\n"]
+
+    known.clear()
+    called()
+    broken = {("a", 2000): ("ok", '{"MRData": {"total": '), ("b", 1000): ("ok", ""), ("c", 0): ("failed", None)}
+    for load, before in (("24-01-02", "landed fetched fetched"), ("24-01-03", "landed landed landed")):
+        for name in glob.glob(f"{calls}/*.call"):
+            open(name, "w", encoding="utf-8").close()
+        known.clear()
+        found = {(r.request_url[-6], r.request_offset): r for r in resume_api_landing(spark, lakehouse, plan, answers(broken), load_id=load).collect()}
+        asked = called() - {""}
+        assert {key for key, r in found.items() if r.status == "failed"} == set(broken)
+        assert [found["a", 0].status, found["a", 3000].status, found["b", 0].status] == before.split()
+        assert all((r.total, json.loads(r.payload)["MRData"]["offset"]) == (3500, key[1]) for key, r in found.items() if key not in broken)
+        assert len(found) == 9
+        assert asked == ({"a2000", "a3000", "b0", "b1000", "b2000", "b3000", "c0"} if load == "24-01-02" else {"a2000", "b1000", "c0"})
+
+
+def test_offsets_of_a_huge_total_are_spread_over_tasks(spark):
+    offsets = P.follow_up_requests(spark.createDataFrame([page(f"{ROOT}/2020/results.json", 0, '"10000000000"', 1)], PAGE_DDL))
+    row = offsets.agg(F.count("*"), F.min("request_offset"), F.max("request_offset"), F.count_distinct("request_offset")).first()
+    assert tuple(row) == (9_999_999, 1000, 9_999_999_000, 9_999_999)
+    assert offsets.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_a_repeated_key_is_no_error_and_a_line_break_no_digit(spark):
+    rows = [page("u", 0, '"7", "a": {"b": 1, "b": 2}', 1), page("u", 0, '"5\\n"', 1)]
+    assert [r.total for r in P.page_totals(spark.createDataFrame(rows, PAGE_DDL)).collect()] == [7, None]
+    assert [r.reason for r in P.bad_pages(spark.createDataFrame(rows, PAGE_DDL)).collect()] == ["no_total"]
+
+
+def test_a_lap_of_very_many_minutes_has_no_time(spark):
+    # made-up lap times
+    laps = ['{"driverId": "x", "time": "9999999999999999:00.000"}', '{"driverId": "x", "time": "1:02.003"}']
+    payload = '{"MRData": {"RaceTable": {"Laps": [%s]}}}' % ",".join(laps)
+    pages = spark.createDataFrame([("laps", 2020, 1, payload)], "endpoint string, year int, round int, payload string")
+    row = lap_times(pages).first()
+    assert (row.laps, row.best_ms, row.mean_ms) == (2, 62003, 62003)
+
+
 def test_latest_pages_and_gaps_match_model_on_odd_table(spark, data_dir):
     import json
 
