@@ -26,7 +26,7 @@ from riverbank.operators.schema import OPERATION_COLUMN, TableSpec, customers_sp
 from riverbank.plans.ledger import read_landed
 from riverbank.session import path_exists, work_lakehouse
 from riverbank.streaming.files import ANY_AGE, landed_table_path
-from riverbank.streaming.replica import ReplicaStore, run_stream_into_replica, stream_change_files
+from riverbank.streaming.replica import Replica, run_stream_into_replica, stream_change_files
 
 log = logging.getLogger(__name__)
 
@@ -50,14 +50,14 @@ def typed_change_rows(spark: SparkSession, tables_dir: str, spec: TableSpec) ->
     return C.typed_changes(read_landed(spark, tables_dir, CHANGES[spec.table]), spec)
 
 
-def bootstrap_replica(spark: SparkSession, tables_dir: str, spec: TableSpec, lakehouse: Lakehouse) -> ReplicaStore:
+def bootstrap_replica(spark: SparkSession, tables_dir: str, spec: TableSpec, lakehouse: Lakehouse) -> Replica:
     """Create or replace the replica table from the newest dump."""
-    store = ReplicaStore(spark, lakehouse, spec)
+    store = Replica(spark, lakehouse, spec)
     store.bootstrap(bootstrap_rows(spark, tables_dir, spec))
     return store
 
 
-def increment_replica(spark: SparkSession, tables_dir: str, store: ReplicaStore, lakehouse: Lakehouse,
+def increment_replica(spark: SparkSession, tables_dir: str, store: Replica, lakehouse: Lakehouse,
                       max_files_per_trigger: int | None = None) -> int:
     """Stream the landed change files into the replica; every available file, then stop."""
     spec = store.spec
@@ -68,7 +68,7 @@ def increment_replica(spark: SparkSession, tables_dir: str, store: ReplicaStore,
 
 def replicate(spark: SparkSession, tables_dir: str, spec: TableSpec, lakehouse: Lakehouse) -> str:
     """Replication entry point: bootstrap when no replica exists, else apply landed changes. Never both."""
-    store = ReplicaStore(spark, lakehouse, spec)
+    store = Replica(spark, lakehouse, spec)
     if store.exists():
         increment_replica(spark, tables_dir, store, lakehouse)
         return "increment"
@@ -106,7 +106,7 @@ def transaction_latest_changes(spark: SparkSession, tables_dir: str) -> DataFram
     return _latest(spark, tables_dir, TRANSACTIONS)
 
 
-def _increment(spark: SparkSession, tables_dir: str, spec: TableSpec, purpose: str) -> ReplicaStore:
+def _increment(spark: SparkSession, tables_dir: str, spec: TableSpec, purpose: str) -> Replica:
     lakehouse = work_lakehouse(spark, purpose)
     store = bootstrap_replica(spark, tables_dir, spec, lakehouse)
     increment_replica(spark, tables_dir, store, lakehouse)
@@ -206,12 +206,12 @@ def transaction_dump_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
                       compared=["data_movimento", "valor", "cliente_id"], reported=["valor"])
 
 
-def _replicate_twice(spark: SparkSession, tables_dir: str, spec: TableSpec, purpose: str) -> ReplicaStore:
+def _replicate_twice(spark: SparkSession, tables_dir: str, spec: TableSpec, purpose: str) -> Replica:
     lakehouse = work_lakehouse(spark, purpose)
     first = replicate(spark, tables_dir, spec, lakehouse)
     second = replicate(spark, tables_dir, spec, lakehouse)
     log.info("%s runs: %s, %s", spec.table, first, second)
-    return ReplicaStore(spark, lakehouse, spec)
+    return Replica(spark, lakehouse, spec)
 
 
 def replicate_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -671,7 +671,7 @@ def replicate_from_raw(spark: SparkSession, lakehouse: Lakehouse, spec: TableSpe
 
     from riverbank.sources.snapshots import scan_snapshot
 
-    store = ReplicaStore(spark, lakehouse, spec)
+    store = Replica(spark, lakehouse, spec)
     if not store.exists():
         store.bootstrap(scan_snapshot(spark, lakehouse.raw(dataset, "full_load", spec.table), spec))
         return "bootstrap"

@@ -41,14 +41,30 @@ def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish_table(history, "silver", "postgres_customer_history", "customer-history")
 
 
+def keep_newest_versions(spark: SparkSession, table: str, keep: int) -> None:
+    """Drop all but the ``keep`` greatest versions of a managed table that is partitioned by ``version``, with their files."""
+    versions = sorted(row.version for row in spark.table(table).select("version").distinct().collect())
+    for version in versions[: -max(1, keep)]:
+        spark.sql(f"ALTER TABLE {table} DROP PARTITION (version = {version})")
+
+
 def customer_replica_prune(spark: SparkSession, tables_dir: str, keep: int = 2) -> DataFrame:
-    """Merge the landed changes month by month, keep the newest versions only, and return the rows of those."""
-    store = cdc.bootstrap_replica(spark, tables_dir, cdc.CUSTOMERS, work_lakehouse(spark, "customer-prune"))
+    """Merge the landed changes month by month, store the replica after each, keep the newest versions, and return their rows."""
+    lakehouse = work_lakehouse(spark, "customer-versions")
+    replica = cdc.bootstrap_replica(spark, tables_dir, cdc.CUSTOMERS, lakehouse)
+    table = f"{lakehouse.bronze}.customer_versions_{lakehouse.root[-12:]}"  # one of this run's own
+
+    def store(version: int) -> None:
+        replica.read().withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").saveAsTable(table)
+
+    store(0)
     changes = cdc.typed_change_rows(spark, tables_dir, cdc.CUSTOMERS).withColumn("month", F.substring(FILE_COLUMN, 1, 5))
-    for row in changes.select("month").distinct().orderBy("month").collect():  # calendar months
-        store.apply(changes.where(F.col("month") == row.month), row.month)
-    store.prune(keep)
-    return store.read_versions()
+    months = [row.month for row in changes.select("month").distinct().orderBy("month").collect()]
+    for number, month in enumerate(months, 1):
+        replica.apply(changes.where(F.col("month") == month).drop("month"), "months", number)
+        store(number)
+        keep_newest_versions(spark, table, keep)
+    return spark.table(table).select("version", *cdc.CUSTOMERS.replica_columns)
 
 
 def dump_differences(replica: DataFrame, dumps: DataFrame, changes: DataFrame, spec: TableSpec) -> DataFrame:

@@ -1,222 +1,118 @@
 """Keyed replica tables kept current by checkpointed change streams.
 
-Storage: a replica is an external Parquet table whose catalog entry points at
-its newest complete version folder ``<table path>/v=<seq>-upto<n>-<tag>``
-(committed once Spark writes ``_SUCCESS``). Readers never see a half-written
-version, and a failed job leaves the previous version in place. Where the
-table format supports ``MERGE INTO`` this is the place to use it instead.
-
-Merge on read: a micro-batch does not rewrite the replica. It ranks its
-changes, keeps one winner per key, and appends those winners to the change log
-``<table path>/pending/seq=<n>-<tag>`` (work proportional to the batch). A
-compaction at the end of a run folds every pending batch into the last
-version in batch order, in one pass, and switches the table to the result.
-``read_current`` gives the same fold without compacting.
-
-Exactly-once: ``foreachBatch`` may replay a batch after a failure. A batch's
-tag names the stream's checkpoint and the batch id, so a replayed batch finds
-its change-log entry committed and is skipped. Every write attempt gets its
-own folder, and only folders with ``_SUCCESS`` count, so an attempt cut short
-by a failure is ignored and never blocks the retry.
-
-Restarts: the session catalog may forget the table (an in-memory catalog does).
-``ReplicaStore.exists`` looks at storage too and re-registers the newest
-committed version before callers decide between bootstrap and increment.
+A replica is one Parquet table, partitioned by a hash of the key. A batch of changes
+rewrites only the buckets that hold its keys, by dynamic partition overwrite, so the
+work of a batch grows with what it touches. Where the table format supports ``MERGE
+INTO`` this is the place to use it instead.
+
+Every bucket also holds one marker row, which names the last batch applied to it from
+each stream. After a failure ``foreachBatch`` may repeat a batch of which some buckets
+were already replaced: those are left as they are, and the others get it now. The
+catalog knows the replica as a view without the markers.
 """
 
 from __future__ import annotations
 
 import hashlib
-import re
-import uuid
-from functools import reduce
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from riverbank.catalog import Lakehouse, layer_table_name, point_table_at, table_location
+from riverbank.catalog import Lakehouse, ensure_layer, layer_table_name
 from riverbank.operators.changes import latest_per_key, merge_changes, typed_changes
-from riverbank.operators.schema import OPERATION_COLUMN, TableSpec
+from riverbank.operators.schema import TableSpec
+from riverbank.session import ensure_checkpoint_dir, path_exists
 from riverbank.streaming.files import ANY_AGE
 
-VERSION_DIR = re.compile(r"^v=(\d{6})-upto(\d{9})-(.+)-[0-9a-f]{8}$")
-PENDING_DIR = re.compile(r"^seq=(\d{9})-(.+)-[0-9a-f]{8}$")
-ORDER = "_batch_order"
+BUCKET, APPLIED = "key_bucket", "applied_batches"
 POLL_COLUMN = "_poll"
 
 
-class _Storage:
-    """Minimal listing and existence checks on the table's file system (local, HDFS or object store)."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        jvm = spark.sparkContext._jvm
-        self._path = jvm.org.apache.hadoop.fs.Path(path)
-        self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        self._jvm = jvm
-
-    def committed(self, sub: str, pattern: re.Pattern) -> list[tuple[tuple, str]]:
-        """Committed folders under ``<path>/<sub>`` whose names match, as (groups, full path), sorted."""
-        folder = self._jvm.org.apache.hadoop.fs.Path(self._path, sub) if sub else self._path
-        if not self._fs.exists(folder):
-            return []
-        out = []
-        for status in self._fs.listStatus(folder):
-            if not status.isDirectory():
-                continue
-            m = pattern.match(status.getPath().getName())
-            success = self._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if m and self._fs.exists(success):
-                out.append((m.groups(), status.getPath().toString()))
-        return sorted(out)
-
-    def delete(self, path: str, but: str | None = None) -> None:
-        """Delete a folder, or only its files other than those with ``but`` in their names."""
-        folder = self._jvm.org.apache.hadoop.fs.Path(path)
-        if but is None:
-            self._fs.delete(folder, True)
-            return
-        for status in self._fs.listStatus(folder):
-            if but not in status.getPath().getName():
-                self._fs.delete(status.getPath(), False)
-
-
-class ReplicaStore:
-    """One replica table: bootstrap, staged batches, compaction, restart recovery and reads."""
-
-    def __init__(self, spark: SparkSession, lakehouse: Lakehouse, spec: TableSpec, insert_updates: bool = False):
+class Replica:
+    """One replica table: created from a dump, then kept current batch by batch.
+
+    ``buckets`` counts when the replica is created; size it so that a bucket is a few hundred megabytes. Later runs
+    read the number from the table.
+    """
+
+    def __init__(self, spark: SparkSession, lakehouse: Lakehouse, spec: TableSpec, insert_updates: bool = False, buckets: int = 16):
         self.spark = spark
         self.spec = spec
         self.insert_updates = insert_updates
+        self.buckets = buckets
         self.name = layer_table_name(lakehouse.bronze, spec.database, spec.table)
         self.path = lakehouse.table_path(lakehouse.bronze, spec.formatted)
-        self.database_path = lakehouse.database_path(lakehouse.bronze)
-        self._made: set[str] = set()  # names of folders written through this object
+        self._layer = (lakehouse.bronze, lakehouse.database_path(lakehouse.bronze))
 
-    # ------------------------------------------------------------ state
+    def exists(self) -> bool:
+        """Whether the replica was created; the catalog is told again, as a new session's may not know it."""
+        if not path_exists(self.spark, f"{self.path}/_SUCCESS"):
+            return False
+        self._register()
+        return True
 
-    def _storage(self, spark: SparkSession | None = None) -> _Storage:
-        return _Storage(spark or self.spark, self.path)
+    def _register(self) -> None:
+        ensure_layer(self.spark, *self._layer)
+        columns = ", ".join(f"`{c}`" for c in self.spec.replica_columns)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS SELECT {columns} FROM parquet.`{self.path}` WHERE {APPLIED} IS NULL")
 
-    def _versions(self, spark: SparkSession | None = None) -> list[tuple[int, int, str, str]]:
-        """Committed versions as (seq, last batch folded in, tag, path), oldest first."""
-        found = self._storage(spark).committed("", VERSION_DIR)
-        return [(int(g[0]), int(g[1]), g[2], p) for g, p in found]
+    def _stored(self, spark: SparkSession) -> DataFrame:
+        """Rows and markers. Data rows have no applied batches."""
+        fields = [f for f in self.spec.schema.fields if f.name in self.spec.replica_columns]
+        extra = [T.StructField(APPLIED, T.MapType(T.StringType(), T.LongType())), T.StructField(BUCKET, T.StringType())]
+        return spark.read.schema(T.StructType(fields + extra)).parquet(self.path)
 
-    def _pending(self, spark: SparkSession | None = None) -> list[tuple[int, str, str]]:
-        """Committed change-log batches as (seq, tag, path), oldest first."""
-        found = self._storage(spark).committed("pending", PENDING_DIR)
-        return [(int(g[0]), g[1], p) for g, p in found]
+    def _bucket(self, buckets: int) -> Column:
+        """Name of a key's bucket, such as ``3-of-16``; rows without a key share one."""
+        return F.concat(F.pmod(F.xxhash64(self.spec.key), F.lit(buckets)).cast("string"), F.lit(f"-of-{buckets}"))
 
-    def exists(self) -> bool:
-        """True when a committed version exists; re-registers the newest one in the catalog if needed."""
-        versions = self._versions()
-        if not versions:
-            return False
-        newest = versions[-1][3]
-        current = table_location(self.spark, self.name)
-        if current is None or current.rstrip("/") != newest.rstrip("/"):
-            point_table_at(self.spark, self.name, newest, database_location=self.database_path)
-        return True
+    def _write(self, rows: DataFrame, markers: DataFrame, mode: str) -> None:
+        data = rows.select(*self.spec.replica_columns).withColumn(BUCKET, self._bucket(self.buckets))
+        both = data.unionByName(markers, allowMissingColumns=True)
+        both.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(BUCKET).parquet(self.path)
 
     def read(self, spark: SparkSession | None = None) -> DataFrame:
-        """The replica as of its newest committed version (call ``compact`` first to include staged batches)."""
-        spark = spark or self.spark
-        spark.catalog.refreshTable(self.name)
-        return spark.table(self.name)
-
-    def read_current(self, spark: SparkSession | None = None) -> DataFrame:
-        """The replica with every staged batch folded in, without writing anything."""
-        spark = spark or self.spark
-        base = self.read(spark)
-        folded = self._versions(spark)[-1][1]
-        paths = [p for seq, _, p in self._pending(spark) if seq > folded]
-        if not paths:
-            return base
-        pending = spark.read.parquet(*paths)
-        return merge_changes(base, pending, self.spec, poll=ORDER, insert_updates=self.insert_updates, ranked=True)
-
-    def read_versions(self) -> DataFrame:
-        """All rows of every version still stored, with its number."""
-        stored = [self.spark.read.parquet(path).select(F.lit(number).alias("version"), "*") for number, _, _, path in self._versions()]
-        return reduce(DataFrame.unionByName, stored)
-
-    # ------------------------------------------------------------ writes
-
-    def _commit(self, df: DataFrame, folded: int, tag: str, spark: SparkSession) -> str:
-        versions = self._versions(spark)
-        seq = versions[-1][0] + 1 if versions else 0
-        location = f"{self.path}/v={seq:06d}-upto{folded:09d}-{tag}-{_attempt()}"
-        self._made.add(location.rpartition("/")[2])
-        df.select(*self.spec.replica_columns).write.mode("errorifexists").parquet(location)
-        point_table_at(spark, self.name, location, database_location=self.database_path)
-        return location
-
-    def bootstrap(self, rows: DataFrame, tag: str = "bootstrap") -> str:
-        """Create or replace the replica with ``rows`` (typed replica columns); earlier staged batches are ignored."""
-        spark = rows.sparkSession
-        pending = self._pending(spark)
-        return self._commit(rows, pending[-1][0] if pending else 0, tag, spark)
-
-    def stage(self, changes: DataFrame, tag: str, *, position: str | None = None, poll: str | None = None) -> bool:
-        """Append one batch's winning change per key (per key and poll with ``poll``) to the change log.
-
-        Work is proportional to the batch. Returns False when a batch with this tag is already staged.
-        """
-        spark = changes.sparkSession
-        pending = self._pending(spark)
-        if any(done_tag == tag for _, done_tag, _ in pending):
-            return False
-        seq = pending[-1][0] + 1 if pending else 1
-        winners = latest_per_key(changes, self.spec, position, per=[poll] if poll else None)
-        within = F.coalesce(F.col(poll).cast("string"), F.lit("")) if poll else F.lit("")
-        order = F.concat(F.lit(f"{seq:09d}|"), within).alias(ORDER)
-        staged = winners.select(*self.spec.replica_columns, OPERATION_COLUMN, order)
-        name = f"seq={seq:09d}-{tag}-{_attempt()}"
-        self._made.add(name)
-        staged.write.mode("errorifexists").parquet(f"{self.path}/pending/{name}")
-        return True
+        """The replica's current rows."""
+        return self._stored(spark or self.spark).where(F.col(APPLIED).isNull()).select(*self.spec.replica_columns)
 
-    def compact(self, spark: SparkSession | None = None, tag: str = "compact") -> str | None:
-        """Fold every staged batch newer than the last version into a new version, in batch order."""
-        spark = spark or self.spark
-        versions = self._versions(spark)
-        folded = versions[-1][1]
-        newer = [(seq, p) for seq, _, p in self._pending(spark) if seq > folded]
-        if not newer:
-            return None
-        merged = merge_changes(self.read(spark), spark.read.parquet(*[p for _, p in newer]), self.spec,
-                               poll=ORDER, insert_updates=self.insert_updates, ranked=True)
-        return self._commit(merged, newer[-1][0], tag, spark)
-
-    def apply(self, changes: DataFrame, tag: str, *, position: str | None = None,
-              poll: str | None = None) -> str | None:
-        """Stage one batch and compact at once; a batch whose tag is already staged changes nothing new."""
-        self.stage(changes, tag, position=position, poll=poll)
-        return self.compact(changes.sparkSession, tag)
-
-
-    def prune(self, keep: int = 2) -> None:
-        """Delete all but the newest ``keep`` versions, and the rows of batches merged into the newest one.
-
-        Only what was written through this object goes. A merged batch leaves an empty committed folder, so
-        that its tag stays known and a replay is not applied again. Landed change files are never touched.
-        """
-        storage, versions = self._storage(), self._versions()
-        for *_, path in versions[: -max(1, keep)]:
-            if path.rpartition("/")[2] in self._made:
-                storage.delete(path)
-        for number, _, path in self._pending():
-            if number <= versions[-1][1] and path.rpartition("/")[2] in self._made:
-                storage.delete(path, but="_SUCCESS")
+    def bootstrap(self, rows: DataFrame) -> None:
+        """Create or replace the replica with ``rows`` (typed replica columns). No batch counts as applied."""
+        numbers = rows.sparkSession.range(self.buckets)
+        name = F.concat(F.col("id").cast("string"), F.lit(f"-of-{self.buckets}"))
+        self._write(rows, numbers.select(name.alias(BUCKET), F.create_map().cast("map<string,bigint>").alias(APPLIED)), "static")
+        self._register()
 
+    def apply(self, changes: DataFrame, stream: str, batch: int, *, position: str | None = None, poll: str | None = None) -> int:
+        """Merge one batch of typed changes; returns the number of buckets rewritten.
 
-def _attempt() -> str:
-    """Suffix that gives each write attempt its own folder; an attempt cut short never blocks a retry."""
-    return uuid.uuid4().hex[:8]
+        Each key's winner counts, by ``position`` or else by time; with ``poll``, one per key and poll in the order of polls.
+        ``stream`` and the rising number ``batch`` tell whether a bucket already has the batch.
+        """
+        spark = changes.sparkSession
+        ensure_checkpoint_dir(spark)
+        stored = self._stored(spark)
+        self.buckets = int(stored.select(BUCKET).first()[0].rpartition("-")[2])
+        winners = latest_per_key(changes, self.spec, position, per=[poll] if poll else None)
+        winners = winners.withColumn(BUCKET, self._bucket(self.buckets)).checkpoint()  # read several times
+        touched = [row[0] for row in winners.select(BUCKET).distinct().collect()]  # no more than there are buckets
+        markers = stored.where(F.col(BUCKET).isin(touched) & F.col(APPLIED).isNotNull()).select(BUCKET, APPLIED)
+        lacks = F.coalesce(F.try_element_at(APPLIED, F.lit(stream)) < batch, F.lit(True))
+        waiting = [row[0] for row in markers.where(lacks).select(BUCKET).collect()]
+        if not waiting:
+            return 0
+        here = F.col(BUCKET).isin(waiting)
+        target = stored.where(here & F.col(APPLIED).isNull()).select(*self.spec.replica_columns)
+        merged = merge_changes(target, winners.where(here).drop(BUCKET), self.spec, poll=poll, insert_updates=self.insert_updates, ranked=True)
+        others = F.map_filter(APPLIED, lambda name, _: name != stream)
+        applied = F.map_concat(others, F.create_map(F.lit(stream), F.lit(batch).cast("bigint")))
+        self._write(merged, markers.where(here).select(BUCKET, applied.alias(APPLIED)), "dynamic")
+        return len(waiting)
 
 
 def checkpoint_tag(checkpoint: str) -> str:
-    """Short stable name of a stream checkpoint, used in version tags."""
+    """Short stable name of a stream checkpoint, used to tell streams apart."""
     return hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:10]
 
 
@@ -237,29 +133,33 @@ def stream_change_files(spark: SparkSession, path: str, spec: TableSpec, *, file
     return df
 
 
-def run_stream_into_replica(stream: DataFrame, store: ReplicaStore, checkpoint: str, *,
-                            transform=None, position: str | None = None, poll: str | None = None,
-                            markers: tuple[str, ...] | None = None) -> int:
-    """Stage every available change in checkpointed micro-batches, wait, then compact once and refresh.
+def run_stream_into_replicas(stream: DataFrame, checkpoint: str, batches_for: Callable[[DataFrame], list[tuple[Replica, DataFrame]]], *,
+                             position: str | None = None, poll: str | None = None) -> int:
+    """Apply every available change in checkpointed micro-batches, and wait; returns the number of micro-batches.
 
-    Returns the number of micro-batches run. ``transform`` may reshape each
-    batch before typing (for example, route decoded log lines to this table).
+    ``batches_for`` gives the replicas to update from a micro-batch, each with its typed changes.
     """
-    tag = checkpoint_tag(checkpoint)
-    batches = []
-
-    def stage_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = transform(batch) if transform else batch
-        store.stage(typed_changes(rows, store.spec, markers), f"{tag}-b{batch_id}", position=position, poll=poll)
-        batches.append(batch_id)
-
-    query = (
-        stream.writeStream.foreachBatch(stage_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    tag, done = checkpoint_tag(checkpoint), []
+
+    def apply_batch(batch: DataFrame, number: int) -> None:
+        kept = batch.persist()
+        try:
+            for replica, changes in batches_for(kept):
+                replica.apply(changes, tag, number, position=position, poll=poll)
+        finally:
+            kept.unpersist()
+        done.append(number)
+
+    query = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
-    store.compact(store.spark, f"{tag}-run")
-    store.spark.catalog.refreshTable(store.name)
-    return len(batches)
+    return len(done)
+
+
+def run_stream_into_replica(stream: DataFrame, replica: Replica, checkpoint: str, *, transform=None, position: str | None = None,
+                            poll: str | None = None, markers: tuple[str, ...] | None = None) -> int:
+    """``run_stream_into_replicas`` for one replica. ``transform`` may reshape each batch before typing."""
+
+    def batches_for(batch: DataFrame) -> list[tuple[Replica, DataFrame]]:
+        return [(replica, typed_changes(transform(batch) if transform else batch, replica.spec, markers))]
+
+    return run_stream_into_replicas(stream, checkpoint, batches_for, position=position, poll=poll)

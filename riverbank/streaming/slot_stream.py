@@ -3,9 +3,8 @@
 ``stream_slot_decode`` decodes new log lines into an append-only Parquet sink;
 the file sink's own commit log makes each input line appear once, however
 often the job stops and restarts. ``stream_log_into_replicas`` routes decoded
-changes per source table and stages each table's winners (greatest log
-position per key) in that replica's change log within the same micro-batch;
-each replica is compacted once when the stream has drained.
+changes per source table and merges each table's winners (greatest log
+position per key) into its replica within the same micro-batch.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from pyspark.sql import types as T
 from riverbank.operators.slot import decode_slot_changes, slot_row_changes, typed_log_changes
 from riverbank.session import path_exists
 from riverbank.streaming.files import ANY_AGE
-from riverbank.streaming.replica import ReplicaStore, checkpoint_tag
+from riverbank.streaming.replica import Replica, run_stream_into_replicas
 
 SLOT_SCHEMA = T.StructType([
     T.StructField("lsn", T.StringType()),
@@ -51,33 +50,15 @@ def stream_slot_decode(stream: DataFrame, sink_path: str, checkpoint: str) -> Da
     return spark.read.schema(decoded.schema).parquet(sink_path)
 
 
-def stream_log_into_replicas(stream: DataFrame, stores: list[tuple[ReplicaStore, bool]], checkpoint: str) -> int:
+def stream_log_into_replicas(stream: DataFrame, replicas: list[tuple[Replica, bool]], checkpoint: str) -> int:
     """Merge decoded log changes into each replica, ranked by log position, in checkpointed micro-batches.
 
-    ``stores`` pairs each replica with whether its change rows need a key.
+    ``replicas`` pairs each replica with whether its change rows need a key.
     Returns the number of micro-batches run.
     """
-    tag = checkpoint_tag(checkpoint)
-    done = []
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_slot_changes(slot_row_changes(batch)).persist()
-        try:
-            for store, require_key in stores:
-                changes = typed_log_changes(decoded, store.spec, require_key)
-                store.stage(changes, f"{tag}-b{batch_id}", position="lsn_value")
-        finally:
-            decoded.unpersist()
-        done.append(batch_id)
+    def batches_for(batch: DataFrame) -> list[tuple[Replica, DataFrame]]:
+        decoded = decode_slot_changes(slot_row_changes(batch))
+        return [(replica, typed_log_changes(decoded, replica.spec, require_key)) for replica, require_key in replicas]
 
-    query = (
-        stream.writeStream.foreachBatch(apply_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    for store, _ in stores:
-        store.compact(store.spark, f"{tag}-run")
-        store.spark.catalog.refreshTable(store.name)
-    return len(done)
+    return run_stream_into_replicas(stream, checkpoint, batches_for, position="lsn_value")

@@ -1,11 +1,14 @@
-"""Row history from the change log and pruning of replica storage, on made-up rows."""
+"""Row history from the change log and pruning of stored versions, on made-up rows."""
 
 from __future__ import annotations
 
-from riverbank.catalog import Lakehouse
+import os
+
+from pyspark.sql import functions as F
+
 from riverbank.operators.history import version_history
 from riverbank.operators.schema import customers_spec
-from riverbank.streaming.replica import ReplicaStore
+from riverbank.plans.replica_reports import keep_newest_versions
 
 SPEC = customers_spec()
 
@@ -31,20 +34,11 @@ def test_versions_end_with_the_next_change_of_the_key(spark):
     }
 
 
-def test_pruned_store_keeps_its_newest_versions_and_known_batches(spark, scratch):
-    store = ReplicaStore(spark, Lakehouse(f"{scratch}/lake", bronze="pruned"), SPEC)
-    schema = "cliente_id bigint, nome string, cidade string, modificado_em timestamp"
-    store.bootstrap(spark.createDataFrame([(0, "a", None, None)], schema))
-    batches = [spark.createDataFrame([(k, "b", None, None, "INSERT")], f"{schema}, operacao string") for k in range(1, 4)]
-    for k, batch in enumerate(batches):
-        store.apply(batch, f"batch{k}")
+def test_only_the_newest_versions_stay(spark, scratch):
+    for version in (1, 2, 10):
+        spark.range(version).withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").saveAsTable("kept_versions")
     for _ in range(2):
-        store.prune(2)
-        assert sorted((r.version, r.cliente_id) for r in store.read_versions().collect()) == [(2, 0), (2, 1), (2, 2), (3, 0), (3, 1), (3, 2), (3, 3)]
-    assert not store.stage(batches[0], "batch0") and store.compact() is None
-    store.apply(spark.createDataFrame([(0, None, None, None, "DELETE")], f"{schema}, operacao string"), "batch3")
-    assert sorted(r.cliente_id for r in store.read().collect()) == [1, 2, 3]
-
-    other = ReplicaStore(spark, Lakehouse(f"{scratch}/lake", bronze="pruned"), SPEC)
-    other.prune(1)  # wrote nothing itself, so removes nothing
-    assert {r.version for r in other.read_versions().select("version").distinct().collect()} == {2, 3, 4}
+        keep_newest_versions(spark, "kept_versions", 2)
+        assert spark.table("kept_versions").groupBy("version").count().orderBy("version").collect() == [(2, 2), (10, 10)]
+    folder = spark.conf.get("spark.sql.warehouse.dir").removeprefix("file:") + "/kept_versions"
+    assert sorted(f for f in os.listdir(folder) if f.startswith("version")) == ["version=10", "version=2"]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 from datetime import datetime
 
@@ -11,7 +12,7 @@ import pyarrow.parquet as pq
 from riverbank.catalog import Lakehouse
 from riverbank.operators.schema import customers_spec
 from riverbank.streaming.ledger_stream import stream_ledger_files
-from riverbank.streaming.replica import ReplicaStore, run_stream_into_replica, stream_change_files
+from riverbank.streaming.replica import Replica, run_stream_into_replica, stream_change_files
 from riverbank.streaming.slot_stream import read_slot_stream, stream_log_into_replicas, stream_slot_decode
 
 SPEC = customers_spec()
@@ -29,6 +30,10 @@ def replica_rows(store):
     return sorted((r["cliente_id"], r["nome"]) for r in store.read().collect())
 
 
+def stored_files(store):
+    return set(glob.glob(f"{store.path}/*/part-*"))
+
+
 def base(spark, store):
     rows = spark.createDataFrame([(1, "a", "x", datetime(2024, 1, 1)), (2, "a", "x", datetime(2024, 1, 1))],
                                  "cliente_id bigint, nome string, cidade string, modificado_em timestamp")
@@ -37,7 +42,7 @@ def base(spark, store):
 
 def test_replica_stream_restarts_and_replays(spark, scratch):
     lake = Lakehouse(scratch)
-    store = ReplicaStore(spark, lake, SPEC)
+    store = Replica(spark, lake, SPEC)
     base(spark, store)
     folder, ckpt = lake.raw("cdc", "clientes"), lake.checkpoint("clientes")
     write_poll(folder, "24-01-02-00-00-00-000000.parquet",
@@ -50,24 +55,23 @@ def test_replica_stream_restarts_and_replays(spark, scratch):
                                                              ("2", None, None, None, "DELETE")], 1_700_000_100)
     assert run_stream_into_replica(stream_change_files(spark, folder, SPEC), store, ckpt) == 1
     assert replica_rows(store) == [(1, "old"), (3, "c")]
-    versions = len(store._versions())
+    files = stored_files(store)
     assert run_stream_into_replica(stream_change_files(spark, folder, SPEC), store, ckpt) == 0
-    assert len(store._versions()) == versions
-    # A batch replayed with the same tag is skipped.
+    assert stored_files(store) == files
+    # A batch that is applied again is skipped.
     changes = spark.createDataFrame([(9, "z", "x", None, "INSERT")], "cliente_id bigint, nome string, cidade string, "
                                                                      "modificado_em timestamp, operacao string")
-    store.apply(changes, "replayed")
-    store.apply(changes, "replayed")
+    assert [store.apply(changes, "replayed", 0) for _ in range(2)] == [1, 0]
     assert replica_rows(store) == [(1, "old"), (3, "c"), (9, "z")]
 
 
 def test_replica_found_again_after_catalog_forgets_it(spark, scratch):
     lake = Lakehouse(scratch)
-    store = ReplicaStore(spark, lake, SPEC)
+    store = Replica(spark, lake, SPEC)
     assert not store.exists()
     base(spark, store)
-    spark.sql(f"DROP TABLE {store.name}")
-    again = ReplicaStore(spark, lake, SPEC)
+    spark.sql(f"DROP VIEW {store.name}")
+    again = Replica(spark, lake, SPEC)
     assert again.exists() and replica_rows(again) == [(1, "a"), (2, "a")]
 
 
@@ -75,7 +79,7 @@ def test_any_trigger_setting_gives_the_poll_order_result(spark, scratch):
     results = []
     for per_trigger in (1, 2, None):
         lake = Lakehouse(os.path.join(scratch, f"t{per_trigger}"))
-        store = ReplicaStore(spark, lake, SPEC)
+        store = Replica(spark, lake, SPEC)
         base(spark, store)
         folder = lake.raw("cdc", "clientes")
         polls = [[("1", "b", "x", "2024-01-05 00:00:00", "UPDATE")],
@@ -108,7 +112,7 @@ def test_slot_decode_stream_writes_each_line_once(spark, scratch):
 
 def test_log_stream_updates_replica_by_log_position(spark, scratch):
     lake = Lakehouse(scratch)
-    store = ReplicaStore(spark, lake, SPEC)
+    store = Replica(spark, lake, SPEC)
     base(spark, store)
     folder = lake.raw("slot")
     os.makedirs(folder)
@@ -143,14 +147,39 @@ def test_ledger_stream_restart_appends_each_file_once(spark, scratch):
     assert first == 1 and bronze.count() == 3 and gold.count() == 2
 
 
-def test_a_write_cut_short_does_not_block_the_retry(spark, scratch):
-    lake = Lakehouse(scratch)
-    store = ReplicaStore(spark, lake, SPEC)
+CHANGES = "cliente_id bigint, nome string, cidade string, modificado_em timestamp, operacao string"
+
+
+def test_a_batch_leaves_the_files_of_other_buckets_alone(spark, scratch):
+    store = Replica(spark, Lakehouse(scratch), SPEC, buckets=8)
+    store.bootstrap(spark.createDataFrame([(k, "a", "x", None) for k in range(100)], CHANGES.removesuffix(", operacao string")))
+    before = stored_files(store)
+    assert store.apply(spark.createDataFrame([(7, "b", "x", None, "UPDATE")], CHANGES), "s", 0) == 1
+    after = stored_files(store)
+    assert {f.split("/")[-2] for f in before ^ after} == {f.split("/")[-2] for f in before - after} and len({f.split("/")[-2] for f in before ^ after}) == 1
+    # Even a bucket that loses all its rows is replaced, and another number of buckets in a later run changes nothing.
+    again = Replica(spark, Lakehouse(scratch), SPEC, buckets=3)
+    assert again.exists() and again.apply(spark.createDataFrame([(k, None, None, None, "DELETE") for k in range(1, 100)], CHANGES), "s", 1) == 8
+    assert replica_rows(store) == [(0, "a")] and spark.table(store.name).count() == 1
+
+
+def test_a_batch_cut_short_between_buckets_is_completed(spark, scratch):
+    store = Replica(spark, Lakehouse(scratch), SPEC, buckets=8)
+    schema = CHANGES.removesuffix(", operacao string")
+    store.bootstrap(spark.createDataFrame([(k, "a", "x", None) for k in range(20)], schema))
+    batch = [(k, "b", "x", None, "UPDATE") for k in range(20)] + [(None, "no key", "x", None, "INSERT")]
+    some = spark.createDataFrame(batch, CHANGES).where(store._bucket(8).isin("0-of-8", "1-of-8", "2-of-8", "3-of-8", "4-of-8", "5-of-8"))
+    done = store.apply(some, "s", 4)  # as if the other buckets had not been replaced yet
+    assert 0 < done < 8
+    assert store.apply(spark.createDataFrame(batch, CHANGES), "s", 4) == 8 - done
+    assert store.apply(spark.createDataFrame(batch, CHANGES), "s", 4) == 0
+    assert sorted(r.nome for r in store.read().collect()) == ["b"] * 20 + ["no key"]
+
+
+def test_nothing_exists_before_the_first_write_has_ended(spark, scratch):
+    store = Replica(spark, Lakehouse(scratch), SPEC)
+    base(spark, store)
+    os.remove(os.path.join(store.path, "_SUCCESS"))
+    assert not store.exists()
     base(spark, store)
-    # Leftovers of attempts that died before committing: folders without _SUCCESS.
-    os.makedirs(os.path.join(scratch, "warehouse", "bronze", SPEC.formatted, "pending", "seq=000000001-t1-0000dead"))
-    os.makedirs(os.path.join(scratch, "warehouse", "bronze", SPEC.formatted, "v=000001-upto000000001-t1-0000dead"))
-    changes = spark.createDataFrame([(5, "e", "x", None, "INSERT")], "cliente_id bigint, nome string, cidade string, "
-                                                                    "modificado_em timestamp, operacao string")
-    store.apply(changes, "t1")
-    assert replica_rows(store) == [(1, "a"), (2, "a"), (5, "e")]
+    assert store.exists() and replica_rows(store) == [(1, "a"), (2, "a")]
