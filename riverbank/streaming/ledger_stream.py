@@ -1,15 +1,20 @@
-"""Incremental ledger: CSV exports streamed into bronze as they land, silver and gold rebuilt.
+"""Incremental ledger: CSV exports streamed into bronze as they land, silver and gold rebuilt when there is news.
 
 Each raw folder (``raw/<project>/extrato``, ``raw/<project>/fatura``) is a
 checkpointed file stream. Bronze is the stream's Parquet file sink, whose
 commit log records every file once, so a restarted job appends only files it
-has not seen and never duplicates a line. After the streams drain, silver and
-gold are rebuilt from bronze (they deduplicate and reconcile across all
-files, so they cannot be appended to).
+has not seen and never duplicates a line. A further stream follows the bronze
+tables. Its batches rebuild silver and gold from bronze (they deduplicate and
+reconcile across all files, so they cannot be appended to). Without new bronze
+rows it has no batch, and a run that stopped before gold was written has not
+checkpointed its batch, so the next run repeats it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +36,11 @@ def _qualified_path(path: str) -> str:
     return path.rstrip("/") if "://" in path or path.startswith("file:") else "file:" + path.rstrip("/")
 
 
+def _local_path(path: str) -> str:
+    """A local path without its scheme, which may be written with one slash or three; other paths as they are."""
+    return "/" + path.removeprefix("file:").lstrip("/") if path.startswith("file:") else path
+
+
 def start_csv_into_bronze(spark: SparkSession, lakehouse: Lakehouse, project: str, table: str, schema: str,
                           max_files_per_trigger: int | None = None):
     """Start appending every new CSV file of ``raw/<project>/<table>`` to its bronze file sink, exactly once.
@@ -78,13 +88,35 @@ def stream_csv_into_bronze(spark: SparkSession, lakehouse: Lakehouse, project: s
     return register_bronze(spark, lakehouse, project, table)
 
 
+def rebuild_on_news(spark: SparkSession, lakehouse: Lakehouse, project: str, tables: tuple[str, ...], rebuild: Callable[[], None]) -> bool:
+    """Call ``rebuild`` if the bronze tables have rows that no completed call has covered yet; returns whether it was called."""
+    done = []
+
+    def news(table: str) -> DataFrame:
+        path = lakehouse.table_path(lakehouse.bronze, f"{project}_{table}")
+        return spark.readStream.schema(f"{SOURCE_FILE_COLUMN} string").options(**ANY_AGE).parquet(path)
+
+    def once(batch: DataFrame, number: int) -> None:
+        if not batch.isEmpty():
+            rebuild()
+            done.append(number)
+
+    followed = reduce(DataFrame.unionByName, [news(table) for table in tables])
+    query = (
+        followed.writeStream.foreachBatch(once).option("checkpointLocation", lakehouse.checkpoint("gold", project))
+        .trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    return bool(done)
+
+
 def stream_ledger_files(spark: SparkSession, lakehouse: Lakehouse, project: str = "banco",
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Bring bronze up to date from newly landed files, then rebuild silver and gold; returns gold.
+    """Bring bronze up to date from newly landed files, then silver and gold if bronze has grown; returns gold.
 
     The statement and card streams are independent, so both run at once.
     """
-    from riverbank.plans.ledger import CARD_TABLE, STATEMENT_TABLE, publish_gold, publish_silver
+    from riverbank.plans.ledger import CARD_TABLE, LEDGER_TABLE, STATEMENT_TABLE, publish_gold, publish_silver
 
     queries = [start_csv_into_bronze(spark, lakehouse, project, t, schema, max_files_per_trigger)
                for t, schema in ((STATEMENT_TABLE, STATEMENT_SCHEMA), (CARD_TABLE, CARD_SCHEMA))]
@@ -92,5 +124,13 @@ def stream_ledger_files(spark: SparkSession, lakehouse: Lakehouse, project: str
         query.awaitTermination()
     for t in (STATEMENT_TABLE, CARD_TABLE):
         register_bronze(spark, lakehouse, project, t)
-    publish_silver(spark, lakehouse, project)
-    return read_fresh(spark, publish_gold(spark, lakehouse, project))
+
+    def rebuild() -> None:
+        publish_silver(spark, lakehouse, project)
+        publish_gold(spark, lakehouse, project)
+
+    gold = f"{lakehouse.gold}.{project}_{LEDGER_TABLE}"
+    rebuilt = rebuild_on_news(spark, lakehouse, project, (STATEMENT_TABLE, CARD_TABLE), rebuild)
+    if not rebuilt and _local_path(lakehouse.table_path(lakehouse.gold, f"{project}_{LEDGER_TABLE}")) not in _local_path(table_location(spark, gold) or ""):
+        rebuild()  # a new session's catalog may not know the tables, or know those of another lakehouse
+    return read_fresh(spark, gold)

@@ -8,6 +8,7 @@ from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from riverbank.catalog import Lakehouse
 from riverbank.operators.schema import customers_spec
@@ -142,11 +143,32 @@ def test_ledger_stream_restart_appends_each_file_once(spark, scratch):
         fh.write("Data,Valor,Identificador,Descricao\n15/03/2024,-130.00,t3,Pagamento de fatura\n"
                  "16/03/2024,10.00,t9,Pix - X - 1\n")
     stream_ledger_files(spark, lake)
+    written = set(glob.glob(f"{scratch}/warehouse/*/*/v=*"))
     gold = stream_ledger_files(spark, lake)
+    assert set(glob.glob(f"{scratch}/warehouse/*/*/v=*")) == written  # no new files, no new versions
     bronze = spark.table("bronze.banco_extrato")
     assert first == 1 and bronze.count() == 3 and gold.count() == 2
 
 
+def test_a_ledger_run_that_stopped_after_bronze_is_completed(spark, scratch, monkeypatch):
+    from riverbank.plans import ledger
+
+    lake = Lakehouse(scratch)
+    for table in ("extrato", "fatura"):
+        os.makedirs(lake.raw("banco", table))
+    for name, amount in (("a", 1), ("b", 2)):
+        # made-up bank exports
+        with open(os.path.join(lake.raw("banco", "extrato"), f"{name}.csv"), "w") as fh:
+            fh.write(f"Data,Valor,Identificador,Descricao\n15/03/2024,{amount}.00,{name},Pix\n")
+        with open(os.path.join(lake.raw("banco", "fatura"), f"Fatura_2024-0{amount}-15.csv"), "w") as fh:
+            fh.write(f"date,title,amount\n2024-01-20,Loja,{amount}.00\n")
+        with monkeypatch.context() as broken:
+            broken.setattr(ledger, "publish_gold", lambda *_: 1 / 0)
+            with pytest.raises(Exception, match="division by zero"):
+                stream_ledger_files(spark, lake)
+    assert sorted(r.Valor for r in stream_ledger_files(spark, lake).collect()) == [-2, -1, 1, 2]
+
+
 CHANGES = "cliente_id bigint, nome string, cidade string, modificado_em timestamp, operacao string"
 
 
