@@ -16,6 +16,8 @@ runs as native regular-expression and higher-order-function expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -59,24 +61,43 @@ def _unquote_value(v: Column) -> Column:
     )
 
 
-def change_fields(data: Column | str) -> Column:
-    """Column values of a row-change line as map<string,string>; a name listed twice keeps its last value.
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` evaluated once per row, however often ``body`` uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _fields(rest: Column) -> Column:
+    """Column values in the part of a line after its header."""
+    # Every other piece is an entry, its name and value separated by NUL, which database text can't hold.
+    pieces = F.split(F.regexp_replace(F.coalesce(rest, F.lit("")), CHANGE_ENTRY, "\0\0$1\0$3\0\0"), "\0\0")
+    entries = F.filter(pieces, lambda _piece, at: at % 2 == 1)
+
+    def entry(piece: Column) -> Column:
+        return F.struct(_unquote_name(F.substring_index(piece, "\0", 1)).alias("n"), _unquote_value(F.substring_index(piece, "\0", -1)).alias("v"))
+
+    def as_map(pairs: Column) -> Column:
+        last_of_each = F.aggregate(
+            pairs, F.create_map().cast("map<string,string>"),
+            lambda known, e: F.map_concat(F.map_filter(known, lambda name, _value: name != e["n"]), F.create_map(e["n"], e["v"])))
+        repeated = F.size(F.array_distinct(pairs["n"])) < F.size(pairs)
+        return F.when(repeated, last_of_each).otherwise(F.map_from_entries(pairs))
+
+    return _let(F.transform(entries, entry), as_map)
 
-    Entries are folded into the map in line order, each one replacing an
-    earlier entry of the same name, so no duplicate key ever reaches the map.
+
+def decoded_change(data: Column | str) -> Column:
+    """A line as ``struct<table_name, operacao, fields>``, parsed once; all NULL for lines that are no row change.
+
+    ``fields`` maps column names to values. A name listed twice, as in an update of the key, keeps its last value.
     """
-    data = _col(data)
-    rest = F.regexp_extract(data, CHANGE_HEADER, 3)
-    names = F.regexp_extract_all(rest, F.lit(CHANGE_ENTRY), 1)
-    values = F.regexp_extract_all(rest, F.lit(CHANGE_ENTRY), 3)
-    entries = F.arrays_zip(names.alias("n"), values.alias("v"))
-    empty = F.create_map().cast("map<string,string>")
-    fields = F.aggregate(
-        entries,
-        empty,
-        lambda acc, e: F.map_concat(
-            F.map_filter(acc, lambda k, _v: k != _unquote_name(e["n"])),
-            F.create_map(_unquote_name(e["n"]), _unquote_value(e["v"])),
-        ),
-    )
-    return F.when(F.regexp_extract(data, CHANGE_HEADER, 2) != "", fields)
+    header = F.split(F.regexp_replace(_col(data), CHANGE_HEADER, "$1\0$2\0$3"), "\0", 3)
+    return _let(header, lambda part: F.struct(
+        F.when(F.size(part) == 3, F.get(part, F.lit(0))).alias("table_name"),
+        F.when(F.size(part) == 3, F.get(part, F.lit(1))).alias("operacao"),
+        F.when(F.size(part) == 3, _fields(F.get(part, F.lit(2)))).alias("fields"),
+    ))
+
+
+def change_fields(data: Column | str) -> Column:
+    """Column values of a row-change line as map<string,string>; a name listed twice keeps its last value."""
+    return decoded_change(data)["fields"]

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbank.catalog import Lakehouse
-from riverbank.functions.decoding import change_fields, change_operation, change_table, is_row_change
+from riverbank.functions.decoding import decoded_change, is_row_change
 from riverbank.functions.text import lsn_value
 from riverbank.operators.schema import OPERATION_COLUMN
 from riverbank.plans import cdc
@@ -49,7 +49,7 @@ def land_drains(drained: DataFrame, lakehouse: Lakehouse) -> dict[str, str]:
 
     changes = spark.read.parquet(load).where(is_row_change("data"))
     lines = changes.groupBy("lsn", "xid", "data").agg(F.min("drain_id").cast("string").alias("_drain")).select(
-        change_table("data").alias("table_name"), change_fields("data").alias("fields"), change_operation("data").alias(OPERATION_COLUMN),
+        F.inline(F.array(decoded_change("data"))),
         lsn_value("lsn").cast("string").alias("lsn_value"), "_drain", F.col("xid").cast("string").alias("_xid"), F.sha2("data", 256).alias("_line"),
     ).checkpoint()
     # Tables and their columns are bounded by the source's schema.
