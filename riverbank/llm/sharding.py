@@ -83,12 +83,16 @@ def assign_shards(docs: DataFrame, max_bytes: int, key: str = "doc_id", text: st
 def write_shards(docs: DataFrame, max_bytes: int, path: str, key: str = "doc_id", text: str = "text") -> None:
     """Write every row of ``docs`` once, to one folder per shard under ``path``, with shards as in ``assign_shards``.
 
-    Rows are numbered and find their shards by these numbers, so keys may repeat or be null.
+    Rows are numbered and find their shards by these numbers, so keys may repeat or be null. Folders are named
+    ``shard=<bits>``, with underscores after ``shard`` if ``docs`` has a column of that name.
     """
+    name = "shard"
+    while name in {column.lower() for column in docs.columns}:
+        name += "_"
     numbered = persisted(docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")))
     rows = numbered.select(F.col("document")[key].alias(key), _text_bytes(F.col("document")[text]).alias("bytes"), "row")
-    placed = numbered.join(_place(rows, max_bytes, key).select("row", "shard"), "row").select("document.*", "shard")
-    placed.repartition("shard").write.partitionBy("shard").parquet(path)
+    placed = numbered.join(_place(rows, max_bytes, key).select("row", "shard"), "row").select("document.*", F.col("shard").alias(name))
+    placed.repartition(name).write.partitionBy(name).parquet(path)
 
 
 def document_shards(spark, tables_dir: str) -> DataFrame:

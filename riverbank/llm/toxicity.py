@@ -96,13 +96,15 @@ def train(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS
 
     Rows without an id or label take no part; an id labelled twice counts as toxic
     if either label says so. Only the sample of ids is broadcast, so its size is
-    bounded by ``training_rows``. A repeated text counts once.
+    bounded by ``training_rows``, as is the number of texts, should ids stand for
+    several. A repeated text counts once.
     """
     sample = (
         labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic_label"))
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows)
     )
     rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("doc_id", "text", "toxic_label")
+    rows = rows.orderBy(F.xxhash64("doc_id"), F.xxhash64("text")).limit(training_rows)
 
     def fit_one(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         whole = pd.concat([pd.DataFrame({"doc_id": [], "text": [], "toxic_label": []}), *batches])
@@ -143,7 +145,10 @@ def _training_labels(spark, tables_dir: str) -> tuple[DataFrame, Column]:
 
 
 def drop_toxic(spark, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """``docs`` without the texts that are more likely toxic than not, by a model trained on the labels table."""
+    """``docs`` without the texts that are more likely toxic than not, by a model trained on the labels table.
+
+    Null and empty texts have the score of an empty text. Repeated rows share their fate, and all columns stay.
+    """
     labels, _ = _training_labels(spark, tables_dir)
     return docs.where(toxicity(train(docs, labels), F.col("text")) < 0.5)
 

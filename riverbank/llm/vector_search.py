@@ -29,7 +29,8 @@ class Tree:
         squares = np.einsum("ij,ij->i", self.vectors, self.vectors)
         self.longest = squares.max(initial=0.0)
         self.lifted = np.column_stack([self.vectors, np.sqrt(np.maximum(self.longest - squares, 0))])
-        self.root = self._build(np.arange(len(ids)))
+        # where squares overflow, distances mean nothing, and all vectors are compared
+        self.root = self._build(np.arange(len(ids))) if np.isfinite(self.longest) else (np.arange(len(ids)),)
 
     def _build(self, rows: np.ndarray) -> tuple:
         if len(rows) <= LEAF:
@@ -95,13 +96,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, factor: float =
 
     Both tables have ``vec_id, embedding``; see ``usable`` for the vectors that take
     part. Returns ``query_id, rank, vec_id, score``; ties go to the smaller id.
-    Vectors of another dimension than the query's are no candidates for it. A
-    repeated id takes part with one of its vectors, the greatest component by component.
+    Vectors of another dimension than the query's are no candidates for it. All rows
+    are candidates, also those that share an id, but a repeated row counts once. Of
+    queries that share an id, one is answered, the greatest component by component. Products too large for a double are infinite.
 
     Every shard meets every block of queries in a task of its own, so a task holds a
     bounded number of vectors whatever the size of the tables.
     """
-    vectors, queries = (usable(t).groupBy("vec_id").agg(F.max("embedding").alias("embedding")) for t in (vectors, queries))
+    vectors, queries = usable(vectors).distinct(), usable(queries).groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
     shards, blocks = vectors.count() // SHARD + 1, queries.count() // BLOCK + 1
 
     def dealt(table: DataFrame, own: str, count: int, other: str, others: int) -> DataFrame:

@@ -250,6 +250,26 @@ def test_written_shards_hold_every_row_once(spark, scratch):
     assert len(sizes) > 10 and all(sum(s) <= 1000 or len(s) == 1 for s in sizes.values())
 
 
+def test_a_column_named_shard_is_written_too(spark, scratch):
+    docs = spark.createDataFrame([(k, "x" * 300, f"own{k}") for k in range(9)], "doc_id long, text string, Shard string")
+    sharding.write_shards(docs, 1000, f"{scratch}/shards")
+    written = spark.read.schema(docs.schema.add("shard_", "string")).parquet(f"{scratch}/shards").collect()
+    assert sorted(tuple(r)[:3] for r in written) == sorted(map(tuple, docs.collect())) and len({r.shard_ for r in written}) > 2
+
+
+def test_training_is_bounded_when_an_id_stands_for_many_texts(spark, monkeypatch):
+    docs = spark.range(3000).selectExpr("id % 2 AS doc_id", "concat('made-up text ', id) AS text")
+    labels = spark.createDataFrame([(0, 0), (1, 1)], "doc_id long, toxic int")
+    import pandas as pd
+
+    def texts_used(batches):  # in place of the fit, count what it gets
+        yield pd.DataFrame({"features": [b""], "weights": [b""], "bias": [float(sum(len(b) for b in batches))]})
+
+    plain = type(docs).mapInPandas
+    monkeypatch.setattr(type(docs), "mapInPandas", lambda self, _, schema: plain(self, texts_used, schema))
+    assert toxicity.train(docs, labels, training_rows=10).bias == 10
+
+
 def test_toxicity_learns_and_copes_with_odd_rows(spark):
     # invented words; "grumf" stands for an insult
     texts = [f"calm words number {k} " + ("you grumf " if k % 4 == 0 else "") + "and more of it" for k in range(400)]

@@ -186,3 +186,13 @@ def test_relaxed_search_keeps_most_neighbours():
     ids = np.arange(0, 5000, 50)
     exact, relaxed = (tree.search(ids, vectors[ids], 20, factor)[0] for factor in (1.0, 0.5))
     assert np.mean([len(set(a) & set(b)) / 20 for a, b in zip(exact, relaxed)]) >= 0.9
+
+
+def test_all_vectors_of_a_repeated_id_are_candidates_and_huge_vectors_end_no_search(spark):
+    rows = [(20, [1.0, 0.0]), (1, [3.0, 0.0]), (1, [2.0, 0.0]), (1, [2.0, 0.0]), (2, [1.0, 1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = [(r.rank, r.vec_id, r.score) for r in vector_search.nearest(table, table.where("vec_id = 20"), k=3).orderBy("rank").collect()]
+    assert found == [(1, 1, 3.0), (2, 1, 2.0), (3, 2, 1.0)]
+    huge = spark.range(1200).selectExpr("id AS vec_id", "array(double(id) * 1e158, 1D) AS embedding")
+    best = vector_search.nearest(huge, spark.createDataFrame([(5000, [0.0, 2.0])], "vec_id long, embedding array<double>"), k=2)
+    assert [(r.vec_id, r.score) for r in best.orderBy("rank").collect()] == [(0, 2.0), (1, 2.0)]
