@@ -87,6 +87,6 @@ def land_slot_drains(spark: SparkSession, tables_dir: str) -> DataFrame:
 # DuckDB statement of the same result over the landed tables, for comparison.
 
 LAND_SLOT_DRAINS_SQL = f"""
-WITH slot_changes AS (SELECT DISTINCT lsn, xid, data FROM main.slot_changes),
-first_drains AS (SELECT xid, min(drain_id) AS drain_id FROM slot_deliveries GROUP BY 1)
-SELECT drain_id, xid, lsn_value, table_name, operacao, fields FROM ({cdc.DECODE_SLOT_CHANGES_SQL}) JOIN first_drains USING (xid)"""
+WITH first_drains AS (SELECT xid, min(drain_id) AS drain_id FROM slot_deliveries GROUP BY 1)
+SELECT drain_id, xid, lsn_value, table_name, operacao, fields
+FROM ({cdc.DECODE_SLOT_CHANGES_SQL.replace("FROM slot_changes", "FROM (SELECT DISTINCT lsn, xid, data FROM slot_changes)")}) JOIN first_drains USING (xid)"""
