@@ -13,6 +13,7 @@ import re
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 
 @dataclass(frozen=True)
@@ -77,13 +78,16 @@ def table_location(spark: SparkSession, qualified_name: str) -> str | None:
 
 
 def point_table_at(spark: SparkSession, qualified_name: str, location: str, file_format: str = "parquet",
-                   database_location: str | None = None) -> None:
-    """Register the table at ``location``, or move an existing table there, then drop cached file lists."""
+                   database_location: str | None = None, schema: StructType | None = None) -> None:
+    """Register the table at ``location``, or move an existing table there, then drop cached file lists.
+
+    A new table whose folder has no files yet needs its ``schema``.
+    """
     if table_exists(spark, qualified_name):
         spark.sql(f"ALTER TABLE {qualified_name} SET LOCATION '{location}'")
     else:
         ensure_layer(spark, qualified_name.split(".")[0], database_location)
-        spark.catalog.createTable(qualified_name, path=location, source=file_format)
+        spark.catalog.createTable(qualified_name, path=location, source=file_format, schema=schema)
     spark.catalog.refreshTable(qualified_name)
 
 

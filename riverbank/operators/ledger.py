@@ -111,14 +111,18 @@ def cancelled_bill_payments(statement: DataFrame, card: DataFrame) -> DataFrame:
 
 
 def kept_statement_rows(statement: DataFrame, card: DataFrame, null_aware: bool = True) -> DataFrame:
-    """Statement rows that stay in the ledger.
+    """Statement rows that stay in the ledger: those whose id is no cancelled payment's (see ``without_ids``)."""
+    return without_ids(statement, cancelled_bill_payments(statement, card).select("Identificador").distinct(), null_aware)
+
+
+def without_ids(statement: DataFrame, excluded: DataFrame, null_aware: bool = True) -> DataFrame:
+    """Statement rows whose ``Identificador`` is not among the distinct ids of ``excluded``.
 
     ``null_aware`` (the default) keeps the ``NOT IN`` semantics of the reconciliation:
     with no cancelled payment every row stays; otherwise rows with a NULL id go,
     and if a cancelled payment has a NULL id no statement row stays at all.
     With ``null_aware=False`` a row goes only when its id is a cancelled payment's id.
     """
-    excluded = cancelled_bill_payments(statement, card).select("Identificador").distinct()
     kept = statement.join(excluded.where(F.col("Identificador").isNotNull()), "Identificador", "left_anti")
     if not null_aware:
         return kept

@@ -12,7 +12,7 @@ import pytest
 
 from riverbank.catalog import Lakehouse
 from riverbank.operators.schema import customers_spec
-from riverbank.streaming.ledger_stream import stream_ledger_files
+from riverbank.streaming.ledger_stream import MonthlyLedger, stream_ledger_files
 from riverbank.streaming.replica import Replica, run_stream_into_replica, stream_change_files
 from riverbank.streaming.slot_stream import read_slot_stream, stream_log_into_replicas, stream_slot_decode
 
@@ -143,16 +143,14 @@ def test_ledger_stream_restart_appends_each_file_once(spark, scratch):
         fh.write("Data,Valor,Identificador,Descricao\n15/03/2024,-130.00,t3,Pagamento de fatura\n"
                  "16/03/2024,10.00,t9,Pix - X - 1\n")
     stream_ledger_files(spark, lake)
-    written = set(glob.glob(f"{scratch}/warehouse/*/*/v=*"))
+    written = set(glob.glob(f"{scratch}/warehouse/**/part-*", recursive=True))
     gold = stream_ledger_files(spark, lake)
-    assert set(glob.glob(f"{scratch}/warehouse/*/*/v=*")) == written  # no new files, no new versions
+    assert set(glob.glob(f"{scratch}/warehouse/**/part-*", recursive=True)) == written  # no new files, nothing written
     bronze = spark.table("bronze.banco_extrato")
     assert first == 1 and bronze.count() == 3 and gold.count() == 2
 
 
 def test_a_ledger_run_that_stopped_after_bronze_is_completed(spark, scratch, monkeypatch):
-    from riverbank.plans import ledger
-
     lake = Lakehouse(scratch)
     for table in ("extrato", "fatura"):
         os.makedirs(lake.raw("banco", table))
@@ -163,7 +161,7 @@ def test_a_ledger_run_that_stopped_after_bronze_is_completed(spark, scratch, mon
         with open(os.path.join(lake.raw("banco", "fatura"), f"Fatura_2024-0{amount}-15.csv"), "w") as fh:
             fh.write(f"date,title,amount\n2024-01-20,Loja,{amount}.00\n")
         with monkeypatch.context() as broken:
-            broken.setattr(ledger, "publish_gold", lambda *_: 1 / 0)
+            broken.setattr(MonthlyLedger, "_replace_gold_months", lambda *_: 1 / 0)
             with pytest.raises(Exception, match="division by zero"):
                 stream_ledger_files(spark, lake)
     assert sorted(r.Valor for r in stream_ledger_files(spark, lake).collect()) == [-2, -1, 1, 2]
