@@ -23,6 +23,9 @@ RECEIVED = "RECEBIDO"
 BILL_PAYMENT = "Pagamento de fatura"
 BILL_PAYMENT_RECEIVED = "Pagamento recebido"
 
+# The end of a card purchase's text that says which instalment of how many it is.
+INSTALMENT = r" - Parcela ([0-9]{1,2})/([0-9]{1,2}) *\z"
+
 # A counterparty starts right after " - " with a character that is neither a
 # hyphen nor an ASCII digit, and runs as long as such characters continue.
 COUNTERPARTY_PATTERN = r" - ([^-0-9]+)"

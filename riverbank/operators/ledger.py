@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from riverbank.functions.ledger import (
     BILL_PAYMENT,
     BILL_PAYMENT_RECEIVED,
+    INSTALMENT,
     PAID,
     SOURCE_ACCOUNT,
     SOURCE_CARD,
@@ -195,6 +196,22 @@ def bill_amount_check(statement: DataFrame, card: DataFrame) -> DataFrame:
     )
 
 
+def instalment_forecast(card: DataFrame) -> DataFrame:
+    """What the months after the latest bill already owe for purchases paid in instalments.
+
+    Instalment k of n on the latest bills falls due again in each of the next n - k months. Earlier bills play no part, as
+    what is still open on them recurs on the latest.
+    """
+    latest = card.select(F.trunc(F.max("Data_Pgto"), "MM")).scalar()
+    part = [F.regexp_extract("Descricao", INSTALMENT, group).try_cast("int") for group in (1, 2)]
+    still_due = card.where(F.trunc("Data_Pgto", "MM") == latest).select((part[1] - part[0]).alias("months"), part[0].alias("k"), "Valor")
+    # At most 98 rows are left to repeat for each month.
+    owed = still_due.where((F.col("k") >= 1) & (F.col("months") >= 1)).groupBy("months").agg(F.count(F.lit(1)).alias("n"), F.sum("Valor").alias("total"))
+    ahead = owed.select("n", "total", F.explode(F.sequence(F.lit(1), F.col("months"))).alias("ahead"))
+    return ahead.groupBy(month_key(F.add_months(latest, F.col("ahead"))).alias("month")).agg(
+        F.sum("n").alias("instalments"), F.sum("total").alias("total_valor"))
+
+
 def statement_overlap_report(bronze_statement: DataFrame) -> DataFrame:
     """Statement rows present more than once, with how many copies and in which files."""
     return (

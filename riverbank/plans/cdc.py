@@ -562,9 +562,11 @@ SELECT 'financeiro.movimentos_financeiros', operacao, lsn_value, cliente_id, NUL
 _LONG_RAW = (r"CASE WHEN regexp_full_match({v}, '[+-]?[0-9]+(\.0+)?') "
              r"THEN TRY_CAST(regexp_extract({v}, '^[+-]?[0-9]+') AS BIGINT) END")
 
-CUSTOMER_REPLICA_FROM_LOG_SQL = _CUSTOMER_CTES + f"""
+CUSTOMERS_AND_LOG_CTES = _CUSTOMER_CTES + f"""
 , incremented AS ({_merge("cliente_id", CUSTOMER_COLUMNS_SQL, "'UPDATE'")}
-), {_DECODED_CTE}
+), {_DECODED_CTE}"""
+
+CUSTOMER_REPLICA_FROM_LOG_SQL = CUSTOMERS_AND_LOG_CTES + f"""
 , log_typed AS (
   SELECT {_LONG_RAW.format(v='cliente_id')} AS cliente_id, nome, cidade, {_TS.format(v='modificado_em')} AS modificado_em,
          operacao, lsn_value FROM log_customers

@@ -165,6 +165,11 @@ def ledger_counterparty_totals(spark: SparkSession, tables_dir: str) -> DataFram
     return L.ledger_counterparty_totals(_gold_frame(spark, tables_dir))
 
 
+def card_instalment_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Instalments that the coming card bills already owe, per month."""
+    return L.instalment_forecast(L.normalise_card(bronze_card_rows(spark, tables_dir)))
+
+
 def statement_overlap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Statement lines repeated across overlapping exports."""
     return L.statement_overlap_report(bronze_statement_rows(spark, tables_dir))
@@ -312,3 +317,14 @@ WITH days AS (
   FROM ({GOLD_LEDGER_SQL}) g GROUP BY 1
 )
 SELECT d.Data_Pgto, d.received, d.paid, (SELECT sum(e.received + e.paid) FROM days e WHERE e.Data_Pgto <= d.Data_Pgto) FROM days d"""
+
+CARD_INSTALMENT_FORECAST_SQL = _LAYERS_SQL + r"""
+, latest AS (
+  SELECT date_trunc('month', max(Data_Pgto)) AS m FROM c_silver
+), due AS (
+  SELECT m, Valor, CAST(regexp_extract(d, '([0-9]+)/[0-9]+$', 1) AS INT) AS k, CAST(regexp_extract(d, '[0-9]+/([0-9]+)$', 1) AS INT) AS n
+  FROM (SELECT *, rtrim(Descricao, ' ') AS d FROM c_silver), latest
+  WHERE date_trunc('month', Data_Pgto) = m AND regexp_full_match(d, '(?s).* - Parcela [0-9]{1,2}/[0-9]{1,2}')
+)
+SELECT strftime(m + to_months(CAST(ahead AS INT)), '%Y-%m') AS month, count(*) AS instalments, sum(Valor) AS total_valor
+FROM due, range(1, 100) later(ahead) WHERE k >= 1 AND ahead <= n - k GROUP BY 1"""

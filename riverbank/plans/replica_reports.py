@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riverbank.functions.decoding import change_fields, change_table, is_row_change
 from riverbank.functions.text import lsn_value, parse_exact_decimal, parse_iso_date, parse_utc_timestamp
 from riverbank.operators.dumps import FILE_COLUMN, latest_dump, typed_dump
+from riverbank.operators.facts import movement_facts as facts_from_log
 from riverbank.operators.history import version_history
 from riverbank.operators.schema import TableSpec
 from riverbank.plans import cdc
@@ -41,6 +42,13 @@ def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish_table(history, "silver", "postgres_customer_history", "customer-history")
 
 
+def movement_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every logged movement with its customer as they stood then, published as gold.postgres_movement_facts."""
+    opening = cdc.customer_replica_increment(spark, tables_dir)
+    facts = facts_from_log(opening, read_landed(spark, tables_dir, cdc.SLOT_TABLE), cdc.TRANSACTIONS.table, cdc.CUSTOMERS.table)
+    return publish_table(facts, "gold", "postgres_movement_facts", "movement-facts")
+
+
 def keep_newest_versions(spark: SparkSession, table: str, keep: int) -> None:
     """Drop all but the ``keep`` greatest versions of a managed table that is partitioned by ``version``, with their files."""
     versions = sorted(row.version for row in spark.table(table).select("version").distinct().collect())
@@ -177,3 +185,24 @@ movimentos_financeiros_later AS (SELECT * FROM transaction_later_dumps WHERE fil
     + _differences_sql(cdc.TRANSACTION_REPLICA_INCREMENT_SQL, cdc._typed_transactions("movimentos_financeiros_later"),
                        cdc._typed_transactions("transaction_changes"), "id", cdc.TRANSACTION_COLUMNS_SQL, "movimentos_financeiros")
 )
+
+MOVEMENT_FACTS_SQL = cdc.CUSTOMERS_AND_LOG_CTES + r"""
+, lines AS (
+  SELECT d.*, TRY_CAST(fields['cliente_id'] AS BIGINT) AS k, TRY_CAST(regexp_extract(s.data, 'UPDATE: old-key: cliente_id\[[^\]]*\]:([^ ]+)', 1) AS BIGINT) AS old_k
+  FROM decoded d JOIN (SELECT DISTINCT lsn, xid, data FROM slot_changes) s ON s.lsn = d.lsn AND s.xid = d.xid WHERE table_name = 'financeiro.clientes'
+), said AS (
+  SELECT lsn_value, CASE operacao WHEN 'INSERT' THEN 0 WHEN 'UPDATE' THEN 1 ELSE 2 END AS r, k, operacao = 'TRUNCATE' AS every,
+         CASE WHEN operacao IN ('INSERT', 'UPDATE') THEN fields['nome'] END AS nome, CASE WHEN operacao IN ('INSERT', 'UPDATE') THEN fields['cidade'] END AS cidade FROM lines
+  UNION ALL SELECT lsn_value, 2, old_k, false, NULL, NULL FROM lines WHERE old_k IS NOT NULL AND old_k IS DISTINCT FROM k
+  UNION ALL SELECT -1, 0, cliente_id, false, max(nome), max(cidade) FROM incremented WHERE cliente_id IS NOT NULL GROUP BY cliente_id
+), moved AS (
+  SELECT DISTINCT lsn_value, xid, fields['id'] AS id, fields['data_movimento'] AS data_movimento, fields['valor'] AS valor,
+         TRY_CAST(fields['cliente_id'] AS BIGINT) AS cliente_id
+  FROM decoded WHERE table_name = 'financeiro.movimentos_financeiros' AND operacao = 'INSERT'
+), nearest AS (
+  SELECT m.*, s.r, s.nome, s.cidade, row_number() OVER (PARTITION BY m.lsn_value, m.xid, m.id, m.data_movimento, m.valor, m.cliente_id
+           ORDER BY s.lsn_value DESC NULLS LAST, s.r DESC, s.nome DESC NULLS LAST, s.cidade DESC NULLS LAST) AS nth
+  FROM moved m LEFT JOIN said s ON s.lsn_value < m.lsn_value AND (s.k = m.cliente_id OR s.every AND m.cliente_id IS NOT NULL)
+)
+SELECT lsn_value, xid, id, data_movimento, valor, cliente_id, coalesce(r < 2, false), CASE WHEN r < 2 THEN nome END, CASE WHEN r < 2 THEN cidade END
+FROM nearest WHERE nth = 1"""
