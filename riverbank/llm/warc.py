@@ -13,7 +13,7 @@ from __future__ import annotations
 import hashlib
 import struct
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import pandas as pd
 import zstandard
@@ -82,8 +82,11 @@ def bundle(records: list[tuple[int, bytes]]) -> bytes:
     return b"".join(body) + struct.pack("<II", SKIPPABLE, len(footer)) + footer
 
 
-def read_bundle(data: bytes) -> Iterator[tuple[int, int, int, bytes]]:
-    """Number, frame, offset and bytes of each record, found through the seek table and the index."""
+def read_bundle(data: bytes, wanted: Collection[int] | None = None) -> Iterator[tuple[int, int, int, bytes]]:
+    """Number, frame, offset and bytes of each record, found through the seek table and the index.
+
+    With ``wanted`` only records of these numbers, and only their frames are unpacked.
+    """
     count, _, magic = struct.unpack("<IBI", data[-9:])
     if magic != SEEK_TABLE_END:
         raise ValueError("no seek table")
@@ -93,6 +96,8 @@ def read_bundle(data: bytes) -> Iterator[tuple[int, int, int, bytes]]:
         starts.append(starts[-1] + packed)
     unpack, opened, raw = zstandard.ZstdDecompressor(), -1, b""
     for number, frame, offset, size in ENTRY.iter_unpack(data[starts[-2] + 8 : starts[-1]]):
+        if wanted is not None and number not in wanted:
+            continue
         if frame != opened:
             raw, opened = unpack.decompress(data[starts[frame] : starts[frame + 1]]), frame
         yield number, frame, offset, raw[offset : offset + size]
@@ -148,19 +153,24 @@ def write_archive(pages: DataFrame, path: str, moment: str) -> None:
     made.write.option("maxRecordsPerFile", 1).option("encoding", "ISO-8859-1").option("lineSep", end).text(path)
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """All records under ``path``: ids, url, payload and where each lies (``file, frame, offset``).
+def read_archive(spark: SparkSession, path: str, page_ids: Collection[int] | None = None) -> DataFrame:
+    """All records under ``path``, or those of ``page_ids``: ids, url, payload and where each lies (``file, frame, offset``).
 
+    A search for ids unpacks only the frames that hold them. Unknown ids give no row, repeated ones all their records.
     A revisit has a null payload. A payload that doesn't match its digest or a damaged bundle raises ``ValueError``.
     """
 
+    wanted = None if page_ids is None else frozenset(page_ids)
+
     def records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         number = lambda text: int(text[len("<urn:page:") : -1]) if text and text != "<urn:page:>" else None
         for batch in batches:
             for file, data in zip(batch["path"], batch["content"]):
                 rows = []
-                for _, frame, offset, raw in read_bundle(data):
+                for _, frame, offset, raw in read_bundle(data, wanted):
                     fields, payload = parse_record(raw)
+                    if wanted is not None and number(fields["WARC-Record-ID"]) not in wanted:
+                        continue  # a record without an id, whose number in the index is its place
                     digest, kind = fields["WARC-Payload-Digest"].removeprefix("sha1:"), fields["WARC-Type"]
                     if kind == "response" and hashlib.sha1(payload).hexdigest() != digest:
                         raise ValueError(f"payload of {fields['WARC-Record-ID']} in {file} is damaged")
