@@ -66,6 +66,26 @@ def test_replica_stream_restarts_and_replays(spark, scratch):
     assert replica_rows(store) == [(1, "old"), (3, "c"), (9, "z")]
 
 
+def test_many_small_change_files_are_looked_up_in_few_tasks(spark, scratch):
+    lake = Lakehouse(scratch)
+    store = Replica(spark, lake, SPEC)
+    base(spark, store)
+    folder, group = lake.raw("cdc", "clientes"), []
+    for n in range(60):
+        write_poll(folder, f"24-01-02-00-00-00-{n:06}.parquet", [(str(n), "new", "x", "2024-01-02 00:00:00", "UPDATE")], 1_700_000_000)
+
+    def note_jobs(batch):
+        group.append(batch.sparkSession.sparkContext.getLocalProperty("spark.jobGroup.id"))
+        return batch
+
+    assert run_stream_into_replica(stream_change_files(spark, folder, SPEC), store, lake.checkpoint("clientes"), transform=note_jobs) == 1
+    assert {name for _, name in replica_rows(store)} == {"new"} and store.read().count() == 60
+    tracker = spark.sparkContext.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(group[0]) for stage in tracker.getJobInfo(job).stageIds]
+    tasks = [info.numTasks for info in map(tracker.getStageInfo, stages) if info]
+    assert tasks and max(tasks) < 60
+
+
 def test_replica_found_again_after_catalog_forgets_it(spark, scratch):
     lake = Lakehouse(scratch)
     store = Replica(spark, lake, SPEC)
