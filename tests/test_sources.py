@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -11,7 +12,7 @@ from riverbank.catalog import Lakehouse, normalise_path
 from riverbank.operators.schema import customers_spec, stringify_columns
 from riverbank.sinks.raw import sink_raw_landing
 from riverbank.sources.jdbc import extract_jdbc_snapshot
-from riverbank.sources.json_spool import compact_json_events, scan_json_events
+from riverbank.sources.json_spool import compact_json_events, land_json_events, scan_json_events
 from riverbank.sources.snapshots import scan_snapshot
 
 
@@ -37,6 +38,21 @@ def test_json_spool_accepts_rows_and_returns_rejects(spark, scratch):
     assert os.path.exists(os.path.join(scratch, "spool", "financeiro.clientes", "3.json"))
 
 
+def test_a_spool_is_landed_some_folders_at_a_time(spark, scratch):
+    # Made-up change files for the test; one is deliberately cut off.
+    for number, period in enumerate(["2024-01", "2024-02", "2024-03 [late]", "2024-04", "2024-05"]):
+        folder = os.path.join(scratch, "spool", period, "financeiro.clientes")
+        os.makedirs(folder)
+        with open(os.path.join(folder, f"{number}.json"), "w") as fh:
+            fh.write('{"cliente_id"' if number == 3 else json.dumps({"cliente_id": str(number)}))
+    events = land_json_events(spark, os.path.join(scratch, "spool"), os.path.join(scratch, "events"), folders_at_once=2)
+    assert sorted((r["file_name"], r["table"], r["status"]) for r in events.collect()) == [
+        (f"{n}.json", "financeiro.clientes", "rejected" if n == 3 else "ok") for n in range(5)]
+    assert {r["file_name"]: r["fields"] for r in events.collect()}["2.json"] == {"cliente_id": "2"}
+    part_file = re.compile(r"part-\d+-([0-9a-f-]{36})")  # named after the write that made it
+    assert len({part_file.search(f)[1] for f in events.inputFiles()}) == 3
+
+
 def test_jdbc_dump_is_split_by_key_and_all_text(spark, scratch):
     url = f"jdbc:derby:{os.path.join(scratch, 'db')};create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
