@@ -166,6 +166,15 @@ def test_latest_per_key_keeps_a_partial_top_row_before_the_shuffle(spark):
     assert "WindowGroupLimit" in plan
 
 
+def test_merge_reads_the_rows_of_a_replica_once(spark):
+    target = spark.createDataFrame([(1, "a", "x", ts(0)), (1, "a", "x", ts(0)), (3, "a", "x", ts(0))], TARGET_DDL)
+    changes = spark.createDataFrame([(1, "b", "y", ts(1), "UPDATE", "p"), (2, "c", "z", ts(1), "INSERT", "p")], CHANGE_DDL)
+    merged = C.merge_changes(target, changes, SPEC, ranked=True)
+    assert sorted((r["cliente_id"], r["nome"]) for r in merged.collect()) == [(1, "b"), (1, "b"), (2, "c"), (3, "a")]
+    # One join for the rows, one to tell which changed keys are new.
+    assert merged._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 2
+
+
 def test_dump_drift_needs_two_dumps(spark):
     from riverbank.operators.dumps import dump_drift
 

@@ -86,6 +86,22 @@ def test_many_small_change_files_are_looked_up_in_few_tasks(spark, scratch):
     assert tasks and max(tasks) < 60
 
 
+def test_change_files_for_one_replica_are_not_cached(spark, scratch):
+    lake, levels = Lakehouse(scratch), []
+    store = Replica(spark, lake, SPEC)
+    base(spark, store)
+    folder = lake.raw("cdc", "clientes")
+    write_poll(folder, "24-01-02-00-00-00-000000.parquet", [("1", "new", "x", "2024-01-02 00:00:00", "UPDATE")], 1_700_000_000)
+
+    def note_storage(batch):
+        levels.append(batch.storageLevel)
+        return batch
+
+    assert run_stream_into_replica(stream_change_files(spark, folder, SPEC), store, lake.checkpoint("clientes"), transform=note_storage) == 1
+    assert [(level.useMemory, level.useDisk) for level in levels] == [(False, False)]
+    assert replica_rows(store) == [(1, "new"), (2, "a")]
+
+
 def test_replica_found_again_after_catalog_forgets_it(spark, scratch):
     lake = Lakehouse(scratch)
     store = Replica(spark, lake, SPEC)
